@@ -3,7 +3,7 @@
 from eventlens.operators.arrival import with_prior_max
 from eventlens.operators.joins import band_join, broadcast_if_small
 from eventlens.operators.ranking import top_k
-from eventlens.operators.sequence import with_key_first, with_previous, with_running_sums
+from eventlens.operators.sequence import greedy_spans, with_key_first, with_previous, with_running_sums
 from eventlens.operators.windows import sliding_agg, sliding_count, tumbling_start, window_range
 
 __all__ = [
@@ -11,6 +11,7 @@ __all__ = [
     "band_join",
     "broadcast_if_small",
     "top_k",
+    "greedy_spans",
     "with_key_first",
     "with_previous",
     "with_running_sums",

@@ -28,17 +28,19 @@ def run_duckdb(sql: str, folder: str) -> pd.DataFrame:
 
 
 def _norm(v):
-    if v is None:
+    if v is None or v is pd.NA or v is pd.NaT:
         return None
     if isinstance(v, float):
         if math.isnan(v):
             return None
-        return v
+        return int(v) if v.is_integer() and abs(v) < 2 ** 53 else v
     if isinstance(v, pd.Timestamp):
         v = v.to_pydatetime()
     if isinstance(v, dt.datetime):
         if v.tzinfo is not None:
             v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
+        if v.time() == dt.time(0):
+            return v.date().isoformat()
         return v.isoformat(sep=" ")
     if isinstance(v, dt.date):
         return v.isoformat()
