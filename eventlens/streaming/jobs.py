@@ -1,0 +1,169 @@
+"""Streaming forms of the jobs.
+
+Each function takes a streaming DataFrame (for example from
+:func:`eventlens.sources.stream_table`) and returns either a streaming DataFrame or a
+``foreachBatch`` function, so the caller chooses trigger, checkpoint and sink.
+
+* Windowed counts use a watermark and ``F.window``; the append output holds each window once,
+  after it closes, with every key of the window in the same micro-batch. Rankings are then
+  computed per micro-batch with the distributed batch top-k.
+* Order-sensitive detectors keep per-key state with ``applyInPandasWithState``: rows are
+  buffered until the watermark passes them and released in ``(time, seq)`` order, so late
+  rows within the watermark delay are handled in event-time order. State lives in the
+  checkpoint, so a restarted query continues where it stopped.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+from decimal import Decimal
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupStateTimeout
+
+from eventlens.operators.ranking import top_k
+
+
+# Hot items ------------------------------------------------------------------------------------
+
+def item_window_counts_stream(views: DataFrame, delay: str = "2 hours", size: str = "1 hour",
+                              slide: str = "5 minutes") -> DataFrame:
+    """Views per item and sliding window; each window is emitted once, when the watermark
+    (largest event time minus ``delay``) passes its end. ``views`` needs ``epoch_s``."""
+    timed = views.withColumn("ts", F.timestamp_seconds("epoch_s")).withWatermark("ts", delay)
+    counts = timed.groupBy(F.window("ts", size, slide).alias("w"), "item_id").agg(F.count(F.lit(1)).alias("views"))
+    return counts.select(F.unix_seconds(F.col("w.end")).alias("window_end"), "item_id", "views")
+
+
+def rank_each_batch(k: int, write: Callable[[DataFrame, int], None], max_window_end: int | None = None
+                    ) -> Callable[[DataFrame, int], None]:
+    """``foreachBatch`` function ranking the closed windows of a batch of window counts
+    (top ``k`` by views, ties to the smaller item) and passing the ranking to ``write``.
+    ``max_window_end`` drops windows at or after an end-of-input marker."""
+
+    def run(batch: DataFrame, batch_id: int) -> None:
+        counts = batch if max_window_end is None else batch.where(F.col("window_end") < max_window_end)
+        ranked = top_k(counts, ["window_end"], [F.col("views").desc(), F.col("item_id").asc()], k)
+        write(ranked.select("window_end", "item_id", "views", "rank"), batch_id)
+
+    return run
+
+
+# Temperature jumps with ordered replay --------------------------------------------------------
+
+JUMP_OUT = "sensor_id STRING, seq BIGINT, epoch_ms BIGINT, previous_temperature DOUBLE, temperature DOUBLE"
+JUMP_STATE = ("has_last BOOLEAN, last_temperature DOUBLE, "
+              "pending_ms ARRAY<BIGINT>, pending_seq ARRAY<BIGINT>, pending_temperature ARRAY<DOUBLE>")
+
+
+def _jump_processor(threshold: float):
+    limit = Decimal(str(threshold))
+
+    def process(key, batches, state):
+        (sensor,) = key
+        if state.exists:
+            has_last, last, p_ms, p_seq, p_t = state.get
+            pending = list(zip(p_ms, p_seq, p_t))
+        else:
+            has_last, last, pending = False, None, []
+        if not state.hasTimedOut:
+            for pdf in batches:
+                pending.extend(zip(pdf["epoch_ms"].tolist(), pdf["seq"].tolist(), pdf["temperature"].tolist()))
+        watermark = state.getCurrentWatermarkMs()
+        pending.sort()
+        ready = [p for p in pending if p[0] <= watermark]
+        rest = [p for p in pending if p[0] > watermark]
+        out = []
+        for ms, seq, temp in ready:
+            if has_last and abs(Decimal(str(temp)) - Decimal(str(last))) > limit:
+                out.append((sensor, seq, ms, last, temp))
+            has_last, last = True, temp
+        state.update((has_last, last, [p[0] for p in rest], [p[1] for p in rest], [p[2] for p in rest]))
+        if rest:
+            state.setTimeoutTimestamp(rest[0][0])
+        yield pd.DataFrame(out, columns=["sensor_id", "seq", "epoch_ms", "previous_temperature", "temperature"])
+
+    return process
+
+
+def temperature_jump_stream(readings: DataFrame, threshold: float = 10.0, delay: str = "10 seconds") -> DataFrame:
+    """Temperature-jump alerts of a reading stream (append output).
+
+    Readings are buffered per sensor until the watermark passes them, then compared in
+    ``(epoch_ms, seq)`` order; ``delay`` must cover how late readings arrive. Alerts come one
+    watermark delay after the reading. Each sensor's state is its last released temperature
+    and the buffered readings, kept in the checkpoint.
+    """
+    timed = (readings.where(F.col("temperature").isNotNull())
+             .withColumn("event_ts", F.timestamp_millis("epoch_ms")).withWatermark("event_ts", delay))
+    return (timed.select("sensor_id", "seq", "epoch_ms", "temperature", "event_ts").groupBy("sensor_id")
+            .applyInPandasWithState(_jump_processor(threshold), JUMP_OUT, JUMP_STATE, "append",
+                                    GroupStateTimeout.EventTimeTimeout))
+
+
+# Order outcomes with a grace period ----------------------------------------------------------
+
+ORDER_OUT = "order_id BIGINT, status STRING, create_time BIGINT, pay_time BIGINT"
+ORDER_STATE = "create_time BIGINT, pay_time BIGINT, reported STRING"
+
+
+def _order_processor(timeout: int, grace: int):
+    def process(key, batches, state):
+        (order_id,) = key
+        c, p, reported = state.get if state.exists else (None, None, None)
+        out = []
+        if state.hasTimedOut:
+            if c is not None and p is None and reported is None:
+                out.append((order_id, "timeout", c, None))
+                reported = "timeout"
+            state.remove()
+        else:
+            for pdf in batches:
+                for kind, t in zip(pdf["event_type"].tolist(), pdf["epoch_s"].tolist()):
+                    if kind == "create":
+                        c = t if c is None else min(c, t)
+                    elif kind == "pay":
+                        p = t if p is None else min(p, t)
+            if reported is None and c is not None and p is not None:
+                out.append((order_id, "paid" if p < c + timeout else "paid_late", c, p))
+                reported = "paid"
+            elif reported == "timeout" and p is not None:
+                out.append((order_id, "pay_after_timeout", c, p))
+                reported = "paid"
+            state.update((c, p, reported))
+            anchor = c if c is not None else p
+            state.setTimeoutTimestamp((anchor + timeout + grace) * 1000)
+        yield pd.DataFrame(out, columns=["order_id", "status", "create_time", "pay_time"])
+
+    return process
+
+
+def order_status_stream(order_events: DataFrame, timeout: int = 900, grace: int = 60,
+                        delay: str = "1 minute") -> DataFrame:
+    """Streaming order outcomes: ``paid`` / ``paid_late`` as soon as both events are seen, and
+    ``timeout`` once event time passes ``create + timeout + grace`` without a pay. A pay that
+    arrives after its timeout was reported gives ``pay_after_timeout``. An order with a pay
+    and no create is dropped when its timer expires. State per order ends at its timer."""
+    timed = order_events.withColumn("event_ts", F.timestamp_seconds("epoch_s")).withWatermark("event_ts", delay)
+    return (timed.select("order_id", "event_type", "epoch_s", "event_ts").groupBy("order_id")
+            .applyInPandasWithState(_order_processor(timeout, grace), ORDER_OUT, ORDER_STATE, "append",
+                                    GroupStateTimeout.EventTimeTimeout))
+
+
+# Continuous SQL and text ------------------------------------------------------------------------
+
+def continuous_avg_stream(readings: DataFrame, view: str = "sensor_readings_stream") -> DataFrame:
+    """SQL over a streaming view: per-sensor average and count, to be run in update mode."""
+    readings.createOrReplaceTempView(view)
+    return readings.sparkSession.sql(
+        f"SELECT sensor_id, avg(temperature) AS avg_temperature, count(1) AS readings FROM {view} GROUP BY sensor_id")
+
+
+def windowed_word_count_stream(lines: DataFrame, size: str = "10 seconds", delay: str = "10 seconds",
+                               time_col: str = "received_at") -> DataFrame:
+    """Word counts per tumbling window of receive time, emitted once each window closes."""
+    from eventlens.plans.basics import windowed_word_count
+
+    return windowed_word_count(lines.withWatermark(time_col, delay), time_col, size)
