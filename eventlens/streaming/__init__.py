@@ -2,6 +2,7 @@
 
 from eventlens.streaming.jobs import (
     continuous_avg_stream,
+    hot_url_revisions_stream,
     item_window_counts_stream,
     order_status_stream,
     rank_each_batch,
@@ -12,6 +13,7 @@ from eventlens.streaming.runner import batch_folder_writer, run_available
 
 __all__ = [
     "continuous_avg_stream",
+    "hot_url_revisions_stream",
     "item_window_counts_stream",
     "order_status_stream",
     "rank_each_batch",

@@ -71,6 +71,7 @@ def _jump_processor(threshold: float):
         if not state.hasTimedOut:
             for pdf in batches:
                 pending.extend(zip(pdf["epoch_ms"].tolist(), pdf["seq"].tolist(), pdf["temperature"].tolist()))
+        pending = [(int(ms), int(seq), float(t)) for ms, seq, t in pending]
         watermark = state.getCurrentWatermarkMs()
         pending.sort()
         ready = [p for p in pending if p[0] <= watermark]
@@ -111,30 +112,35 @@ ORDER_STATE = "create_time BIGINT, pay_time BIGINT, reported STRING"
 
 def _order_processor(timeout: int, grace: int):
     def process(key, batches, state):
-        (order_id,) = key
+        order_id = int(key[0])
         c, p, reported = state.get if state.exists else (None, None, None)
+        watermark = state.getCurrentWatermarkMs()
         out = []
-        if state.hasTimedOut:
-            if c is not None and p is None and reported is None:
-                out.append((order_id, "timeout", c, None))
-                reported = "timeout"
-            state.remove()
-        else:
+        if not state.hasTimedOut:
             for pdf in batches:
                 for kind, t in zip(pdf["event_type"].tolist(), pdf["epoch_s"].tolist()):
                     if kind == "create":
-                        c = t if c is None else min(c, t)
+                        c = int(t) if c is None else min(c, int(t))
                     elif kind == "pay":
-                        p = t if p is None else min(p, t)
+                        p = int(t) if p is None else min(p, int(t))
             if reported is None and c is not None and p is not None:
                 out.append((order_id, "paid" if p < c + timeout else "paid_late", c, p))
                 reported = "paid"
             elif reported == "timeout" and p is not None:
                 out.append((order_id, "pay_after_timeout", c, p))
                 reported = "paid"
+        anchor = c if c is not None else p
+        deadline = (anchor + timeout + grace) * 1000
+        if reported is None and c is not None and p is None and deadline <= watermark:
+            out.append((order_id, "timeout", c, None))
+            reported = "timeout"
+        # State is kept one more grace period after the deadline, for pays after a timeout.
+        expiry = deadline + grace * 1000
+        if expiry <= watermark:
+            state.remove()
+        else:
             state.update((c, p, reported))
-            anchor = c if c is not None else p
-            state.setTimeoutTimestamp((anchor + timeout + grace) * 1000)
+            state.setTimeoutTimestamp(deadline if deadline > watermark else expiry)
         yield pd.DataFrame(out, columns=["order_id", "status", "create_time", "pay_time"])
 
     return process
@@ -144,14 +150,89 @@ def order_status_stream(order_events: DataFrame, timeout: int = 900, grace: int
                         delay: str = "1 minute") -> DataFrame:
     """Streaming order outcomes: ``paid`` / ``paid_late`` as soon as both events are seen, and
     ``timeout`` once event time passes ``create + timeout + grace`` without a pay. A pay that
-    arrives after its timeout was reported gives ``pay_after_timeout``. An order with a pay
-    and no create is dropped when its timer expires. State per order ends at its timer."""
+    arrives within one more ``grace`` after its timeout was reported gives
+    ``pay_after_timeout``. An order with a pay and no create reports nothing. State per order
+    is dropped one ``grace`` after its deadline."""
     timed = order_events.withColumn("event_ts", F.timestamp_seconds("epoch_s")).withWatermark("event_ts", delay)
     return (timed.select("order_id", "event_type", "epoch_s", "event_ts").groupBy("order_id")
             .applyInPandasWithState(_order_processor(timeout, grace), ORDER_OUT, ORDER_STATE, "append",
                                     GroupStateTimeout.EventTimeTimeout))
 
 
+# Revising URL rankings ----------------------------------------------------------------------------
+
+REVISION_OUT = "window_end BIGINT, revision INT, url STRING, views BIGINT, rank INT"
+REVISION_STATE = ("ends ARRAY<BIGINT>, fired ARRAY<BOOLEAN>, revisions ARRAY<INT>, "
+                  "count_ends ARRAY<BIGINT>, count_urls ARRAY<STRING>, counts ARRAY<BIGINT>")
+REVISION_COLUMNS = ["window_end", "revision", "url", "views", "rank"]
+
+
+def _revision_processor(k: int, lateness: int):
+    def process(key, batches, state):
+        windows: dict[int, list] = {}
+        counts: dict[int, dict] = {}
+        if state.exists:
+            ends, fired, revisions, c_end, c_url, c_n = state.get
+            windows = {int(e): [bool(f), int(r)] for e, f, r in zip(ends, fired, revisions)}
+            for e, u, n in zip(c_end, c_url, c_n):
+                counts.setdefault(int(e), {})[u] = int(n)
+        watermark_s = state.getCurrentWatermarkMs() // 1000
+        changed = set()
+        if not state.hasTimedOut:
+            for pdf in batches:
+                if len(pdf):
+                    for (e, u), n in pdf.groupby(["window_end", "url"], dropna=False).size().items():
+                        per = counts.setdefault(int(e), {})
+                        per[u] = per.get(u, 0) + int(n)
+                        windows.setdefault(int(e), [False, -1])
+                        changed.add(int(e))
+        out = []
+        for e, flags in sorted(windows.items()):
+            due = watermark_s + lateness >= e
+            if (not flags[0] and due) or (flags[0] and e in changed):
+                flags[0], flags[1] = True, flags[1] + 1
+                ranked = sorted(counts[e].items(), key=lambda x: (-x[1], x[0]))[:k]
+                out.extend((e, flags[1], u, n, i + 1) for i, (u, n) in enumerate(ranked))
+        for e in [e for e in windows if watermark_s >= e]:
+            del windows[e]
+            counts.pop(e, None)
+        if windows:
+            ends = sorted(windows)
+            flat = [(e, u, n) for e in ends for u, n in counts.get(e, {}).items()]
+            state.update((ends, [windows[e][0] for e in ends], [windows[e][1] for e in ends],
+                          [f[0] for f in flat], [f[1] for f in flat], [f[2] for f in flat]))
+            next_due = min((e if windows[e][0] else e - lateness) for e in ends)
+            state.setTimeoutTimestamp(max(next_due * 1000, state.getCurrentWatermarkMs() + 1))
+        elif state.exists:
+            state.remove()
+        yield pd.DataFrame(out, columns=REVISION_COLUMNS)
+
+    return process
+
+
+def hot_url_revisions_stream(requests: DataFrame, k: int = 5, size: int = 600, slide: int = 5, delay: int = 1,
+                             lateness: int = 60) -> DataFrame:
+    """Top-``k`` URL rankings per sliding window, emitted when the window closes (watermark
+    with ``delay`` past its end) and re-emitted, with a higher ``revision``, whenever lines
+    arriving within ``lateness`` after that change its counts. Windows are evicted once the
+    lateness has passed.
+
+    Each request is expanded to its window ends, and the watermark is kept on the window end
+    with a delay of ``size + delay + lateness`` (a delay in effect rounded to whole slides).
+    State is keyed by a block of ``size`` seconds of window ends, so one group holds the URL
+    counts of ``size / slide`` neighbouring windows and is counted with vectorised pandas.
+    """
+    t = F.unix_seconds("ts")
+    first = t - F.pmod(t, F.lit(slide)) + F.lit(slide)
+    ends = requests.select("url", F.explode(F.sequence(first, first + F.lit(size - slide), F.lit(slide))).alias("window_end"))
+    timed = (ends.withColumn("end_ts", F.timestamp_seconds("window_end"))
+             .withColumn("block", F.expr(f"window_end div {size}"))
+             .withWatermark("end_ts", f"{size + delay + lateness} seconds"))
+    return (timed.select("block", "window_end", "url", "end_ts").groupBy("block")
+            .applyInPandasWithState(_revision_processor(k, lateness), REVISION_OUT, REVISION_STATE, "append",
+                                    GroupStateTimeout.EventTimeTimeout))
+
+
 # Continuous SQL and text ------------------------------------------------------------------------
 
 def continuous_avg_stream(readings: DataFrame, view: str = "sensor_readings_stream") -> DataFrame:
