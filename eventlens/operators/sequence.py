@@ -22,6 +22,25 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 _B = "_seq_bucket"
+_SHIFT = "18446744073709551616"  # 2**64
+_OFFSET = "9223372036854775808"  # 2**63
+
+
+def order_key(order: Sequence[str]) -> Column:
+    """One sortable numeric key for an order of one or two BIGINT columns.
+
+    Two columns ``(a, b)`` pack exactly into ``a * 2**64 + (b + 2**63)`` as DECIMAL(38,0) for
+    ``|a| < 5e18`` (any epoch time). A numeric key keeps ``max_by`` / ``min_by`` on hash
+    aggregation; an ordering struct would fall back to sort-based aggregation.
+    """
+    order = list(order)
+    if len(order) == 1:
+        return F.col(order[0])
+    if len(order) == 2:
+        a, b = order
+        return F.expr(f"cast(`{a}` as decimal(38,0)) * cast({_SHIFT} as decimal(38,0)) "
+                      f"+ (cast(`{b}` as decimal(38,0)) + cast({_OFFSET} as decimal(38,0)))")
+    return F.struct(*[F.col(o) for o in order])
 
 
 def with_previous(df: DataFrame, keys: Sequence[str], order: Sequence[str], cols: Sequence[str],
@@ -36,10 +55,9 @@ def with_previous(df: DataFrame, keys: Sequence[str], order: Sequence[str], cols
     payload = F.struct(*[F.col(c).alias(c) for c in cols])
     in_bucket = Window.partitionBy(*keys, _B).orderBy(*order)
     rows = base.withColumn("_seq_prev", F.lag(payload).over(in_bucket))
-    last = base.groupBy(*keys, _B).agg(
-        F.max(F.struct(*[F.col(o).alias(f"_o{i}") for i, o in enumerate(order)],
-                       payload.alias("p"))).alias("_seq_last"))
-    carry = last.select(*keys, _B, F.lag(F.col("_seq_last").getField("p")).over(
+    key = order_key(order)
+    last = base.groupBy(*keys, _B).agg(*[F.max_by(F.col(c), key).alias(c) for c in cols])
+    carry = last.select(*keys, _B, F.lag(F.struct(*[F.col(c) for c in cols])).over(
         Window.partitionBy(*keys).orderBy(_B)).alias("_seq_carry"))
     joined = rows.join(carry, [*keys, _B], "left")
     prev = F.coalesce(F.col("_seq_prev"), F.col("_seq_carry"))
@@ -86,9 +104,8 @@ def with_key_first(df: DataFrame, keys: Sequence[str], order: Sequence[str], col
     Computed as a per-key minimum (partial aggregation, skew-safe) joined back by key.
     """
     keys, order, cols = list(keys), list(order), list(cols)
-    first = df.groupBy(*keys).agg(F.min(F.struct(*[F.col(o).alias(f"_o{i}") for i, o in enumerate(order)],
-                                                 *[F.col(c).alias(c) for c in cols])).alias("_seq_first"))
-    first = first.select(*keys, *[F.col("_seq_first").getField(c).alias(prefix + c) for c in cols])
+    key = order_key(order)
+    first = df.groupBy(*keys).agg(*[F.min_by(F.col(c), key).alias(prefix + c) for c in cols])
     return df.join(first, keys, "left")
 
 

@@ -53,8 +53,9 @@ def student_age_sum(lines: DataFrame) -> DataFrame:
 def student_distinct_by_name(lines: DataFrame) -> DataFrame:
     """One record per name; the survivor is the record of the smallest ``line_id`` (any record
     would do; this choice is deterministic and computed as an aggregate)."""
-    first = students(lines).groupBy("name").agg(F.min(F.struct("line_id", "id", "age")).alias("_r"))
-    return first.select(F.col("_r.id").alias("id"), "name", F.col("_r.age").alias("age"))
+    first = students(lines).groupBy("name").agg(F.min_by("id", "line_id").alias("id"),
+                                                F.min_by("age", "line_id").alias("age"))
+    return first.select("id", "name", "age")
 
 
 def table_api_chain(lines: DataFrame, value: int = 20) -> DataFrame:

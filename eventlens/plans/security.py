@@ -22,8 +22,8 @@ def _bucket(bucket_seconds: int) -> Column:
 
 
 def _with_previous_event(events: DataFrame, bucket_seconds: int) -> DataFrame:
-    base = events.select("user_id", "seq", "epoch_s", "event_type")
-    return with_previous(base, ["user_id"], ["epoch_s", "seq"], ["event_type", "epoch_s", "seq"],
+    base = events.select("user_id", "seq", "epoch_s", (F.col("event_type") == "fail").alias("is_fail"))
+    return with_previous(base, ["user_id"], ["epoch_s", "seq"], ["is_fail", "epoch_s", "seq"],
                          _bucket(bucket_seconds))
 
 
@@ -31,8 +31,7 @@ def login_fail_consecutive(events: DataFrame, within: int = 2, bucket_seconds: i
     """Alert when a failure directly follows a failure of the same user and
     ``epoch_s < earlier epoch_s + within``. Three quick failures give two alerts."""
     p = _with_previous_event(events, bucket_seconds)
-    hit = ((F.col("event_type") == "fail") & (F.col("prev_event_type") == "fail")
-           & (F.col("epoch_s") < F.col("prev_epoch_s") + within))
+    hit = F.col("is_fail") & F.col("prev_is_fail") & (F.col("epoch_s") < F.col("prev_epoch_s") + within)
     return p.where(hit).select(
         "user_id", F.col("prev_seq").alias("first_seq"), F.col("prev_epoch_s").alias("first_fail_time"),
         F.col("seq").alias("last_seq"), F.col("epoch_s").alias("last_fail_time"),
@@ -43,8 +42,7 @@ def login_fail_pattern(events: DataFrame, within: int = 3, bucket_seconds: int =
     """Pattern ``fail`` directly followed by ``fail`` within ``within`` seconds (strict bound);
     overlapping matches are all reported."""
     p = _with_previous_event(events, bucket_seconds)
-    hit = ((F.col("event_type") == "fail") & (F.col("prev_event_type") == "fail")
-           & (F.col("epoch_s") - F.col("prev_epoch_s") < within))
+    hit = F.col("is_fail") & F.col("prev_is_fail") & (F.col("epoch_s") - F.col("prev_epoch_s") < within)
     return p.where(hit).select(
         "user_id", F.col("prev_seq").alias("first_seq"), F.col("prev_epoch_s").alias("first_fail_time"),
         F.col("seq").alias("second_seq"), F.col("epoch_s").alias("second_fail_time"))

@@ -17,7 +17,7 @@ from eventlens.functions.parsing import field, is_decimal_text, is_integer_text,
 from eventlens.functions.text import double_text
 from eventlens.functions.time import utc_day
 from eventlens.operators.arrival import with_prior_max
-from eventlens.operators.sequence import greedy_spans, with_key_first, with_previous, with_running_sums
+from eventlens.operators.sequence import greedy_spans, order_key, with_key_first, with_previous, with_running_sums
 from eventlens.operators.windows import sliding_agg, tumbling_start
 from eventlens.sources.tables import read_table
 
@@ -178,8 +178,7 @@ def sensor_retract_changelog(readings: DataFrame, bucket_ms: int = BUCKET_MS) ->
 def latest_temperature(readings: DataFrame) -> DataFrame:
     """Each sensor's last non-NULL temperature in ``(epoch_ms, seq)`` order (an aggregate)."""
     return (readings.where(F.col("temperature").isNotNull()).groupBy("sensor_id")
-            .agg(F.max(F.struct("epoch_ms", "seq", "temperature")).alias("_l"))
-            .select("sensor_id", F.col("_l.temperature").alias("temperature")))
+            .agg(F.max_by("temperature", order_key(["epoch_ms", "seq"])).alias("temperature")))
 
 
 def sensor_latest_upsert(readings: DataFrame) -> DataFrame:

@@ -13,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from eventlens.operators.sequence import order_key
+
 
 def jdbc_append(df: DataFrame, url: str, table: str, properties: dict[str, str] | None = None) -> None:
     """Append rows to ``table``."""
@@ -62,8 +64,8 @@ def jdbc_upsert(df: DataFrame, url: str, table: str, key: str, values: Sequence[
 
 def latest_per_key(df: DataFrame, key: str, order: Sequence[str], values: Sequence[str]) -> DataFrame:
     """The last row of each key in ``order`` (an aggregate; skew-safe)."""
-    last = df.groupBy(key).agg(F.max(F.struct(*order, *values)).alias("_last"))
-    return last.select(key, *[F.col(f"_last.{c}").alias(c) for c in (*order, *values)])
+    ordering = order_key(order)
+    return df.groupBy(key).agg(*[F.max_by(F.col(c), ordering).alias(c) for c in (*order, *values)])
 
 
 def upsert_each_batch(url: str, table: str, key: str, values: Sequence[str], order: Sequence[str],
