@@ -8,14 +8,14 @@ on the window end (``end > bound``), computed per row from the arrival order
 ``F.window`` builds one projection per overlapping window, which is slow for fine slides
 (720 windows per event for one hour sliding by five seconds). These plans instead:
 
-* group rows into *pane groups*: rows of one key sharing the first and last window they count
-  in (a partial aggregate, so skewed keys are combined map-side);
-* for counts and sums with a large overlap, turn each pane group into +/- deltas at its first
-  window and one slide past its last, take a running sum per key over the window ends, and
-  expand only the ranges with a non-zero value. The work is proportional to pane groups plus
-  output rows, not rows times overlap;
-* for small overlaps, or non-invertible aggregates such as ``min``, expand each pane group to
-  its windows and aggregate again.
+* for counts and sums with a large overlap, turn each row into a +1 at its first window end and
+  a -1 one slide past its last, sum per key and window end (partial aggregation combines a
+  hot key map-side), take a running sum per key over the window ends, and expand only the
+  ranges with a non-zero value. The work is proportional to rows plus distinct window ends
+  per key plus output rows, not rows times overlap;
+* for small overlaps, or non-invertible aggregates such as ``min``, first combine rows into
+  pane groups (rows of one key sharing their first and last window), expand each group to its
+  window ends and aggregate again. A hot key collapses to one row per pane before expansion.
 """
 
 from __future__ import annotations
@@ -47,12 +47,17 @@ def tumbling_start(t: Column, size: int) -> Column:
     return floor_to(t, size)
 
 
-def _pane_groups(df: DataFrame, time_col: str, keys: Sequence[str], size: int, slide: int,
-                 lower_bound: Column | None, aggs: list[Column]) -> DataFrame:
+def _ranges(df: DataFrame, time_col: str, size: int, slide: int, lower_bound: Column | None) -> DataFrame:
     first, last = window_range(F.col(time_col), size, slide, lower_bound)
     rows = df.withColumn("_w_first", first).withColumn("_w_last", last)
-    rows = rows.where(F.col("_w_first") <= F.col("_w_last"))
-    return rows.groupBy(*keys, "_w_first", "_w_last").agg(*aggs)
+    return rows.where(F.col("_w_first") <= F.col("_w_last"))
+
+
+def _pane_groups(df: DataFrame, time_col: str, keys: Sequence[str], size: int, slide: int,
+                 lower_bound: Column | None, aggs: list[Column]) -> DataFrame:
+    """Rows of one key sharing their first and last window end, aggregated (partial, then final).
+    A hot key collapses to one row per pane before any expansion."""
+    return _ranges(df, time_col, size, slide, lower_bound).groupBy(*keys, "_w_first", "_w_last").agg(*aggs)
 
 
 def sliding_count(df: DataFrame, time_col: str, keys: Sequence[str], size: int, slide: int,
@@ -62,21 +67,27 @@ def sliding_count(df: DataFrame, time_col: str, keys: Sequence[str], size: int,
 
     Returns ``(*keys, window_end, out_col)`` for every window with a non-zero value.
     ``method`` is ``"expand"``, ``"delta"`` or ``"auto"`` (delta from 24 windows per event).
+
+    ``expand`` first combines rows into pane groups (one row per key and pane), expands each to
+    its window ends and sums per ``(key, window_end)``; ``delta`` emits two points per row and
+    sums per ``(key, point)`` (combined map-side), then one window per key turns points into
+    values.
     """
     keys = list(keys)
     w = F.lit(1).cast("long") if weight is None else weight
-    panes = _pane_groups(df, time_col, keys, size, slide, lower_bound, [F.sum(w).alias("_w_n")])
     step = F.lit(slide).cast("long")
     overlap = size // slide
     if method == "expand" or (method == "auto" and overlap < _DELTA_MIN_OVERLAP):
-        ends = panes.select(*keys, F.explode(F.sequence("_w_first", "_w_last", step)).alias("window_end"),
-                            "_w_n")
+        panes = _pane_groups(df, time_col, keys, size, slide, lower_bound, [F.sum(w).alias("_w_n")])
+        ends = panes.select(*keys, F.explode(F.sequence("_w_first", "_w_last", step)).alias("window_end"), "_w_n")
         return ends.groupBy(*keys, "window_end").agg(F.sum("_w_n").alias(out_col))
-    deltas = panes.select(*keys, F.explode(F.array(
-        F.struct(F.col("_w_first").alias("p"), F.col("_w_n").alias("d")),
-        F.struct((F.col("_w_last") + step).alias("p"), (-F.col("_w_n")).alias("d")),
+    rows = _ranges(df, time_col, size, slide, lower_bound)
+    deltas = rows.select(*keys, w.alias("_w_n"), F.explode(F.array(
+        F.struct(F.col("_w_first").alias("p"), F.lit(1).alias("s")),
+        F.struct((F.col("_w_last") + step).alias("p"), F.lit(-1).alias("s")),
     )).alias("_w_pt"))
-    points = deltas.groupBy(*keys, F.col("_w_pt.p").alias("_w_p")).agg(F.sum("_w_pt.d").alias("_w_d"))
+    points = deltas.groupBy(*keys, F.col("_w_pt.p").alias("_w_p")).agg(
+        F.sum(F.col("_w_n") * F.col("_w_pt.s")).alias("_w_d"))
     # Per key the points are bounded by (time span / slide), whatever the row count.
     by_key = Window.partitionBy(*keys).orderBy("_w_p")
     points = (points
