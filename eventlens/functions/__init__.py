@@ -5,6 +5,7 @@ from eventlens.functions.parsing import (
     field,
     is_decimal_text,
     is_integer_text,
+    parse_delimited,
     split_fields,
     strip_control,
 )
@@ -23,6 +24,7 @@ __all__ = [
     "field",
     "is_decimal_text",
     "is_integer_text",
+    "parse_delimited",
     "split_fields",
     "strip_control",
     "double_text",

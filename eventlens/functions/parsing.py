@@ -36,3 +36,36 @@ def is_integer_text(text: Column) -> Column:
 def is_decimal_text(text: Column) -> Column:
     """True when ``text`` is a finite decimal number (digits with an optional point and sign)."""
     return F.coalesce(text.rlike(_DECIMAL), F.lit(False))
+
+
+def parse_delimited(lines, schema: str, sep: str, col: str = "line", strip: bool = True, keep: tuple = ()):
+    """Typed rows from delimited text lines, driven by a DDL ``schema`` (``"a BIGINT, b STRING"``).
+
+    Fields are taken by position after splitting at every ``sep``; with ``strip`` each field
+    loses U+0000..U+0020 at both ends. Returns the typed columns, the ``keep`` columns of the
+    input, and ``valid``: at least as many fields as the schema and every field converted
+    (``try_cast``; integers must be plain decimal text). Invalid lines are left for the caller
+    to set aside or drop.
+    """
+    from pyspark.sql.types import IntegralType, StructType
+
+    struct = StructType.fromDDL(schema)
+    fields = split_fields(col, sep)
+    parsed = lines.select(*keep, fields.alias("_fields"))
+    out, checks = [], [F.size("_fields") >= len(struct.fields)]
+    for i, f in enumerate(struct.fields):
+        text = field(F.col("_fields"), i)
+        if strip:
+            text = strip_control(text)
+        if isinstance(f.dataType, IntegralType):
+            value = F.when(is_integer_text(text), text.try_cast(f.dataType))
+        elif f.dataType.typeName() == "string":
+            value = text
+        else:
+            value = text.try_cast(f.dataType)
+        out.append(value.alias(f.name))
+        checks.append(value.isNotNull() if f.dataType.typeName() != "string" else text.isNotNull())
+    valid = checks[0]
+    for c in checks[1:]:
+        valid = valid & c
+    return parsed.select(*keep, *out, valid.alias("valid"))

@@ -4,6 +4,7 @@ from eventlens.operators.arrival import with_prior_max
 from eventlens.operators.joins import band_join, broadcast_if_small
 from eventlens.operators.ranking import top_k
 from eventlens.operators.sequence import greedy_spans, with_key_first, with_previous, with_running_sums
+from eventlens.operators import udf
 from eventlens.operators.windows import sliding_agg, sliding_count, tumbling_start, window_range
 
 __all__ = [
@@ -19,4 +20,5 @@ __all__ = [
     "sliding_count",
     "tumbling_start",
     "window_range",
+    "udf",
 ]

@@ -38,6 +38,17 @@ def marketing_total(events: DataFrame, size: int = HOUR_MS, slide: int = 10_000)
                          F.lit("app marketing").alias("channel"), F.lit("total").alias("behavior"), "events")
 
 
+def channel_install_funnel(app_marketing: DataFrame) -> DataFrame:
+    """Per channel and UTC day: clicks, downloads, installs, uninstalls and installs per click.
+    Events without a channel are left out."""
+    kinds = {"clicks": "CLICK", "downloads": "DOWNLOAD", "installs": "INSTALL", "uninstalls": "UNINSTALL"}
+    counted = (app_marketing.where(F.col("channel").isNotNull())
+               .withColumn("day", utc_day(F.col("epoch_ms"), "ms")).groupBy("channel", "day")
+               .agg(*[F.count(F.when(F.col("behavior") == v, 1)).alias(k) for k, v in kinds.items()]))
+    return counted.select("channel", "day", *kinds,
+                          F.when(F.col("clicks") > 0, F.col("installs") / F.col("clicks")).alias("install_rate"))
+
+
 def click_cap(clicks: DataFrame, cap: int = 100) -> DataFrame:
     """Number each user's clicks per ad and UTC day in ``(epoch_s, seq)`` order and tag them.
 
@@ -87,6 +98,10 @@ def marketing_total_job(spark: SparkSession, folder: str) -> DataFrame:
     return marketing_total(marketing_events(read_table(spark, folder, "app_marketing")))
 
 
+def channel_install_funnel_job(spark: SparkSession, folder: str) -> DataFrame:
+    return channel_install_funnel(read_table(spark, folder, "app_marketing"))
+
+
 def click_cap_filter_job(spark: SparkSession, folder: str) -> DataFrame:
     return click_cap_filter(read_table(spark, folder, "ad_clicks"))
 

@@ -123,6 +123,17 @@ def traffic_hourly_summary(v: DataFrame, bits: int = 29) -> DataFrame:
                     F.col("item_id").alias("top_item"), F.col("item_views").alias("top_item_views")))
 
 
+def behavior_funnel_hourly(user_behavior: DataFrame) -> DataFrame:
+    """The shop funnel per tumbling hour: views, carts, favourites and purchases (behaviour
+    text exactly ``pv``, ``cart``, ``fav``, ``buy``), distinct buyers, and purchases per view."""
+    kinds = ["pv", "cart", "fav", "buy"]
+    counted = _hourly(user_behavior).groupBy("window_start").agg(
+        *[F.count(F.when(F.col("behavior") == k, 1)).alias(k) for k in kinds],
+        F.countDistinct(F.when(F.col("behavior") == "buy", F.col("user_id"))).alias("buyers"))
+    return counted.select("window_start", *kinds, "buyers",
+                          F.when(F.col("pv") > 0, F.col("buy") / F.col("pv")).alias("buy_per_view"))
+
+
 def modulo_route(user_behavior: DataFrame, buckets: int = 2) -> DataFrame:
     """Tag every row with ``bucket = item_id mod buckets`` (non-negative)."""
     return user_behavior.withColumn("bucket", F.pmod(F.col("item_id"), F.lit(buckets)).cast("int"))
@@ -187,6 +198,10 @@ def traffic_hourly_summary_job(spark: SparkSession, folder: str) -> DataFrame:
     return traffic_hourly_summary(_views(spark, folder))
 
 
+def behavior_funnel_hourly_job(spark: SparkSession, folder: str) -> DataFrame:
+    return behavior_funnel_hourly(read_table(spark, folder, "user_behavior"))
+
+
 def modulo_route_job(spark: SparkSession, folder: str) -> DataFrame:
     return route_summary(modulo_route(read_table(spark, folder, "user_behavior")))
 

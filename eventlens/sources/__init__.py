@@ -2,10 +2,13 @@
 
 from eventlens.sources.tables import SCHEMAS, read_table, stream_table
 from eventlens.sources.text import (
+    collection,
     read_compressed_text,
     read_csv_columns,
     read_text,
+    socket_stream,
     stream_text,
+    with_processing_time,
 )
 
 __all__ = [
@@ -16,4 +19,7 @@ __all__ = [
     "stream_text",
     "read_compressed_text",
     "read_csv_columns",
+    "socket_stream",
+    "collection",
+    "with_processing_time",
 ]

@@ -45,3 +45,18 @@ def read_csv_columns(spark: SparkSession, path: str, columns: dict[int, tuple[st
           .option("mode", "PERMISSIVE").option("nullValue", "")
           .csv(path))
     return df.select(*[F.col(columns[pos][0]) for pos in sorted(columns)])
+
+
+def socket_stream(spark: SparkSession, host: str, port: int) -> DataFrame:
+    """Lines arriving on a TCP socket as a stream (column ``value``), e.g. for a live feed."""
+    return spark.readStream.format("socket").option("host", host).option("port", str(port)).load()
+
+
+def collection(spark: SparkSession, rows: list, schema: str) -> DataFrame:
+    """A small DataFrame from literal rows with a DDL schema (lookup lists, fixtures)."""
+    return spark.createDataFrame(rows, schema)
+
+
+def with_processing_time(df: DataFrame, col: str = "ts") -> DataFrame:
+    """Stamp rows with the wall clock, for windows on arrival time instead of event time."""
+    return df.withColumn(col, F.current_timestamp())
