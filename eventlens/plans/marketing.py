@@ -12,7 +12,6 @@ from eventlens.operators.windows import sliding_count
 from eventlens.sources.tables import read_table
 
 HOUR_MS = 3_600_000
-ARRIVAL_BLOCK = 1 << 20
 
 
 def marketing_events(app_marketing: DataFrame) -> DataFrame:
@@ -81,7 +80,7 @@ def ad_clicks_by_province(clicks: DataFrame, cap: int = 100, size: int = 3600, s
     The watermark is the largest event time of all earlier clicks (capped or not), so it is
     computed before the cap; a window ending at ``e`` accepts a click while ``e > M``.
     """
-    timed = with_prior_max(clicks, "seq", F.col("epoch_s"), "seen", ARRIVAL_BLOCK)
+    timed = with_prior_max(clicks, "seq", F.col("epoch_s"), "seen")
     passing = click_cap(timed, cap).where(F.col("output") == "pass")
     counts = sliding_count(passing, "epoch_s", ["province"], size, slide,
                            lower_bound=F.col("seen"), out_col="clicks")

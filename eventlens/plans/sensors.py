@@ -22,7 +22,6 @@ from eventlens.operators.windows import sliding_agg, tumbling_start
 from eventlens.sources.tables import read_table
 
 BUCKET_MS = 3_600_000
-ARRIVAL_BLOCK = 1 << 20
 EXACT = "decimal(20,1)"
 SUM_EXACT = "decimal(38,1)"
 
@@ -204,7 +203,7 @@ def sensor_documents(readings: DataFrame) -> DataFrame:
 def sensor_window_avg(readings: DataFrame, size: int = 10_000) -> DataFrame:
     """Mean temperature per sensor per tumbling window (epoch ms). Event time must rise: a
     reading whose window has ended by the largest earlier event time (any reading) is late."""
-    timed = with_prior_max(readings, "seq", F.col("epoch_ms"), "seen", ARRIVAL_BLOCK)
+    timed = with_prior_max(readings, "seq", F.col("epoch_ms"), "seen")
     kept = (timed.where(F.col("temperature").isNotNull())
             .withColumn("window_start", tumbling_start(F.col("epoch_ms"), size))
             .where(F.col("seen").isNull() | (F.col("window_start") + size > F.col("seen"))))
@@ -218,7 +217,7 @@ def sensor_window_min(readings: DataFrame, size: int = 10_000, slide: int = 5_00
     """Minimum temperature per sensor in sliding windows with a bounded-delay watermark: a
     window ending at ``e`` accepts a reading while ``e > M - delay + 1`` (``M`` the largest
     earlier event time, the watermark ``M - delay`` closing windows with ``e <= watermark``)."""
-    timed = with_prior_max(readings, "seq", F.col("epoch_ms"), "seen", ARRIVAL_BLOCK)
+    timed = with_prior_max(readings, "seq", F.col("epoch_ms"), "seen")
     mins = sliding_agg(timed, "epoch_ms", ["sensor_id"], size, slide, F.col("temperature"), "min",
                        "min_temperature", lower_bound=F.col("seen") - F.lit(delay - 1))
     return mins.select("sensor_id", (F.col("window_end") - size).alias("window_start"), "window_end", "min_temperature")
@@ -229,7 +228,7 @@ def sensor_window_punctuated(readings: DataFrame, marker: str = "sensor_1", size
     """As :func:`sensor_window_min`, but only ``marker`` readings advance event time, to their
     time minus ``delay``; the watermark ``W`` closes windows with ``e <= W + 1``."""
     mark = F.when(F.col("sensor_id") == marker, F.col("epoch_ms") - F.lit(delay))
-    timed = with_prior_max(readings, "seq", mark, "mark", ARRIVAL_BLOCK)
+    timed = with_prior_max(readings, "seq", mark, "mark")
     mins = sliding_agg(timed, "epoch_ms", ["sensor_id"], size, slide, F.col("temperature"), "min",
                        "min_temperature", lower_bound=F.col("mark") + F.lit(1))
     return mins.select("sensor_id", (F.col("window_end") - size).alias("window_start"), "window_end", "min_temperature")

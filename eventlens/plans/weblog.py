@@ -21,7 +21,7 @@ from eventlens.sources.tables import read_table
 
 ACCESS_TIME_PATTERN = "dd/MM/yyyy:HH:mm:ss"
 CDN_TIME_PATTERN = "yyyy-MM-dd HH:mm:ss"
-ARRIVAL_BLOCK = 1 << 20
+ORDER_BUCKET = 1 << 16  # arrival positions per bucket when numbering rows of a key
 
 
 # Access log --------------------------------------------------------------------------------
@@ -61,7 +61,7 @@ def url_view_counts(requests: DataFrame, size: int = 600, slide: int = 5, delay:
     the largest event time of earlier lines.
     """
     timed = requests.select("line_id", "url", F.unix_seconds("ts").alias("t"))
-    timed = with_prior_max(timed, "line_id", F.col("t"), "seen", ARRIVAL_BLOCK)
+    timed = with_prior_max(timed, "line_id", F.col("t"), "seen")
     counts = sliding_count(timed, "t", ["url"], size, slide,
                            lower_bound=F.col("seen") - F.lit(delay + lateness), out_col="views")
     return counts.select("window_end", "url", "views")
@@ -111,7 +111,7 @@ def cdn_traffic(events: DataFrame, size: int = 60, delay_ms: int = 3500) -> Data
     """
     delay = -(-delay_ms // 1000)
     timed = events.select("line_id", "domain", "traffic", F.unix_seconds("ts").alias("t"))
-    timed = with_prior_max(timed, "line_id", F.col("t"), "seen", ARRIVAL_BLOCK)
+    timed = with_prior_max(timed, "line_id", F.col("t"), "seen")
     start = tumbling_start(F.col("t"), size)
     kept = timed.withColumn("window_start", start).where(
         F.col("seen").isNull() | (F.col("window_start") + size > F.col("seen") - delay))
@@ -130,7 +130,7 @@ def count_window_avg(events: DataFrame, key: str, order_col: str, value: str, n:
     Rows are numbered per key with a bucketed running count, so a hot key is numbered by many
     tasks; the groups are then ordinary aggregates.
     """
-    bucket = bucket if bucket is not None else F.expr(f"`{order_col}` div {ARRIVAL_BLOCK}")
+    bucket = bucket if bucket is not None else F.expr(f"`{order_col}` div {ORDER_BUCKET}")
     numbered = with_running_sums(events, [key], [order_col], {"_n": F.lit(1).cast("long")}, bucket)
     grouped = numbered.withColumn("group_no", F.expr(f"(_n - 1) div {n} + 1"))
     return (grouped.groupBy(key, "group_no").agg(F.count(F.lit(1)).alias("_c"), F.sum(value).alias("_s"))
