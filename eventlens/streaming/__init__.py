@@ -4,9 +4,12 @@ from eventlens.streaming.jobs import (
     continuous_avg_stream,
     hot_url_revisions_stream,
     item_window_counts_stream,
+    marketing_by_channel_stream,
     order_status_stream,
     rank_each_batch,
+    sliding_count_stream,
     temperature_jump_stream,
+    url_view_counts_stream,
     windowed_word_count_stream,
 )
 from eventlens.streaming.runner import batch_folder_writer, run_available
@@ -15,6 +18,9 @@ __all__ = [
     "continuous_avg_stream",
     "hot_url_revisions_stream",
     "item_window_counts_stream",
+    "marketing_by_channel_stream",
+    "sliding_count_stream",
+    "url_view_counts_stream",
     "order_status_stream",
     "rank_each_batch",
     "temperature_jump_stream",

@@ -51,6 +51,44 @@ def rank_each_batch(k: int, write: Callable[[DataFrame, int], None], max_window_
     return run
 
 
+# Fine sliding windows on streams ---------------------------------------------------------------
+
+def sliding_count_stream(stream: DataFrame, time_col: str, keys: list[str], size: int, slide: int, delay: int,
+                         out_col: str = "count", unit: str = "s") -> DataFrame:
+    """Counts per key and sliding window of a stream, without one projection per window.
+
+    Each row is expanded to the window ends it falls in, the watermark is kept on the window
+    end with a delay of ``size + delay`` (so a window closes once event time passes its end by
+    ``delay``, in effect rounded to whole slides), and rows are counted per key and window end.
+    In append mode each window is emitted once, when it closes. ``time_col`` holds epoch
+    seconds (``unit='s'``) or milliseconds (``'ms'``); sizes are in the same unit.
+    """
+    t = F.col(time_col)
+    first = t - F.pmod(t, F.lit(slide)) + F.lit(slide)
+    ends = stream.select(*keys, F.explode(F.sequence(first, first + F.lit(size - slide), F.lit(slide))).alias("window_end"))
+    to_ts = F.timestamp_seconds if unit == "s" else F.timestamp_millis
+    per_second = 1 if unit == "s" else 1000
+    timed = ends.withColumn("end_ts", to_ts("window_end")).withWatermark(
+        "end_ts", f"{(size + delay) * 1000 // per_second} milliseconds")
+    counts = timed.groupBy(*keys, "window_end", "end_ts").agg(F.count(F.lit(1)).alias(out_col))
+    return counts.select(*keys, "window_end", out_col)
+
+
+def url_view_counts_stream(requests: DataFrame, size: int = 600, slide: int = 5, delay: int = 61) -> DataFrame:
+    """Requests per URL in 10 min windows sliding by 5 s, each emitted when it closes."""
+    timed = requests.select("url", F.unix_seconds("ts").alias("t"))
+    return sliding_count_stream(timed, "t", ["url"], size, slide, delay, "views")
+
+
+def marketing_by_channel_stream(events: DataFrame, size: int = 3_600_000, slide: int = 10_000,
+                                delay: int = 0) -> DataFrame:
+    """Marketing events per channel and behaviour in 1 h windows sliding by 10 s (epoch ms)."""
+    rows = events.where((F.col("behavior") != "UNINSTALL") & F.col("channel").isNotNull())
+    counts = sliding_count_stream(rows, "epoch_ms", ["channel", "behavior"], size, slide, delay, "events", "ms")
+    return counts.select((F.col("window_end") - size).alias("window_start"), "window_end", "channel", "behavior",
+                         "events")
+
+
 # Temperature jumps with ordered replay --------------------------------------------------------
 
 JUMP_OUT = "sensor_id STRING, seq BIGINT, epoch_ms BIGINT, previous_temperature DOUBLE, temperature DOUBLE"

@@ -154,3 +154,35 @@ def test_time_bucketed_files_stream(spark, tiny_dir, scratch_dir):
     want = sensors.time_bucketed(lines).select("bucket", F.col("line").alias("value"))
     assert written.select("bucket", "value").exceptAll(want).count() == 0
     assert written.count() == lines.count()
+
+
+def test_sliding_counts_stream_equal_batch(spark, tiny_dir, scratch_dir):
+    from eventlens.operators.windows import sliding_count
+    from eventlens.plans import marketing, weblog
+
+    lines = read_table(spark, tiny_dir, "access_lines")
+    src = os.path.join(scratch_dir, "src")
+    append_file(lines, os.path.join(src, "access_lines.parquet"))
+    marker = spark.createDataFrame([(2 ** 62, "0.0.0.0 - - 01/01/2096:00:00:00 +0000 GET /end-of-input")],
+                                   SCHEMAS["access_lines"])
+    append_file(marker, os.path.join(src, "access_lines.parquet"))
+    out, ck = os.path.join(scratch_dir, "out"), os.path.join(scratch_dir, "ck")
+    stream = weblog.ingest_access_log(stream_table(spark, src, "access_lines", max_files_per_trigger=1))
+    runner.run_available(jobs.url_view_counts_stream(stream), ck, "append", runner.batch_folder_writer(out))
+    got = spark.read.parquet(out).drop("batch_id")
+    requests = weblog.ingest_access_log(lines).select("url", F.unix_seconds("ts").alias("t"))
+    want = sliding_count(requests, "t", ["url"], 600, 5, out_col="views").select("window_end", "url", "views")
+    assert got.select("window_end", "url", "views").exceptAll(want).count() == 0
+    assert want.exceptAll(got.select("window_end", "url", "views")).count() == 0
+
+    events = read_table(spark, tiny_dir, "app_marketing")
+    msrc = os.path.join(scratch_dir, "msrc")
+    append_file(events, os.path.join(msrc, "app_marketing.parquet"))
+    append_file(spark.createDataFrame([("end", "CLICK", "wechat", FAR_FUTURE_S * 1000)], SCHEMAS["app_marketing"]),
+                os.path.join(msrc, "app_marketing.parquet"))
+    mout, mck = os.path.join(scratch_dir, "mout"), os.path.join(scratch_dir, "mck")
+    mstream = stream_table(spark, msrc, "app_marketing", max_files_per_trigger=1)
+    runner.run_available(jobs.marketing_by_channel_stream(mstream), mck, "append", runner.batch_folder_writer(mout))
+    mgot = spark.read.parquet(mout).drop("batch_id")
+    mwant = marketing.marketing_by_channel(marketing.marketing_events(events))
+    assert mgot.exceptAll(mwant).count() == 0 and mwant.exceptAll(mgot).count() == 0
