@@ -14,7 +14,7 @@ from eventlens.functions.time import utc_day
 from eventlens.operators.sequence import greedy_spans, with_previous, with_running_sums
 from eventlens.sources.tables import read_table
 
-BUCKET_SECONDS = 3600
+BUCKET_SECONDS = 60  # time buckets per user: a hot user is spread over one task per active minute
 
 
 def _bucket(bucket_seconds: int) -> Column:

@@ -1,7 +1,7 @@
 """Temperature sensors: ingestion, windowed statistics, alerts, changelogs and routing.
 
 ``sensor_readings`` rows are ``seq, sensor_id, epoch_ms, temperature`` (``seq`` is the arrival
-position). Per-sensor sequences run in ``(epoch_ms, seq)`` order and are cut into hourly
+position). Per-sensor sequences run in ``(epoch_ms, seq)`` order and are cut into one-minute
 buckets (:mod:`eventlens.operators.sequence`) so one busy sensor is spread over many tasks.
 Temperatures are compared and summed as exact one-decimal values.
 """
@@ -21,7 +21,7 @@ from eventlens.operators.sequence import greedy_spans, order_key, with_key_first
 from eventlens.operators.windows import sliding_agg, tumbling_start
 from eventlens.sources.tables import read_table
 
-BUCKET_MS = 3_600_000
+BUCKET_MS = 60_000  # time buckets per sensor: a hot sensor is spread over one task per active minute
 EXACT = "decimal(20,1)"
 SUM_EXACT = "decimal(38,1)"
 
