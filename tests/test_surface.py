@@ -81,3 +81,42 @@ def test_rejects_are_set_aside(spark, odd_dir):
     assert sensors.sensor_rejects(lines).count() + sensors.ingest_sensor_lines(lines).count() == lines.count()
     students = read_table(spark, odd_dir, "student_lines")
     assert basics.student_rejects(students).count() + basics.students(students).count() == students.count()
+
+
+def test_side_outputs_from_one_pass(spark, tiny_dir, scratch_dir):
+    import glob
+    import os
+
+    from eventlens.plans import marketing, payments
+    from eventlens.sinks.files import write_outputs
+
+    rec = payments.reconcile_payments(read_table(spark, tiny_dir, "order_events"), read_table(spark, tiny_dir, "receipts"))
+    out = os.path.join(scratch_dir, "recon")
+    write_outputs(rec, "status", out)
+    folders = sorted(os.path.basename(p) for p in glob.glob(os.path.join(out, "status=*")))
+    assert folders == ["status=matched", "status=unmatched_pay", "status=unmatched_receipt"]
+    assert spark.read.parquet(out).count() == rec.count()
+
+    capped = marketing.click_cap(read_table(spark, tiny_dir, "ad_clicks"), cap=1)
+    cout = os.path.join(scratch_dir, "clicks")
+    write_outputs(capped, "output", cout)
+    assert spark.read.parquet(os.path.join(cout, "output=pass")).count() == marketing.click_cap_filter(
+        read_table(spark, tiny_dir, "ad_clicks"), cap=1).count()
+
+
+def test_pairwise_integer_mean_example(spark):
+    from eventlens.plans.weblog import count_window_avg
+
+    df = spark.createDataFrame([(1, i, v) for i, v in enumerate([3, 5, 7, 4, 2])], "k BIGINT, pos BIGINT, v BIGINT")
+    got = sorted((r.k, r.group_no, r.avg_v) for r in count_window_avg(df, "k", "pos", "v", 2).collect())
+    assert got == [(1, 1, 4), (1, 2, 5)]
+
+
+def test_broadcast_string_and_table_chain_examples(spark):
+    rows = collection(spark, [(i,) for i in range(1, 6)], "n INT")
+    small = collection(spark, [(c,) for c in "edcba"], "r_name STRING")
+    got = basics.broadcast_enrich(rows, small, "r_name", "regions").collect()
+    assert len(got) == 5 and all(r.regions == "a b c d e " for r in got)
+    # made-up student lines for the test
+    lines = collection(spark, [(1, "1 a 10"), (2, "2 b 20"), (3, "3 c 30")], "line_id BIGINT, line STRING")
+    assert [tuple(r) for r in basics.table_api_chain(lines).collect()] == [(2, "b", 20)]
