@@ -1,20 +1,28 @@
 """Structured Streaming forms of the jobs and helpers to run them exactly once."""
 
 from eventlens.streaming.jobs import (
+    cdn_traffic_stream,
     continuous_avg_stream,
     hot_url_revisions_stream,
     item_window_counts_stream,
+    login_fail_consecutive_stream,
     marketing_by_channel_stream,
     order_status_stream,
     rank_each_batch,
+    sensor_window_min_stream,
     sliding_count_stream,
     temperature_jump_stream,
+    unique_visitors_stream,
     url_view_counts_stream,
     windowed_word_count_stream,
 )
 from eventlens.streaming.runner import batch_folder_writer, run_available
 
 __all__ = [
+    "cdn_traffic_stream",
+    "login_fail_consecutive_stream",
+    "sensor_window_min_stream",
+    "unique_visitors_stream",
     "continuous_avg_stream",
     "hot_url_revisions_stream",
     "item_window_counts_stream",

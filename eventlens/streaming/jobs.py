@@ -15,11 +15,12 @@ Each function takes a streaming DataFrame (for example from
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable
 from decimal import Decimal
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
@@ -89,57 +90,129 @@ def marketing_by_channel_stream(events: DataFrame, size: int = 3_600_000, slide:
                          "events")
 
 
-# Temperature jumps with ordered replay --------------------------------------------------------
+# Ordered replay of keyed events ---------------------------------------------------------------
 
-JUMP_OUT = "sensor_id STRING, seq BIGINT, epoch_ms BIGINT, previous_temperature DOUBLE, temperature DOUBLE"
-JUMP_STATE = ("has_last BOOLEAN, last_temperature DOUBLE, "
-              "pending_ms ARRAY<BIGINT>, pending_seq ARRAY<BIGINT>, pending_temperature ARRAY<DOUBLE>")
-
-
-def _jump_processor(threshold: float):
-    limit = Decimal(str(threshold))
+def _ordered_replay(step: Callable, value_cols: list[str], out_cols: list[str]):
+    """A per-key processor that buffers rows until the watermark passes them, then feeds them to
+    ``step(key, last, row) -> (outputs, last)`` in ``(time, seq)`` order. ``last`` is the last
+    released row (a tuple of ``value_cols``) and survives in state between micro-batches."""
 
     def process(key, batches, state):
-        (sensor,) = key
         if state.exists:
-            has_last, last, p_ms, p_seq, p_t = state.get
-            pending = list(zip(p_ms, p_seq, p_t))
+            has_last, last_json, p_time, p_seq, p_vals = state.get
+            last = tuple(json.loads(last_json)) if has_last else None
+            pending = [(int(t), int(q), tuple(json.loads(v))) for t, q, v in zip(p_time, p_seq, p_vals)]
         else:
-            has_last, last, pending = False, None, []
+            last, pending = None, []
         if not state.hasTimedOut:
             for pdf in batches:
-                pending.extend(zip(pdf["epoch_ms"].tolist(), pdf["seq"].tolist(), pdf["temperature"].tolist()))
-        pending = [(int(ms), int(seq), float(t)) for ms, seq, t in pending]
+                for rec in pdf[["_time", "_seq", *value_cols]].itertuples(index=False, name=None):
+                    t, q, *vals = rec
+                    pending.append((int(t), int(q), tuple(v.item() if hasattr(v, "item") else v for v in vals)))
         watermark = state.getCurrentWatermarkMs()
-        pending.sort()
-        ready = [p for p in pending if p[0] <= watermark]
-        rest = [p for p in pending if p[0] > watermark]
+        pending.sort(key=lambda p: (p[0], p[1]))
         out = []
-        for ms, seq, temp in ready:
-            if has_last and abs(Decimal(str(temp)) - Decimal(str(last))) > limit:
-                out.append((sensor, seq, ms, last, temp))
-            has_last, last = True, temp
-        state.update((has_last, last, [p[0] for p in rest], [p[1] for p in rest], [p[2] for p in rest]))
+        rest = []
+        for t, q, vals in pending:
+            if t <= watermark:
+                emitted, last = step(key, last, (t, q, *vals))
+                out.extend(emitted)
+            else:
+                rest.append((t, q, vals))
+        state.update((last is not None, json.dumps(list(last)) if last is not None else "[]",
+                      [p[0] for p in rest], [p[1] for p in rest], [json.dumps(list(p[2])) for p in rest]))
         if rest:
             state.setTimeoutTimestamp(rest[0][0])
-        yield pd.DataFrame(out, columns=["sensor_id", "seq", "epoch_ms", "previous_temperature", "temperature"])
+        yield pd.DataFrame(out, columns=out_cols)
 
     return process
 
 
+REPLAY_STATE = "has_last BOOLEAN, last STRING, pending_time ARRAY<BIGINT>, pending_seq ARRAY<BIGINT>, pending ARRAY<STRING>"
+
+
+def _replay(stream: DataFrame, key: str, time_ms: Column, seq: str, value_cols: list[str], delay: str,
+            step: Callable, out_schema: str) -> DataFrame:
+    timed = (stream.select(F.col(key), time_ms.alias("_time"), F.col(seq).alias("_seq"), *value_cols)
+             .withColumn("_event_ts", F.timestamp_millis("_time")).withWatermark("_event_ts", delay))
+    out_cols = [c.strip().split(" ")[0] for c in out_schema.split(",")]
+    return timed.groupBy(key).applyInPandasWithState(_ordered_replay(step, value_cols, out_cols), out_schema,
+                                                     REPLAY_STATE, "append", GroupStateTimeout.EventTimeTimeout)
+
+
+JUMP_OUT = "sensor_id STRING, seq BIGINT, epoch_ms BIGINT, previous_temperature DOUBLE, temperature DOUBLE"
+
+
 def temperature_jump_stream(readings: DataFrame, threshold: float = 10.0, delay: str = "10 seconds") -> DataFrame:
     """Temperature-jump alerts of a reading stream (append output).
 
     Readings are buffered per sensor until the watermark passes them, then compared in
     ``(epoch_ms, seq)`` order; ``delay`` must cover how late readings arrive. Alerts come one
-    watermark delay after the reading. Each sensor's state is its last released temperature
-    and the buffered readings, kept in the checkpoint.
+    watermark delay after the reading. Each sensor's state is its last released reading and
+    the buffered readings, kept in the checkpoint.
     """
-    timed = (readings.where(F.col("temperature").isNotNull())
-             .withColumn("event_ts", F.timestamp_millis("epoch_ms")).withWatermark("event_ts", delay))
-    return (timed.select("sensor_id", "seq", "epoch_ms", "temperature", "event_ts").groupBy("sensor_id")
-            .applyInPandasWithState(_jump_processor(threshold), JUMP_OUT, JUMP_STATE, "append",
-                                    GroupStateTimeout.EventTimeTimeout))
+    limit = Decimal(str(threshold))
+
+    def step(key, last, row):
+        t, seq, temp = row
+        out = []
+        if last is not None and abs(Decimal(str(temp)) - Decimal(str(last[2]))) > limit:
+            out.append((key[0], seq, t, last[2], temp))
+        return out, row
+
+    rows = readings.where(F.col("temperature").isNotNull())
+    return _replay(rows, "sensor_id", F.col("epoch_ms"), "seq", ["temperature"], delay, step, JUMP_OUT)
+
+
+LOGIN_OUT = ("user_id BIGINT, first_seq BIGINT, first_fail_time BIGINT, last_seq BIGINT, last_fail_time BIGINT, "
+             "msg STRING")
+
+
+def login_fail_consecutive_stream(events: DataFrame, within: int = 2, delay: str = "5 seconds") -> DataFrame:
+    """Consecutive-failure alerts of a login stream, in ``(epoch_s, seq)`` order per user."""
+
+    def step(key, last, row):
+        t, seq, is_fail = row
+        out = []
+        if is_fail and last is not None and last[2] and t // 1000 < last[0] // 1000 + within:
+            out.append((key[0], last[1], last[0] // 1000, seq, t // 1000, f"login fail in {within} seconds."))
+        return out, row
+
+    rows = events.withColumn("is_fail", F.col("event_type") == "fail")
+    return _replay(rows, "user_id", F.col("epoch_s") * 1000, "seq", ["is_fail"], delay, step, LOGIN_OUT)
+
+
+# Windows on built-in streaming aggregation ----------------------------------------------------
+
+def sensor_window_min_stream(readings: DataFrame, size: str = "10 seconds", slide: str = "5 seconds",
+                             delay: str = "1 second") -> DataFrame:
+    """Minimum temperature per sensor and sliding window, with a bounded-delay watermark."""
+    timed = readings.withColumn("ts", F.timestamp_millis("epoch_ms")).withWatermark("ts", delay)
+    mins = (timed.where(F.col("temperature").isNotNull())
+            .groupBy("sensor_id", F.window("ts", size, slide).alias("w"))
+            .agg(F.min("temperature").alias("min_temperature")))
+    return mins.select("sensor_id", F.unix_millis(F.col("w.start")).alias("window_start"),
+                       F.unix_millis(F.col("w.end")).alias("window_end"), "min_temperature")
+
+
+def cdn_traffic_stream(events: DataFrame, size: str = "60 seconds", delay: str = "3500 milliseconds") -> DataFrame:
+    """Error traffic per domain and tumbling minute with the window's latest event time."""
+    timed = events.withWatermark("ts", delay)
+    agg = timed.groupBy("domain", F.window("ts", size).alias("w")).agg(
+        F.sum("traffic").alias("traffic"), F.max("ts").alias("last"), F.count(F.lit(1)).alias("events"))
+    return agg.select("domain", F.unix_seconds(F.col("w.start")).alias("window_start"),
+                      F.unix_seconds(F.col("w.end")).alias("window_end"), "traffic",
+                      F.unix_seconds("last").alias("last_event_time"), "events")
+
+
+def unique_visitors_stream(views: DataFrame, delay: str = "2 hours") -> DataFrame:
+    """Distinct visitors per tumbling hour: a distinct (hour, user) aggregation chained into a
+    count per hour, both closed by the watermark (no distinct-count state over raw rows)."""
+    timed = views.withColumn("ts", F.timestamp_seconds("epoch_s")).withWatermark("ts", delay)
+    pairs = timed.groupBy(F.window("ts", "1 hour").alias("w"), "user_id").agg(F.count(F.lit(1)).alias("n"))
+    hours = pairs.groupBy("w").agg(F.count("user_id").alias("visitors"))
+    return hours.select(F.unix_seconds(F.col("w.start")).alias("window_start"),
+                        F.unix_seconds(F.col("w.end")).alias("window_end"), "visitors")
 
 
 # Order outcomes with a grace period ----------------------------------------------------------

@@ -186,3 +186,69 @@ def test_sliding_counts_stream_equal_batch(spark, tiny_dir, scratch_dir):
     mgot = spark.read.parquet(mout).drop("batch_id")
     mwant = marketing.marketing_by_channel(marketing.marketing_events(events))
     assert mgot.exceptAll(mwant).count() == 0 and mwant.exceptAll(mgot).count() == 0
+
+
+def test_login_alerts_stream_equal_batch(spark, small_dir, scratch_dir):
+    from eventlens.plans import security
+
+    events = read_table(spark, small_dir, "login_events")
+    src = os.path.join(scratch_dir, "src")
+    table_dir = os.path.join(src, "login_events.parquet")
+    for chunk in split_in_order(events, "seq", 3):
+        append_file(chunk, table_dir)
+    append_file(spark.createDataFrame([(10 ** 15, -1, "0.0.0.0", "success", FAR_FUTURE_S)], SCHEMAS["login_events"]),
+                table_dir)
+    out, ck = os.path.join(scratch_dir, "out"), os.path.join(scratch_dir, "ck")
+    stream = stream_table(spark, src, "login_events", max_files_per_trigger=1)
+    runner.run_available(jobs.login_fail_consecutive_stream(stream), ck, "append", runner.batch_folder_writer(out))
+    got = spark.read.parquet(out).drop("batch_id")
+    want = security.login_fail_consecutive(events)
+    assert want.count() > 0
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_builtin_window_streams_equal_batch(spark, tiny_dir, scratch_dir):
+    from eventlens.operators.windows import sliding_agg
+    from eventlens.plans import weblog
+
+    readings = read_table(spark, tiny_dir, "sensor_readings")
+    src = os.path.join(scratch_dir, "src")
+    append_file(readings, os.path.join(src, "sensor_readings.parquet"))
+    append_file(spark.createDataFrame([(10 ** 15, "end", FAR_FUTURE_S * 1000, 0.0)], SCHEMAS["sensor_readings"]),
+                os.path.join(src, "sensor_readings.parquet"))
+    out, ck = os.path.join(scratch_dir, "out"), os.path.join(scratch_dir, "ck")
+    stream = stream_table(spark, src, "sensor_readings", max_files_per_trigger=1)
+    runner.run_available(jobs.sensor_window_min_stream(stream), ck, "append", runner.batch_folder_writer(out))
+    got = spark.read.parquet(out).drop("batch_id")
+    want = (sliding_agg(readings, "epoch_ms", ["sensor_id"], 10_000, 5_000, F.col("temperature"), "min",
+                        "min_temperature")
+            .select("sensor_id", (F.col("window_end") - 10_000).alias("window_start"), "window_end", "min_temperature"))
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+    ub = read_table(spark, tiny_dir, "user_behavior")
+    usrc = os.path.join(scratch_dir, "usrc")
+    append_file(ub, os.path.join(usrc, "user_behavior.parquet"))
+    append_file(spark.createDataFrame([(None, -1, None, "pv", FAR_FUTURE_S)], SCHEMAS["user_behavior"]),
+                os.path.join(usrc, "user_behavior.parquet"))
+    uout, uck = os.path.join(scratch_dir, "uout"), os.path.join(scratch_dir, "uck")
+    ustream = traffic.views(stream_table(spark, usrc, "user_behavior", max_files_per_trigger=1))
+    runner.run_available(jobs.unique_visitors_stream(ustream), uck, "append", runner.batch_folder_writer(uout))
+    ugot = spark.read.parquet(uout).drop("batch_id")
+    uwant = traffic.unique_visitors(traffic.views(ub))
+    assert ugot.exceptAll(uwant).count() == 0 and uwant.exceptAll(ugot).count() == 0
+
+    cdn = read_table(spark, tiny_dir, "cdn_lines")
+    csrc = os.path.join(scratch_dir, "csrc")
+    append_file(cdn, os.path.join(csrc, "cdn_lines.parquet"))
+    append_file(spark.createDataFrame([(2 ** 62, "x\tXX\tE\t2096-01-01 00:00:00\t0.0.0.0\tend\t0")],
+                                      SCHEMAS["cdn_lines"]), os.path.join(csrc, "cdn_lines.parquet"))
+    cout, cck = os.path.join(scratch_dir, "cout"), os.path.join(scratch_dir, "cck")
+    cstream = weblog.ingest_cdn_log(stream_table(spark, csrc, "cdn_lines", max_files_per_trigger=1))
+    runner.run_available(jobs.cdn_traffic_stream(cstream), cck, "append", runner.batch_folder_writer(cout))
+    cgot = spark.read.parquet(cout).drop("batch_id")
+    e = weblog.ingest_cdn_log(cdn).withColumn("t", F.unix_seconds("ts"))
+    cwant = (e.groupBy("domain", (F.col("t") - F.pmod("t", F.lit(60))).alias("window_start"))
+             .agg(F.sum("traffic").alias("traffic"), F.max("t").alias("last_event_time"), F.count(F.lit(1)).alias("events"))
+             .select("domain", "window_start", (F.col("window_start") + 60).alias("window_end"), "traffic",
+                     "last_event_time", "events"))
+    assert cgot.exceptAll(cwant).count() == 0 and cwant.exceptAll(cgot).count() == 0
