@@ -120,36 +120,39 @@ def greedy_spans(df: DataFrame, keys: Sequence[str], time_col: str, id_col: str,
     span ``[time, time + span]``; events inside it (end included) join it. Returns one row per
     span: ``*keys, span_start, span_start_id, span_last, span_events``.
 
-    An event more than ``span`` after its predecessor always opens a span, so the events are
-    first cut at such gaps into independent chains; only one chain is folded at a time, in
-    order, by an array aggregate. Keys and their time buckets are spread over tasks.
+    Events are first collapsed to one row per key and time value (their count and first id),
+    so the work after that aggregate is bounded by the distinct times of a key, not by how many
+    events a hot key sends. A time more than ``span`` after its predecessor always opens a
+    span, so the times are cut at such gaps into independent chains, and each chain is folded
+    in order by an array aggregate. Keys and their time buckets are spread over tasks.
     """
     keys = list(keys)
-    prev = with_previous(df.select(*keys, time_col, id_col), keys, [time_col, id_col], [time_col],
-                         bucket, prefix="_gs_prev_")
+    times = df.groupBy(*keys, time_col).agg(F.count(F.lit(1)).alias("_gs_n"), F.min(id_col).alias(id_col))
+    prev = with_previous(times, keys, [time_col], [time_col], bucket, prefix="_gs_prev_")
     gap = (F.col(f"_gs_prev_{time_col}").isNull()
            | (F.col(time_col) > F.col(f"_gs_prev_{time_col}") + F.lit(span))).cast("long")
-    chained = with_running_sums(prev, keys, [time_col, id_col], {"_gs_chain": gap}, bucket)
-    chains = chained.groupBy(*keys, "_gs_chain").agg(
-        F.array_sort(F.collect_list(F.struct(F.col(time_col).alias("t"), F.col(id_col).alias("i")))).alias("_gs_ev"))
+    chained = with_running_sums(prev, keys, [time_col], {"_gs_chain": gap}, bucket)
+    chains = chained.groupBy(*keys, "_gs_chain").agg(F.array_sort(F.collect_list(
+        F.struct(F.col(time_col).alias("t"), F.col(id_col).alias("i"), F.col("_gs_n").alias("n")))).alias("_gs_ev"))
     empty = F.array().cast(f"array<{_SPAN}>")
     init = F.struct(F.lit(None).cast("bigint").alias("start"), F.lit(None).cast("bigint").alias("start_id"),
                     F.lit(None).cast("bigint").alias("last"), F.lit(0).cast("bigint").alias("n"),
                     empty.alias("done"))
 
+    def current(acc):
+        return F.struct(acc["start"].alias("start"), acc["start_id"].alias("start_id"),
+                        acc["last"].alias("last"), acc["n"].alias("n"))
+
     def step(acc, ev):
         inside = acc["start"].isNotNull() & (ev["t"] <= acc["start"] + F.lit(span))
-        closed = F.when(acc["start"].isNull(), acc["done"]).otherwise(F.concat(acc["done"], F.array(
-            F.struct(acc["start"].alias("start"), acc["start_id"].alias("start_id"),
-                     acc["last"].alias("last"), acc["n"].alias("n")))))
+        closed = F.when(acc["start"].isNull(), acc["done"]).otherwise(F.concat(acc["done"], F.array(current(acc))))
         return F.when(inside, F.struct(acc["start"].alias("start"), acc["start_id"].alias("start_id"),
-                                       ev["t"].alias("last"), (acc["n"] + 1).alias("n"), acc["done"].alias("done"))
+                                       ev["t"].alias("last"), (acc["n"] + ev["n"]).alias("n"), acc["done"].alias("done"))
                       ).otherwise(F.struct(ev["t"].alias("start"), ev["i"].alias("start_id"), ev["t"].alias("last"),
-                                           F.lit(1).cast("bigint").alias("n"), closed.alias("done")))
+                                           ev["n"].alias("n"), closed.alias("done")))
 
     def finish(acc):
-        return F.concat(acc["done"], F.array(F.struct(acc["start"].alias("start"), acc["start_id"].alias("start_id"),
-                                                      acc["last"].alias("last"), acc["n"].alias("n"))))
+        return F.concat(acc["done"], F.array(current(acc)))
 
     spans = chains.select(*keys, F.explode(F.aggregate("_gs_ev", init, step, finish)).alias("_gs"))
     return spans.select(*keys, F.col("_gs.start").alias("span_start"), F.col("_gs.start_id").alias("span_start_id"),
