@@ -9,6 +9,7 @@ from eventlens.streaming.jobs import (
     marketing_by_channel_stream,
     order_status_stream,
     rank_each_batch,
+    sensor_topic_etl_stream,
     sensor_window_min_stream,
     sliding_count_stream,
     temperature_jump_stream,
@@ -22,6 +23,7 @@ __all__ = [
     "cdn_traffic_stream",
     "login_fail_consecutive_stream",
     "sensor_window_min_stream",
+    "sensor_topic_etl_stream",
     "unique_visitors_stream",
     "continuous_avg_stream",
     "hot_url_revisions_stream",

@@ -252,3 +252,15 @@ def test_builtin_window_streams_equal_batch(spark, tiny_dir, scratch_dir):
              .select("domain", "window_start", (F.col("window_start") + 60).alias("window_end"), "traffic",
                      "last_event_time", "events"))
     assert cgot.exceptAll(cwant).count() == 0 and cwant.exceptAll(cgot).count() == 0
+
+
+def test_topic_etl_transform_runs_on_a_stream(spark, tiny_dir, scratch_dir):
+    lines = read_table(spark, tiny_dir, "sensor_lines")
+    src = os.path.join(scratch_dir, "src")
+    append_file(lines, os.path.join(src, "sensor_lines.parquet"))
+    out, ck = os.path.join(scratch_dir, "out"), os.path.join(scratch_dir, "ck")
+    stream = sensors.sensor_topic_etl(stream_table(spark, src, "sensor_lines"))
+    runner.run_available(stream, ck, "append", runner.batch_folder_writer(out))
+    got = spark.read.parquet(out).drop("batch_id")
+    want = sensors.sensor_topic_etl(lines)
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
