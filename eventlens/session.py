@@ -15,11 +15,24 @@ DEFAULT_CONF = {
 }
 
 
+# Settings for a large cluster: adaptive execution sizes shuffle partitions from the data
+# (starting high and coalescing toward the advisory size), and file splits stay moderate so a
+# task's input fits in executor memory.
+CLUSTER_CONF = {
+    "spark.sql.shuffle.partitions": "4000",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "512m",
+}
+
+
 def build_session(master: str | None = None, app_name: str = "eventlens",
                   conf: dict[str, str] | None = None) -> SparkSession:
     """Return a session with UTC time, adaptive execution and the RocksDB state store.
 
     ``master`` is left to the launcher when ``None`` (cluster submit); tests pass ``local[*]``.
+    Pass ``conf=CLUSTER_CONF`` (or your own) for partition sizing at cluster scale.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:

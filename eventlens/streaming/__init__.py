@@ -2,6 +2,7 @@
 
 from eventlens.streaming.jobs import (
     cdn_traffic_stream,
+    click_cap_stream,
     continuous_avg_stream,
     hot_url_revisions_stream,
     item_window_counts_stream,
@@ -21,6 +22,7 @@ from eventlens.streaming.runner import batch_folder_writer, run_available
 
 __all__ = [
     "cdn_traffic_stream",
+    "click_cap_stream",
     "login_fail_consecutive_stream",
     "sensor_window_min_stream",
     "sensor_topic_etl_stream",

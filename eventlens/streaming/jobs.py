@@ -116,6 +116,7 @@ def _ordered_replay(step: Callable, value_cols: list[str], out_cols: list[str]):
         for t, q, vals in pending:
             if t <= watermark:
                 emitted, last = step(key, last, (t, q, *vals))
+                last = tuple(last)
                 out.extend(emitted)
             else:
                 rest.append((t, q, vals))
@@ -182,6 +183,33 @@ def login_fail_consecutive_stream(events: DataFrame, within: int = 2, delay: str
     return _replay(rows, "user_id", F.col("epoch_s") * 1000, "seq", ["is_fail"], delay, step, LOGIN_OUT)
 
 
+CLICK_OUT = ("seq BIGINT, user_id BIGINT, ad_id BIGINT, province STRING, city STRING, epoch_s BIGINT, "
+             "output STRING, msg STRING")
+
+
+def click_cap_stream(clicks: DataFrame, cap: int = 100, delay: str = "30 seconds") -> DataFrame:
+    """The daily click cap on a click stream: per user, ad and UTC day, clicks in
+    ``(epoch_s, seq)`` order pass until ``cap``; the next one is tagged ``blacklist`` with a
+    warning message; later ones are dropped. Both outputs come from one stateful operator."""
+    msg = f"Click over {cap} times today."
+
+    def step(key, state, row):
+        t, seq, user_id, ad_id, province, city = row
+        seen = state[0] if state is not None else 0
+        out = []
+        if seen < cap:
+            out.append((seq, user_id, ad_id, province, city, t // 1000, "pass", None))
+        elif seen == cap:
+            out.append((seq, user_id, ad_id, province, city, t // 1000, "blacklist", msg))
+        return out, (seen + 1,)
+
+    keyed = clicks.withColumn("group_key", F.concat_ws("/", F.col("user_id").cast("string"),
+                                                       F.col("ad_id").cast("string"),
+                                                       F.expr("cast(epoch_s div 86400 as string)")))
+    return _replay(keyed, "group_key", F.col("epoch_s") * 1000, "seq", ["user_id", "ad_id", "province", "city"],
+                   delay, step, CLICK_OUT)
+
+
 # Windows on built-in streaming aggregation ----------------------------------------------------
 
 def sensor_window_min_stream(readings: DataFrame, size: str = "10 seconds", slide: str = "5 seconds",

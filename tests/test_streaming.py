@@ -264,3 +264,24 @@ def test_topic_etl_transform_runs_on_a_stream(spark, tiny_dir, scratch_dir):
     got = spark.read.parquet(out).drop("batch_id")
     want = sensors.sensor_topic_etl(lines)
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_click_cap_stream_equal_batch(spark, tiny_dir, scratch_dir):
+    from eventlens.plans import marketing
+
+    clicks = read_table(spark, tiny_dir, "ad_clicks")
+    src = os.path.join(scratch_dir, "src")
+    table_dir = os.path.join(src, "ad_clicks.parquet")
+    for chunk in split_in_order(clicks, "seq", 3):
+        append_file(chunk, table_dir)
+    append_file(spark.createDataFrame([(2 ** 62, -1, -1, "end", None, FAR_FUTURE_S)], SCHEMAS["ad_clicks"]), table_dir)
+    out, ck = os.path.join(scratch_dir, "out"), os.path.join(scratch_dir, "ck")
+    stream = stream_table(spark, src, "ad_clicks", max_files_per_trigger=1)
+    runner.run_available(jobs.click_cap_stream(stream, cap=1), ck, "append", runner.batch_folder_writer(out))
+    got = spark.read.parquet(out).where(F.col("user_id") != -1).drop("batch_id")
+    passed = got.where(F.col("output") == "pass").select("seq", "user_id", "ad_id", "province", "city", "epoch_s")
+    want = marketing.click_cap_filter(clicks, cap=1)
+    assert passed.exceptAll(want).count() == 0 and want.exceptAll(passed).count() == 0
+    warned = got.where(F.col("output") == "blacklist").select("seq")
+    assert warned.exceptAll(marketing.click_blacklist(clicks, cap=1).select("seq")).count() == 0
+    assert warned.count() == marketing.click_blacklist(clicks, cap=1).count() > 0
