@@ -9,7 +9,10 @@ from eventlens.streaming.jobs import (
     login_fail_consecutive_stream,
     marketing_by_channel_stream,
     order_status_stream,
+    punctuated_window_min_stream,
     rank_each_batch,
+    retract_changelog_stream,
+    running_sum_stream,
     sensor_topic_etl_stream,
     sensor_window_min_stream,
     sliding_count_stream,
@@ -23,6 +26,9 @@ from eventlens.streaming.runner import batch_folder_writer, run_available
 __all__ = [
     "cdn_traffic_stream",
     "click_cap_stream",
+    "punctuated_window_min_stream",
+    "retract_changelog_stream",
+    "running_sum_stream",
     "login_fail_consecutive_stream",
     "sensor_window_min_stream",
     "sensor_topic_etl_stream",

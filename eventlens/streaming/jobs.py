@@ -16,6 +16,7 @@ Each function takes a streaming DataFrame (for example from
 from __future__ import annotations
 
 import json
+import math
 from collections.abc import Callable
 from decimal import Decimal
 
@@ -92,6 +93,14 @@ def marketing_by_channel_stream(events: DataFrame, size: int = 3_600_000, slide:
 
 # Ordered replay of keyed events ---------------------------------------------------------------
 
+def _plain(v):
+    """A pandas cell as a plain Python value; missing values (NaN, NA) become None."""
+    if v is None or v is pd.NA or (isinstance(v, float) and math.isnan(v)):
+        return None
+    v = v.item() if hasattr(v, "item") else v
+    return None if isinstance(v, float) and math.isnan(v) else v
+
+
 def _ordered_replay(step: Callable, value_cols: list[str], out_cols: list[str]):
     """A per-key processor that buffers rows until the watermark passes them, then feeds them to
     ``step(key, last, row) -> (outputs, last)`` in ``(time, seq)`` order. ``last`` is the last
@@ -108,7 +117,7 @@ def _ordered_replay(step: Callable, value_cols: list[str], out_cols: list[str]):
             for pdf in batches:
                 for rec in pdf[["_time", "_seq", *value_cols]].itertuples(index=False, name=None):
                     t, q, *vals = rec
-                    pending.append((int(t), int(q), tuple(v.item() if hasattr(v, "item") else v for v in vals)))
+                    pending.append((int(t), int(q), tuple(_plain(v) for v in vals)))
         watermark = state.getCurrentWatermarkMs()
         pending.sort(key=lambda p: (p[0], p[1]))
         out = []
@@ -183,6 +192,65 @@ def login_fail_consecutive_stream(events: DataFrame, within: int = 2, delay: str
     return _replay(rows, "user_id", F.col("epoch_s") * 1000, "seq", ["is_fail"], delay, step, LOGIN_OUT)
 
 
+RETRACT_OUT = "seq BIGINT, sensor_id STRING, is_add BOOLEAN, avg_temperature DOUBLE, readings BIGINT"
+
+
+def retract_changelog_stream(readings: DataFrame, delay: str = "10 seconds") -> DataFrame:
+    """Retraction changelog of each sensor's running average: for every reading, in
+    ``(epoch_ms, seq)`` order, withdraw the previous result and add the new one. Sums are kept
+    as exact decimals in state."""
+
+    def avg(total, n):
+        return float(Decimal(total) / n) if n else None
+
+    def step(key, state, row):
+        t, seq, temp = row
+        total, n, rows = state if state is not None else ("0", 0, 0)
+        out = []
+        if rows:
+            out.append((seq, key[0], False, avg(total, n), rows))
+        if temp is not None:
+            total, n = str(Decimal(total) + Decimal(str(temp))), n + 1
+        rows += 1
+        out.append((seq, key[0], True, avg(total, n), rows))
+        return out, (total, n, rows)
+
+    return _replay(readings, "sensor_id", F.col("epoch_ms"), "seq", ["temperature"], delay, step, RETRACT_OUT)
+
+
+RUNNING_OUT = "seq BIGINT, sensor_id STRING, epoch_ms BIGINT, running_sum DOUBLE"
+
+
+def running_sum_stream(readings: DataFrame, delay: str = "10 seconds") -> DataFrame:
+    """Cumulative temperature per sensor, one row per reading in ``(epoch_ms, seq)`` order."""
+
+    def step(key, state, row):
+        t, seq, temp = row
+        total = state[0] if state is not None else None
+        if temp is not None:
+            total = str(Decimal(total or "0") + Decimal(str(temp)))
+        return [(seq, key[0], t, float(Decimal(total)) if total is not None else None)], (total,)
+
+    return _replay(readings, "sensor_id", F.col("epoch_ms"), "seq", ["temperature"], delay, step, RUNNING_OUT)
+
+
+def punctuated_window_min_stream(readings: DataFrame, marker: str = "sensor_1", size: str = "10 seconds",
+                                 slide: str = "5 seconds", delay: str = "1 second") -> DataFrame:
+    """Sliding-window minimums where only ``marker`` readings advance event time.
+
+    Marker readings carry a watermark of ``delay``; the others carry one so far behind that it
+    never leads. The query must run with ``spark.sql.streaming.multipleWatermarkPolicy=max``, so
+    the global watermark follows the marker stream."""
+    timed = readings.withColumn("ts", F.timestamp_millis("epoch_ms"))
+    marks = timed.where(F.col("sensor_id") == marker).withWatermark("ts", delay)
+    others = timed.where((F.col("sensor_id") != marker) | F.col("sensor_id").isNull()).withWatermark("ts", "3650 days")
+    both = marks.unionByName(others)
+    mins = (both.groupBy("sensor_id", F.window("ts", size, slide).alias("w"))
+            .agg(F.min("temperature").alias("min_temperature")).where(F.col("min_temperature").isNotNull()))
+    return mins.select("sensor_id", F.unix_millis(F.col("w.start")).alias("window_start"),
+                       F.unix_millis(F.col("w.end")).alias("window_end"), "min_temperature")
+
+
 CLICK_OUT = ("seq BIGINT, user_id BIGINT, ad_id BIGINT, province STRING, city STRING, epoch_s BIGINT, "
              "output STRING, msg STRING")
 
@@ -216,9 +284,10 @@ def sensor_window_min_stream(readings: DataFrame, size: str = "10 seconds", slid
                              delay: str = "1 second") -> DataFrame:
     """Minimum temperature per sensor and sliding window, with a bounded-delay watermark."""
     timed = readings.withColumn("ts", F.timestamp_millis("epoch_ms")).withWatermark("ts", delay)
-    mins = (timed.where(F.col("temperature").isNotNull())
-            .groupBy("sensor_id", F.window("ts", size, slide).alias("w"))
-            .agg(F.min("temperature").alias("min_temperature")))
+    # Readings without a temperature still advance event time; windows holding only such
+    # readings are dropped after the aggregation.
+    mins = (timed.groupBy("sensor_id", F.window("ts", size, slide).alias("w"))
+            .agg(F.min("temperature").alias("min_temperature")).where(F.col("min_temperature").isNotNull()))
     return mins.select("sensor_id", F.unix_millis(F.col("w.start")).alias("window_start"),
                        F.unix_millis(F.col("w.end")).alias("window_end"), "min_temperature")
 

@@ -285,3 +285,50 @@ def test_click_cap_stream_equal_batch(spark, tiny_dir, scratch_dir):
     warned = got.where(F.col("output") == "blacklist").select("seq")
     assert warned.exceptAll(marketing.click_blacklist(clicks, cap=1).select("seq")).count() == 0
     assert warned.count() == marketing.click_blacklist(clicks, cap=1).count() > 0
+
+
+def test_changelog_and_running_sum_streams_equal_batch(spark, tiny_dir, scratch_dir):
+    readings = read_table(spark, tiny_dir, "sensor_readings")
+    src = os.path.join(scratch_dir, "src")
+    table_dir = os.path.join(src, "sensor_readings.parquet")
+    for chunk in split_in_order(readings, "seq", 3):
+        append_file(chunk, table_dir)
+    append_file(spark.createDataFrame([(10 ** 15, "end", FAR_FUTURE_S * 1000, 0.0)], SCHEMAS["sensor_readings"]),
+                table_dir)
+    for name, make, batch in (("changelog", jobs.retract_changelog_stream, sensors.sensor_retract_changelog),
+                              ("running", jobs.running_sum_stream, sensors.sensor_running_sum)):
+        out, ck = os.path.join(scratch_dir, f"{name}-out"), os.path.join(scratch_dir, f"{name}-ck")
+        stream = stream_table(spark, src, "sensor_readings", max_files_per_trigger=1)
+        runner.run_available(make(stream), ck, "append", runner.batch_folder_writer(out))
+        got = spark.read.parquet(out).where(F.col("sensor_id") != "end").drop("batch_id").collect()
+        want = batch(readings).collect()
+        key = (lambda r: (r.seq, r.is_add)) if name == "changelog" else (lambda r: r.seq)
+        g, w = {key(r): r for r in got}, {key(r): r for r in want}
+        assert g.keys() == w.keys()
+        col = "avg_temperature" if name == "changelog" else "running_sum"
+        for k in w:
+            a, b = g[k][col], w[k][col]
+            assert (a is None and b is None) or abs(a - b) < 1e-9
+
+
+def test_punctuated_watermark_stream(spark, tiny_dir, scratch_dir):
+    readings = read_table(spark, tiny_dir, "sensor_readings")
+    src = os.path.join(scratch_dir, "src")
+    table_dir = os.path.join(src, "sensor_readings.parquet")
+    append_file(readings, table_dir)
+    append_file(spark.createDataFrame([(10 ** 15, "sensor_1", FAR_FUTURE_S * 1000, None)], SCHEMAS["sensor_readings"]),
+                table_dir)
+    out, ck = os.path.join(scratch_dir, "out"), os.path.join(scratch_dir, "ck")
+    previous = spark.conf.get("spark.sql.streaming.multipleWatermarkPolicy")
+    spark.conf.set("spark.sql.streaming.multipleWatermarkPolicy", "max")
+    try:
+        stream = stream_table(spark, src, "sensor_readings", max_files_per_trigger=1)
+        runner.run_available(jobs.punctuated_window_min_stream(stream), ck, "append", runner.batch_folder_writer(out))
+    finally:
+        spark.conf.set("spark.sql.streaming.multipleWatermarkPolicy", previous)
+    got = spark.read.parquet(out).drop("batch_id")
+    from eventlens.operators.windows import sliding_agg
+    want = (sliding_agg(readings, "epoch_ms", ["sensor_id"], 10_000, 5_000, F.col("temperature"), "min",
+                        "min_temperature")
+            .select("sensor_id", (F.col("window_end") - 10_000).alias("window_start"), "window_end", "min_temperature"))
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
