@@ -17,6 +17,7 @@ from eventlens.functions.time import (
     smallest_multiple_above,
     ts_to_epoch,
     utc_day,
+    utc_text,
 )
 
 __all__ = [
@@ -35,4 +36,5 @@ __all__ = [
     "smallest_multiple_above",
     "ts_to_epoch",
     "utc_day",
+    "utc_text",
 ]

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from eventlens.functions.time import utc_text
+
 
 def double_text(value: Column) -> Column:
     """A DOUBLE as the shortest decimal that reads back to it, with at least one digit after
@@ -19,8 +21,7 @@ def ranking_report(window_end: Column, ranked: Column, key_label: str, count_lab
     ``window end: yyyy-MM-dd HH:mm:ss`` (UTC) and each entry adds a line
     ``No<rank>: <key_label>=<key> <count_label>=<count>``; lines are joined by a newline.
     """
-    header = F.concat(F.lit("window end: "),
-                      F.date_format(F.timestamp_seconds(window_end), "yyyy-MM-dd HH:mm:ss"))
+    header = F.concat(F.lit("window end: "), utc_text(window_end))
     lines = F.transform(
         ranked,
         lambda r: F.concat(F.lit("No"), r["rank"].cast("string"), F.lit(f": {key_label}="),

@@ -40,3 +40,20 @@ def parse_utc(text: Column, pattern: str) -> Column:
     strict: day 31 of February or hour 25 give NULL.
     """
     return F.try_to_timestamp(F.concat(text, F.lit(" +0000")), F.lit(pattern + " xx"))
+
+
+def _two(v: Column) -> Column:
+    return F.lpad(v.cast("string"), 2, "0")
+
+
+def utc_text(epoch_s: Column, date_time_sep: str = " ", time_sep: str = ":", seconds: bool = True) -> Column:
+    """Epoch seconds as UTC ``yyyy-MM-dd HH:mm:ss`` text, built from integer arithmetic so the
+    session time zone never shifts it. ``date_time_sep`` / ``time_sep`` / ``seconds`` give
+    variants such as ``yyyy-MM-dd--HHmm``."""
+    day = F.date_from_unix_date(F.floor(epoch_s / F.lit(86_400)).cast("int"))
+    of_day = F.pmod(epoch_s, F.lit(86_400))
+    parts = [F.date_format(day, "yyyy-MM-dd"), F.lit(date_time_sep), _two(F.floor(of_day / 3600)),
+             F.lit(time_sep), _two(F.floor(F.pmod(of_day, F.lit(3600)) / 60))]
+    if seconds:
+        parts += [F.lit(time_sep), _two(F.pmod(of_day, F.lit(60)))]
+    return F.concat(*parts)

@@ -74,6 +74,15 @@ def click_blacklist(clicks: DataFrame, cap: int = 100) -> DataFrame:
                     F.lit(f"Click over {cap} times today.").alias("msg")))
 
 
+def ad_bot_suspects(clicks: DataFrame, cap: int = 100, min_days: int = 2) -> DataFrame:
+    """Users who pass the daily click cap on one ad on at least ``min_days`` UTC days: the
+    repeat offenders among the blacklist warnings, with their first and last such day."""
+    warned = click_blacklist(clicks, cap)
+    return (warned.groupBy("user_id", "ad_id").agg(F.count(F.lit(1)).alias("days_over_cap"),
+                                                   F.min("day").alias("first_day"), F.max("day").alias("last_day"))
+            .where(F.col("days_over_cap") >= min_days))
+
+
 def ad_clicks_by_province(clicks: DataFrame, cap: int = 100, size: int = 3600, slide: int = 5) -> DataFrame:
     """Capped clicks per province in sliding windows; event time must rise (no delay).
 
@@ -109,5 +118,9 @@ def click_blacklist_job(spark: SparkSession, folder: str) -> DataFrame:
     return click_blacklist(read_table(spark, folder, "ad_clicks"))
 
 
+def ad_bot_suspects_job(spark: SparkSession, folder: str) -> DataFrame:
+    return ad_bot_suspects(read_table(spark, folder, "ad_clicks"))
+
+
 def ad_clicks_by_province_job(spark: SparkSession, folder: str) -> DataFrame:
     return ad_clicks_by_province(read_table(spark, folder, "ad_clicks"))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from eventlens.functions.parsing import field, is_decimal_text, is_integer_text, split_fields, strip_control
 from eventlens.functions.text import double_text
-from eventlens.functions.time import utc_day
+from eventlens.functions.time import utc_day, utc_text
 from eventlens.operators.arrival import with_prior_max
 from eventlens.operators.sequence import greedy_spans, order_key, with_key_first, with_previous, with_running_sums
 from eventlens.operators.windows import sliding_agg, tumbling_start
@@ -79,9 +79,11 @@ def union_sensor_feeds(readings: DataFrame, lines: DataFrame) -> DataFrame:
     return a.unionByName(b)
 
 
-def time_bucketed(lines: DataFrame, pattern: str = "yyyy-MM-dd--HHmm") -> DataFrame:
-    """Tag every message with the UTC minute of its publish time, the folder it is written to."""
-    return lines.select(F.date_format("published_at", pattern).alias("bucket"), "msg_offset", "line")
+def time_bucketed(lines: DataFrame) -> DataFrame:
+    """Tag every message with the UTC minute of its publish time (``yyyy-MM-dd--HHmm``), the
+    folder it is written to."""
+    bucket = utc_text(F.unix_seconds("published_at"), date_time_sep="--", time_sep="", seconds=False)
+    return lines.select(bucket.alias("bucket"), "msg_offset", "line")
 
 
 # Routing and side outputs -------------------------------------------------------------------

@@ -120,3 +120,18 @@ def test_broadcast_string_and_table_chain_examples(spark):
     # made-up student lines for the test
     lines = collection(spark, [(1, "1 a 10"), (2, "2 b 20"), (3, "3 c 30")], "line_id BIGINT, line STRING")
     assert [tuple(r) for r in basics.table_api_chain(lines).collect()] == [(2, "b", 20)]
+
+
+def test_utc_text_ignores_session_time_zone(spark):
+    from eventlens.functions.time import utc_text
+
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
+    try:
+        df = spark.createDataFrame([(1780272300,), (0,)], "e BIGINT")
+        got = [r.s for r in df.select(utc_text(F.col("e")).alias("s")).collect()]
+        bucket = [r.s for r in df.select(utc_text(F.col("e"), "--", "", False).alias("s")).collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
+    assert got == ["2026-06-01 00:05:00", "1970-01-01 00:00:00"]
+    assert bucket == ["2026-06-01--0005", "1970-01-01--0000"]
