@@ -39,16 +39,17 @@ def item_window_counts_stream(views: DataFrame, delay: str = "2 hours", size: st
     return counts.select(F.unix_seconds(F.col("w.end")).alias("window_end"), "item_id", "views")
 
 
-def rank_each_batch(k: int, write: Callable[[DataFrame, int], None], max_window_end: int | None = None
-                    ) -> Callable[[DataFrame, int], None]:
+def rank_each_batch(k: int, write: Callable[[DataFrame, int], None], max_window_end: int | None = None,
+                    key_col: str = "item_id", count_col: str = "views") -> Callable[[DataFrame, int], None]:
     """``foreachBatch`` function ranking the closed windows of a batch of window counts
-    (top ``k`` by views, ties to the smaller item) and passing the ranking to ``write``.
+    (top ``k`` by ``count_col``, ties to the smaller key) and passing the ranking to ``write``.
+    Every key of a window arrives in the batch that closes it, so the ranking is final.
     ``max_window_end`` drops windows at or after an end-of-input marker."""
 
     def run(batch: DataFrame, batch_id: int) -> None:
         counts = batch if max_window_end is None else batch.where(F.col("window_end") < max_window_end)
-        ranked = top_k(counts, ["window_end"], [F.col("views").desc(), F.col("item_id").asc()], k)
-        write(ranked.select("window_end", "item_id", "views", "rank"), batch_id)
+        ranked = top_k(counts, ["window_end"], [F.col(count_col).desc(), F.col(key_col).asc()], k)
+        write(ranked.select("window_end", key_col, count_col, "rank"), batch_id)
 
     return run
 

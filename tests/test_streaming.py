@@ -332,3 +332,23 @@ def test_punctuated_watermark_stream(spark, tiny_dir, scratch_dir):
                         "min_temperature")
             .select("sensor_id", (F.col("window_end") - 10_000).alias("window_start"), "window_end", "min_temperature"))
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_hot_urls_stream_ranks_closed_windows(spark, tiny_dir, scratch_dir):
+    from eventlens.operators.windows import sliding_count
+    from eventlens.plans import weblog
+
+    lines = read_table(spark, tiny_dir, "access_lines")
+    src = os.path.join(scratch_dir, "src")
+    append_file(lines, os.path.join(src, "access_lines.parquet"))
+    marker = spark.createDataFrame([(2 ** 62, "0.0.0.0 - - 01/01/2096:00:00:00 +0000 GET /end-of-input")],
+                                   SCHEMAS["access_lines"])
+    append_file(marker, os.path.join(src, "access_lines.parquet"))
+    out, ck = os.path.join(scratch_dir, "out"), os.path.join(scratch_dir, "ck")
+    stream = weblog.ingest_access_log(stream_table(spark, src, "access_lines", max_files_per_trigger=1))
+    runner.run_available(jobs.url_view_counts_stream(stream), ck, "append",
+                         jobs.rank_each_batch(5, runner.batch_folder_writer(out), FAR_FUTURE_S, "url"))
+    got = spark.read.parquet(out).drop("batch_id")
+    requests = weblog.ingest_access_log(lines).select("url", F.unix_seconds("ts").alias("t"))
+    want = weblog.hot_urls(sliding_count(requests, "t", ["url"], 600, 5, out_col="views"))
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
