@@ -20,6 +20,7 @@ import math
 from collections.abc import Callable
 from decimal import Decimal
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -390,7 +391,7 @@ def _revision_processor(k: int, lateness: int):
         if not state.hasTimedOut:
             for pdf in batches:
                 if len(pdf):
-                    for (e, u), n in pdf.groupby(["window_end", "url"], dropna=False).size().items():
+                    for (e, u), n in pdf.groupby(["window_end", "url"], dropna=False)["n"].sum().items():
                         per = counts.setdefault(int(e), {})
                         per[u] = per.get(u, 0) + int(n)
                         windows.setdefault(int(e), [False, -1])
@@ -419,6 +420,27 @@ def _revision_processor(k: int, lateness: int):
     return process
 
 
+def _window_end_counts(size: int, slide: int):
+    """Per Arrow batch: expand each request time to its window ends and count per
+    ``(window_end, url)`` with numpy, so only counted rows leave the task."""
+
+    def run(batches):
+        per_row = size // slide
+        offsets = np.arange(per_row, dtype="int64") * slide
+        for pdf in batches:
+            if not len(pdf):
+                continue
+            t = pdf["t"].to_numpy(dtype="int64")
+            first = t - np.mod(t, slide) + slide
+            ends = (first[:, None] + offsets[None, :]).ravel()
+            urls = np.repeat(pdf["url"].to_numpy(dtype=object), per_row)
+            counted = pd.DataFrame({"window_end": ends, "url": urls}).groupby(
+                ["window_end", "url"], dropna=False).size().reset_index(name="n")
+            yield counted
+
+    return run
+
+
 def hot_url_revisions_stream(requests: DataFrame, k: int = 5, size: int = 600, slide: int = 5, delay: int = 1,
                              lateness: int = 60) -> DataFrame:
     """Top-``k`` URL rankings per sliding window, emitted when the window closes (watermark
@@ -426,18 +448,18 @@ def hot_url_revisions_stream(requests: DataFrame, k: int = 5, size: int = 600, s
     arriving within ``lateness`` after that change its counts. Windows are evicted once the
     lateness has passed.
 
-    Each request is expanded to its window ends, and the watermark is kept on the window end
-    with a delay of ``size + delay + lateness`` (a delay in effect rounded to whole slides).
-    State is keyed by a block of ``size`` seconds of window ends, so one group holds the URL
-    counts of ``size / slide`` neighbouring windows and is counted with vectorised pandas.
+    Each micro-batch partition expands its requests to window ends and counts them per
+    ``(window_end, url)`` in one vectorised pass. The watermark is kept on the window end with
+    a delay of ``size + delay + lateness`` (a delay in effect rounded to whole slides). State is
+    keyed by a block of ``size`` seconds of window ends, so one group holds the URL counts of
+    ``size / slide`` neighbouring windows.
     """
-    t = F.unix_seconds("ts")
-    first = t - F.pmod(t, F.lit(slide)) + F.lit(slide)
-    ends = requests.select("url", F.explode(F.sequence(first, first + F.lit(size - slide), F.lit(slide))).alias("window_end"))
-    timed = (ends.withColumn("end_ts", F.timestamp_seconds("window_end"))
+    timed = requests.select("url", F.unix_seconds("ts").alias("t"))
+    counted = timed.mapInPandas(_window_end_counts(size, slide), "window_end BIGINT, url STRING, n BIGINT")
+    keyed = (counted.withColumn("end_ts", F.timestamp_seconds("window_end"))
              .withColumn("block", F.expr(f"window_end div {size}"))
              .withWatermark("end_ts", f"{size + delay + lateness} seconds"))
-    return (timed.select("block", "window_end", "url", "end_ts").groupBy("block")
+    return (keyed.select("block", "window_end", "url", "n", "end_ts").groupBy("block")
             .applyInPandasWithState(_revision_processor(k, lateness), REVISION_OUT, REVISION_STATE, "append",
                                     GroupStateTimeout.EventTimeTimeout))
 
