@@ -4,6 +4,7 @@ past every open window."""
 
 from __future__ import annotations
 
+import glob
 import os
 import time
 
@@ -277,7 +278,9 @@ def test_click_cap_stream_equal_batch(spark, tiny_dir, scratch_dir):
     append_file(spark.createDataFrame([(2 ** 62, -1, -1, "end", None, FAR_FUTURE_S)], SCHEMAS["ad_clicks"]), table_dir)
     out, ck = os.path.join(scratch_dir, "out"), os.path.join(scratch_dir, "ck")
     stream = stream_table(spark, src, "ad_clicks", max_files_per_trigger=1)
-    runner.run_available(jobs.click_cap_stream(stream, cap=1), ck, "append", runner.batch_folder_writer(out))
+    runner.run_available(jobs.click_cap_stream(stream, cap=1), ck, "append", runner.tagged_batch_writer(out, "output"))
+    assert glob.glob(os.path.join(out, "batch_id=*", "output=pass"))
+    assert glob.glob(os.path.join(out, "batch_id=*", "output=blacklist"))
     got = spark.read.parquet(out).where(F.col("user_id") != -1).drop("batch_id")
     passed = got.where(F.col("output") == "pass").select("seq", "user_id", "ad_id", "province", "city", "epoch_s")
     want = marketing.click_cap_filter(clicks, cap=1)
