@@ -1,494 +1,59 @@
-"""Streaming forms of the jobs.
+"""Streaming forms of the jobs, gathered from the modules that implement them.
 
 Each function takes a streaming DataFrame (for example from
 :func:`eventlens.sources.stream_table`) and returns either a streaming DataFrame or a
 ``foreachBatch`` function, so the caller chooses trigger, checkpoint and sink.
 
-* Windowed counts use a watermark and ``F.window``; the append output holds each window once,
-  after it closes, with every key of the window in the same micro-batch. Rankings are then
-  computed per micro-batch with the distributed batch top-k.
-* Order-sensitive detectors keep per-key state with ``applyInPandasWithState``: rows are
-  buffered until the watermark passes them and released in ``(time, seq)`` order, so late
-  rows within the watermark delay are handled in event-time order. State lives in the
-  checkpoint, so a restarted query continues where it stopped.
+* :mod:`eventlens.streaming.windows` - watermarked windows; closed windows are ranked per
+  micro-batch with the distributed batch top-k.
+* :mod:`eventlens.streaming.replay` - order-sensitive detectors over per-key state.
+* :mod:`eventlens.streaming.orders` - order outcomes with a grace period.
+* :mod:`eventlens.streaming.revisions` - revising URL rankings.
+* :mod:`eventlens.streaming.topics` - topic-to-topic wiring.
 """
 
-from __future__ import annotations
-
-import json
-import math
-from collections.abc import Callable
-from decimal import Decimal
-
-import numpy as np
-import pandas as pd
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
-
-from eventlens.operators.ranking import top_k
-
-
-# Hot items ------------------------------------------------------------------------------------
-
-def item_window_counts_stream(views: DataFrame, delay: str = "2 hours", size: str = "1 hour",
-                              slide: str = "5 minutes") -> DataFrame:
-    """Views per item and sliding window; each window is emitted once, when the watermark
-    (largest event time minus ``delay``) passes its end. ``views`` needs ``epoch_s``."""
-    timed = views.withColumn("ts", F.timestamp_seconds("epoch_s")).withWatermark("ts", delay)
-    counts = timed.groupBy(F.window("ts", size, slide).alias("w"), "item_id").agg(F.count(F.lit(1)).alias("views"))
-    return counts.select(F.unix_seconds(F.col("w.end")).alias("window_end"), "item_id", "views")
-
-
-def rank_each_batch(k: int, write: Callable[[DataFrame, int], None], max_window_end: int | None = None,
-                    key_col: str = "item_id", count_col: str = "views") -> Callable[[DataFrame, int], None]:
-    """``foreachBatch`` function ranking the closed windows of a batch of window counts
-    (top ``k`` by ``count_col``, ties to the smaller key) and passing the ranking to ``write``.
-    Every key of a window arrives in the batch that closes it, so the ranking is final.
-    ``max_window_end`` drops windows at or after an end-of-input marker."""
-
-    def run(batch: DataFrame, batch_id: int) -> None:
-        counts = batch if max_window_end is None else batch.where(F.col("window_end") < max_window_end)
-        ranked = top_k(counts, ["window_end"], [F.col(count_col).desc(), F.col(key_col).asc()], k)
-        write(ranked.select("window_end", key_col, count_col, "rank"), batch_id)
-
-    return run
-
-
-# Fine sliding windows on streams ---------------------------------------------------------------
-
-def sliding_count_stream(stream: DataFrame, time_col: str, keys: list[str], size: int, slide: int, delay: int,
-                         out_col: str = "count", unit: str = "s") -> DataFrame:
-    """Counts per key and sliding window of a stream, without one projection per window.
-
-    Each row is expanded to the window ends it falls in, the watermark is kept on the window
-    end with a delay of ``size + delay`` (so a window closes once event time passes its end by
-    ``delay``, in effect rounded to whole slides), and rows are counted per key and window end.
-    In append mode each window is emitted once, when it closes. ``time_col`` holds epoch
-    seconds (``unit='s'``) or milliseconds (``'ms'``); sizes are in the same unit.
-    """
-    t = F.col(time_col)
-    first = t - F.pmod(t, F.lit(slide)) + F.lit(slide)
-    ends = stream.select(*keys, F.explode(F.sequence(first, first + F.lit(size - slide), F.lit(slide))).alias("window_end"))
-    to_ts = F.timestamp_seconds if unit == "s" else F.timestamp_millis
-    per_second = 1 if unit == "s" else 1000
-    timed = ends.withColumn("end_ts", to_ts("window_end")).withWatermark(
-        "end_ts", f"{(size + delay) * 1000 // per_second} milliseconds")
-    counts = timed.groupBy(*keys, "window_end", "end_ts").agg(F.count(F.lit(1)).alias(out_col))
-    return counts.select(*keys, "window_end", out_col)
-
-
-def url_view_counts_stream(requests: DataFrame, size: int = 600, slide: int = 5, delay: int = 61) -> DataFrame:
-    """Requests per URL in 10 min windows sliding by 5 s, each emitted when it closes."""
-    timed = requests.select("url", F.unix_seconds("ts").alias("t"))
-    return sliding_count_stream(timed, "t", ["url"], size, slide, delay, "views")
-
-
-def marketing_by_channel_stream(events: DataFrame, size: int = 3_600_000, slide: int = 10_000,
-                                delay: int = 0) -> DataFrame:
-    """Marketing events per channel and behaviour in 1 h windows sliding by 10 s (epoch ms)."""
-    rows = events.where((F.col("behavior") != "UNINSTALL") & F.col("channel").isNotNull())
-    counts = sliding_count_stream(rows, "epoch_ms", ["channel", "behavior"], size, slide, delay, "events", "ms")
-    return counts.select((F.col("window_end") - size).alias("window_start"), "window_end", "channel", "behavior",
-                         "events")
-
-
-# Ordered replay of keyed events ---------------------------------------------------------------
-
-def _plain(v):
-    """A pandas cell as a plain Python value; missing values (NaN, NA) become None."""
-    if v is None or v is pd.NA or (isinstance(v, float) and math.isnan(v)):
-        return None
-    v = v.item() if hasattr(v, "item") else v
-    return None if isinstance(v, float) and math.isnan(v) else v
-
-
-def _ordered_replay(step: Callable, value_cols: list[str], out_cols: list[str]):
-    """A per-key processor that buffers rows until the watermark passes them, then feeds them to
-    ``step(key, last, row) -> (outputs, last)`` in ``(time, seq)`` order. ``last`` is the last
-    released row (a tuple of ``value_cols``) and survives in state between micro-batches."""
-
-    def process(key, batches, state):
-        if state.exists:
-            has_last, last_json, p_time, p_seq, p_vals = state.get
-            last = tuple(json.loads(last_json)) if has_last else None
-            pending = [(int(t), int(q), tuple(json.loads(v))) for t, q, v in zip(p_time, p_seq, p_vals)]
-        else:
-            last, pending = None, []
-        if not state.hasTimedOut:
-            for pdf in batches:
-                for rec in pdf[["_time", "_seq", *value_cols]].itertuples(index=False, name=None):
-                    t, q, *vals = rec
-                    pending.append((int(t), int(q), tuple(_plain(v) for v in vals)))
-        watermark = state.getCurrentWatermarkMs()
-        pending.sort(key=lambda p: (p[0], p[1]))
-        out = []
-        rest = []
-        for t, q, vals in pending:
-            if t <= watermark:
-                emitted, last = step(key, last, (t, q, *vals))
-                last = tuple(last)
-                out.extend(emitted)
-            else:
-                rest.append((t, q, vals))
-        state.update((last is not None, json.dumps(list(last)) if last is not None else "[]",
-                      [p[0] for p in rest], [p[1] for p in rest], [json.dumps(list(p[2])) for p in rest]))
-        if rest:
-            state.setTimeoutTimestamp(rest[0][0])
-        yield pd.DataFrame(out, columns=out_cols)
-
-    return process
-
-
-REPLAY_STATE = "has_last BOOLEAN, last STRING, pending_time ARRAY<BIGINT>, pending_seq ARRAY<BIGINT>, pending ARRAY<STRING>"
-
-
-def _replay(stream: DataFrame, key: str, time_ms: Column, seq: str, value_cols: list[str], delay: str,
-            step: Callable, out_schema: str) -> DataFrame:
-    timed = (stream.select(F.col(key), time_ms.alias("_time"), F.col(seq).alias("_seq"), *value_cols)
-             .withColumn("_event_ts", F.timestamp_millis("_time")).withWatermark("_event_ts", delay))
-    out_cols = [c.strip().split(" ")[0] for c in out_schema.split(",")]
-    return timed.groupBy(key).applyInPandasWithState(_ordered_replay(step, value_cols, out_cols), out_schema,
-                                                     REPLAY_STATE, "append", GroupStateTimeout.EventTimeTimeout)
-
-
-JUMP_OUT = "sensor_id STRING, seq BIGINT, epoch_ms BIGINT, previous_temperature DOUBLE, temperature DOUBLE"
-
-
-def temperature_jump_stream(readings: DataFrame, threshold: float = 10.0, delay: str = "10 seconds") -> DataFrame:
-    """Temperature-jump alerts of a reading stream (append output).
-
-    Readings are buffered per sensor until the watermark passes them, then compared in
-    ``(epoch_ms, seq)`` order; ``delay`` must cover how late readings arrive. Alerts come one
-    watermark delay after the reading. Each sensor's state is its last released reading and
-    the buffered readings, kept in the checkpoint.
-    """
-    limit = Decimal(str(threshold))
-
-    def step(key, last, row):
-        t, seq, temp = row
-        out = []
-        if last is not None and abs(Decimal(str(temp)) - Decimal(str(last[2]))) > limit:
-            out.append((key[0], seq, t, last[2], temp))
-        return out, row
-
-    rows = readings.where(F.col("temperature").isNotNull())
-    return _replay(rows, "sensor_id", F.col("epoch_ms"), "seq", ["temperature"], delay, step, JUMP_OUT)
-
-
-LOGIN_OUT = ("user_id BIGINT, first_seq BIGINT, first_fail_time BIGINT, last_seq BIGINT, last_fail_time BIGINT, "
-             "msg STRING")
-
-
-def login_fail_consecutive_stream(events: DataFrame, within: int = 2, delay: str = "5 seconds") -> DataFrame:
-    """Consecutive-failure alerts of a login stream, in ``(epoch_s, seq)`` order per user."""
-
-    def step(key, last, row):
-        t, seq, is_fail = row
-        out = []
-        if is_fail and last is not None and last[2] and t // 1000 < last[0] // 1000 + within:
-            out.append((key[0], last[1], last[0] // 1000, seq, t // 1000, f"login fail in {within} seconds."))
-        return out, row
-
-    rows = events.withColumn("is_fail", F.col("event_type") == "fail")
-    return _replay(rows, "user_id", F.col("epoch_s") * 1000, "seq", ["is_fail"], delay, step, LOGIN_OUT)
-
-
-RETRACT_OUT = "seq BIGINT, sensor_id STRING, is_add BOOLEAN, avg_temperature DOUBLE, readings BIGINT"
-
-
-def retract_changelog_stream(readings: DataFrame, delay: str = "10 seconds") -> DataFrame:
-    """Retraction changelog of each sensor's running average: for every reading, in
-    ``(epoch_ms, seq)`` order, withdraw the previous result and add the new one. Sums are kept
-    as exact decimals in state."""
-
-    def avg(total, n):
-        return float(Decimal(total) / n) if n else None
-
-    def step(key, state, row):
-        t, seq, temp = row
-        total, n, rows = state if state is not None else ("0", 0, 0)
-        out = []
-        if rows:
-            out.append((seq, key[0], False, avg(total, n), rows))
-        if temp is not None:
-            total, n = str(Decimal(total) + Decimal(str(temp))), n + 1
-        rows += 1
-        out.append((seq, key[0], True, avg(total, n), rows))
-        return out, (total, n, rows)
-
-    return _replay(readings, "sensor_id", F.col("epoch_ms"), "seq", ["temperature"], delay, step, RETRACT_OUT)
-
-
-RUNNING_OUT = "seq BIGINT, sensor_id STRING, epoch_ms BIGINT, running_sum DOUBLE"
-
-
-def running_sum_stream(readings: DataFrame, delay: str = "10 seconds") -> DataFrame:
-    """Cumulative temperature per sensor, one row per reading in ``(epoch_ms, seq)`` order."""
-
-    def step(key, state, row):
-        t, seq, temp = row
-        total = state[0] if state is not None else None
-        if temp is not None:
-            total = str(Decimal(total or "0") + Decimal(str(temp)))
-        return [(seq, key[0], t, float(Decimal(total)) if total is not None else None)], (total,)
-
-    return _replay(readings, "sensor_id", F.col("epoch_ms"), "seq", ["temperature"], delay, step, RUNNING_OUT)
-
-
-def punctuated_window_min_stream(readings: DataFrame, marker: str = "sensor_1", size: str = "10 seconds",
-                                 slide: str = "5 seconds", delay: str = "1 second") -> DataFrame:
-    """Sliding-window minimums where only ``marker`` readings advance event time.
-
-    Marker readings carry a watermark of ``delay``; the others carry one so far behind that it
-    never leads. The query must run with ``spark.sql.streaming.multipleWatermarkPolicy=max``, so
-    the global watermark follows the marker stream."""
-    timed = readings.withColumn("ts", F.timestamp_millis("epoch_ms"))
-    marks = timed.where(F.col("sensor_id") == marker).withWatermark("ts", delay)
-    others = timed.where((F.col("sensor_id") != marker) | F.col("sensor_id").isNull()).withWatermark("ts", "3650 days")
-    both = marks.unionByName(others)
-    mins = (both.groupBy("sensor_id", F.window("ts", size, slide).alias("w"))
-            .agg(F.min("temperature").alias("min_temperature")).where(F.col("min_temperature").isNotNull()))
-    return mins.select("sensor_id", F.unix_millis(F.col("w.start")).alias("window_start"),
-                       F.unix_millis(F.col("w.end")).alias("window_end"), "min_temperature")
-
-
-CLICK_OUT = ("seq BIGINT, user_id BIGINT, ad_id BIGINT, province STRING, city STRING, epoch_s BIGINT, "
-             "output STRING, msg STRING")
-
-
-def click_cap_stream(clicks: DataFrame, cap: int = 100, delay: str = "30 seconds") -> DataFrame:
-    """The daily click cap on a click stream: per user, ad and UTC day, clicks in
-    ``(epoch_s, seq)`` order pass until ``cap``; the next one is tagged ``blacklist`` with a
-    warning message; later ones are dropped. Both outputs come from one stateful operator."""
-    msg = f"Click over {cap} times today."
-
-    def step(key, state, row):
-        t, seq, user_id, ad_id, province, city = row
-        seen = state[0] if state is not None else 0
-        out = []
-        if seen < cap:
-            out.append((seq, user_id, ad_id, province, city, t // 1000, "pass", None))
-        elif seen == cap:
-            out.append((seq, user_id, ad_id, province, city, t // 1000, "blacklist", msg))
-        return out, (seen + 1,)
-
-    keyed = clicks.withColumn("group_key", F.concat_ws("/", F.col("user_id").cast("string"),
-                                                       F.col("ad_id").cast("string"),
-                                                       F.expr("cast(epoch_s div 86400 as string)")))
-    return _replay(keyed, "group_key", F.col("epoch_s") * 1000, "seq", ["user_id", "ad_id", "province", "city"],
-                   delay, step, CLICK_OUT)
-
-
-# Windows on built-in streaming aggregation ----------------------------------------------------
-
-def sensor_window_min_stream(readings: DataFrame, size: str = "10 seconds", slide: str = "5 seconds",
-                             delay: str = "1 second") -> DataFrame:
-    """Minimum temperature per sensor and sliding window, with a bounded-delay watermark."""
-    timed = readings.withColumn("ts", F.timestamp_millis("epoch_ms")).withWatermark("ts", delay)
-    # Readings without a temperature still advance event time; windows holding only such
-    # readings are dropped after the aggregation.
-    mins = (timed.groupBy("sensor_id", F.window("ts", size, slide).alias("w"))
-            .agg(F.min("temperature").alias("min_temperature")).where(F.col("min_temperature").isNotNull()))
-    return mins.select("sensor_id", F.unix_millis(F.col("w.start")).alias("window_start"),
-                       F.unix_millis(F.col("w.end")).alias("window_end"), "min_temperature")
-
-
-def cdn_traffic_stream(events: DataFrame, size: str = "60 seconds", delay: str = "3500 milliseconds") -> DataFrame:
-    """Error traffic per domain and tumbling minute with the window's latest event time."""
-    timed = events.withWatermark("ts", delay)
-    agg = timed.groupBy("domain", F.window("ts", size).alias("w")).agg(
-        F.sum("traffic").alias("traffic"), F.max("ts").alias("last"), F.count(F.lit(1)).alias("events"))
-    return agg.select("domain", F.unix_seconds(F.col("w.start")).alias("window_start"),
-                      F.unix_seconds(F.col("w.end")).alias("window_end"), "traffic",
-                      F.unix_seconds("last").alias("last_event_time"), "events")
-
-
-def unique_visitors_stream(views: DataFrame, delay: str = "2 hours") -> DataFrame:
-    """Distinct visitors per tumbling hour: a distinct (hour, user) aggregation chained into a
-    count per hour, both closed by the watermark (no distinct-count state over raw rows)."""
-    timed = views.withColumn("ts", F.timestamp_seconds("epoch_s")).withWatermark("ts", delay)
-    pairs = timed.groupBy(F.window("ts", "1 hour").alias("w"), "user_id").agg(F.count(F.lit(1)).alias("n"))
-    hours = pairs.groupBy("w").agg(F.count("user_id").alias("visitors"))
-    return hours.select(F.unix_seconds(F.col("w.start")).alias("window_start"),
-                        F.unix_seconds(F.col("w.end")).alias("window_end"), "visitors")
-
-
-# Order outcomes with a grace period ----------------------------------------------------------
-
-ORDER_OUT = "order_id BIGINT, status STRING, create_time BIGINT, pay_time BIGINT"
-ORDER_STATE = "create_time BIGINT, pay_time BIGINT, reported STRING"
-
-
-def _order_processor(timeout: int, grace: int):
-    def process(key, batches, state):
-        order_id = int(key[0])
-        c, p, reported = state.get if state.exists else (None, None, None)
-        watermark = state.getCurrentWatermarkMs()
-        out = []
-        if not state.hasTimedOut:
-            for pdf in batches:
-                for kind, t in zip(pdf["event_type"].tolist(), pdf["epoch_s"].tolist()):
-                    if kind == "create":
-                        c = int(t) if c is None else min(c, int(t))
-                    elif kind == "pay":
-                        p = int(t) if p is None else min(p, int(t))
-            if reported is None and c is not None and p is not None:
-                out.append((order_id, "paid" if p < c + timeout else "paid_late", c, p))
-                reported = "paid"
-            elif reported == "timeout" and p is not None:
-                out.append((order_id, "pay_after_timeout", c, p))
-                reported = "paid"
-        anchor = c if c is not None else p
-        deadline = (anchor + timeout + grace) * 1000
-        if reported is None and c is not None and p is None and deadline <= watermark:
-            out.append((order_id, "timeout", c, None))
-            reported = "timeout"
-        # State is kept one more grace period after the deadline, for pays after a timeout.
-        expiry = deadline + grace * 1000
-        if expiry <= watermark:
-            state.remove()
-        else:
-            state.update((c, p, reported))
-            state.setTimeoutTimestamp(deadline if deadline > watermark else expiry)
-        yield pd.DataFrame(out, columns=["order_id", "status", "create_time", "pay_time"])
-
-    return process
-
-
-def order_status_stream(order_events: DataFrame, timeout: int = 900, grace: int = 60,
-                        delay: str = "1 minute") -> DataFrame:
-    """Streaming order outcomes: ``paid`` / ``paid_late`` as soon as both events are seen, and
-    ``timeout`` once event time passes ``create + timeout + grace`` without a pay. A pay that
-    arrives within one more ``grace`` after its timeout was reported gives
-    ``pay_after_timeout``. An order with a pay and no create reports nothing. State per order
-    is dropped one ``grace`` after its deadline."""
-    timed = order_events.withColumn("event_ts", F.timestamp_seconds("epoch_s")).withWatermark("event_ts", delay)
-    return (timed.select("order_id", "event_type", "epoch_s", "event_ts").groupBy("order_id")
-            .applyInPandasWithState(_order_processor(timeout, grace), ORDER_OUT, ORDER_STATE, "append",
-                                    GroupStateTimeout.EventTimeTimeout))
-
-
-# Revising URL rankings ----------------------------------------------------------------------------
-
-REVISION_OUT = "window_end BIGINT, revision INT, url STRING, views BIGINT, rank INT"
-REVISION_STATE = ("ends ARRAY<BIGINT>, fired ARRAY<BOOLEAN>, revisions ARRAY<INT>, "
-                  "count_ends ARRAY<BIGINT>, count_urls ARRAY<STRING>, counts ARRAY<BIGINT>")
-REVISION_COLUMNS = ["window_end", "revision", "url", "views", "rank"]
-
-
-def _revision_processor(k: int, lateness: int):
-    def process(key, batches, state):
-        windows: dict[int, list] = {}
-        counts: dict[int, dict] = {}
-        if state.exists:
-            ends, fired, revisions, c_end, c_url, c_n = state.get
-            windows = {int(e): [bool(f), int(r)] for e, f, r in zip(ends, fired, revisions)}
-            for e, u, n in zip(c_end, c_url, c_n):
-                counts.setdefault(int(e), {})[u] = int(n)
-        watermark_s = state.getCurrentWatermarkMs() // 1000
-        changed = set()
-        if not state.hasTimedOut:
-            for pdf in batches:
-                if len(pdf):
-                    for (e, u), n in pdf.groupby(["window_end", "url"], dropna=False)["n"].sum().items():
-                        per = counts.setdefault(int(e), {})
-                        per[u] = per.get(u, 0) + int(n)
-                        windows.setdefault(int(e), [False, -1])
-                        changed.add(int(e))
-        out = []
-        for e, flags in sorted(windows.items()):
-            due = watermark_s + lateness >= e
-            if (not flags[0] and due) or (flags[0] and e in changed):
-                flags[0], flags[1] = True, flags[1] + 1
-                ranked = sorted(counts[e].items(), key=lambda x: (-x[1], x[0]))[:k]
-                out.extend((e, flags[1], u, n, i + 1) for i, (u, n) in enumerate(ranked))
-        for e in [e for e in windows if watermark_s >= e]:
-            del windows[e]
-            counts.pop(e, None)
-        if windows:
-            ends = sorted(windows)
-            flat = [(e, u, n) for e in ends for u, n in counts.get(e, {}).items()]
-            state.update((ends, [windows[e][0] for e in ends], [windows[e][1] for e in ends],
-                          [f[0] for f in flat], [f[1] for f in flat], [f[2] for f in flat]))
-            next_due = min((e if windows[e][0] else e - lateness) for e in ends)
-            state.setTimeoutTimestamp(max(next_due * 1000, state.getCurrentWatermarkMs() + 1))
-        elif state.exists:
-            state.remove()
-        yield pd.DataFrame(out, columns=REVISION_COLUMNS)
-
-    return process
-
-
-def _window_end_counts(size: int, slide: int):
-    """Per Arrow batch: expand each request time to its window ends and count per
-    ``(window_end, url)`` with numpy, so only counted rows leave the task."""
-
-    def run(batches):
-        per_row = size // slide
-        offsets = np.arange(per_row, dtype="int64") * slide
-        for pdf in batches:
-            if not len(pdf):
-                continue
-            t = pdf["t"].to_numpy(dtype="int64")
-            first = t - np.mod(t, slide) + slide
-            ends = (first[:, None] + offsets[None, :]).ravel()
-            urls = np.repeat(pdf["url"].to_numpy(dtype=object), per_row)
-            counted = pd.DataFrame({"window_end": ends, "url": urls}).groupby(
-                ["window_end", "url"], dropna=False).size().reset_index(name="n")
-            yield counted
-
-    return run
-
-
-def hot_url_revisions_stream(requests: DataFrame, k: int = 5, size: int = 600, slide: int = 5, delay: int = 1,
-                             lateness: int = 60) -> DataFrame:
-    """Top-``k`` URL rankings per sliding window, emitted when the window closes (watermark
-    with ``delay`` past its end) and re-emitted, with a higher ``revision``, whenever lines
-    arriving within ``lateness`` after that change its counts. Windows are evicted once the
-    lateness has passed.
-
-    Each micro-batch partition expands its requests to window ends and counts them per
-    ``(window_end, url)`` in one vectorised pass. The watermark is kept on the window end with
-    a delay of ``size + delay + lateness`` (a delay in effect rounded to whole slides). State is
-    keyed by a block of ``size`` seconds of window ends, so one group holds the URL counts of
-    ``size / slide`` neighbouring windows.
-    """
-    timed = requests.select("url", F.unix_seconds("ts").alias("t"))
-    counted = timed.mapInPandas(_window_end_counts(size, slide), "window_end BIGINT, url STRING, n BIGINT")
-    keyed = (counted.withColumn("end_ts", F.timestamp_seconds("window_end"))
-             .withColumn("block", F.expr(f"window_end div {size}"))
-             .withWatermark("end_ts", f"{size + delay + lateness} seconds"))
-    return (keyed.select("block", "window_end", "url", "n", "end_ts").groupBy("block")
-            .applyInPandasWithState(_revision_processor(k, lateness), REVISION_OUT, REVISION_STATE, "append",
-                                    GroupStateTimeout.EventTimeTimeout))
-
-
-# Topic to topic --------------------------------------------------------------------------------
-
-def sensor_topic_etl_stream(spark, bootstrap_servers: str, checkpoint: str, source_topic: str = "test",
-                            sink_topic: str = "sinkTest"):
-    """Consume sensor CSV messages from ``source_topic``, format valid ones as reading records
-    and publish them to ``sink_topic``; the checkpoint tracks offsets (at-least-once)."""
-    from eventlens.plans.sensors import sensor_topic_etl
-    from eventlens.sinks.topics import publish_stream, read_topic, topic_records
-
-    lines = read_topic(spark, source_topic, bootstrap_servers)
-    return publish_stream(topic_records(sensor_topic_etl(lines)), sink_topic, bootstrap_servers, checkpoint)
-
-
-# Continuous SQL and text ------------------------------------------------------------------------
-
-def continuous_avg_stream(readings: DataFrame, view: str = "sensor_readings_stream") -> DataFrame:
-    """SQL over a streaming view: per-sensor average and count, to be run in update mode."""
-    readings.createOrReplaceTempView(view)
-    return readings.sparkSession.sql(
-        f"SELECT sensor_id, avg(temperature) AS avg_temperature, count(1) AS readings FROM {view} GROUP BY sensor_id")
-
-
-def windowed_word_count_stream(lines: DataFrame, size: str = "10 seconds", delay: str = "10 seconds",
-                               time_col: str = "received_at") -> DataFrame:
-    """Word counts per tumbling window of receive time, emitted once each window closes."""
-    from eventlens.plans.basics import windowed_word_count
-
-    return windowed_word_count(lines.withWatermark(time_col, delay), time_col, size)
+from eventlens.streaming.orders import order_status_stream
+from eventlens.streaming.replay import (
+    click_cap_stream,
+    login_fail_consecutive_stream,
+    retract_changelog_stream,
+    running_sum_stream,
+    temperature_jump_stream,
+)
+from eventlens.streaming.revisions import hot_url_revisions_stream
+from eventlens.streaming.topics import sensor_topic_etl_stream
+from eventlens.streaming.windows import (
+    cdn_traffic_stream,
+    continuous_avg_stream,
+    item_window_counts_stream,
+    marketing_by_channel_stream,
+    punctuated_window_min_stream,
+    rank_each_batch,
+    sensor_window_min_stream,
+    sliding_count_stream,
+    unique_visitors_stream,
+    url_view_counts_stream,
+    windowed_word_count_stream,
+)
+
+__all__ = [
+    "order_status_stream",
+    "click_cap_stream",
+    "login_fail_consecutive_stream",
+    "retract_changelog_stream",
+    "running_sum_stream",
+    "temperature_jump_stream",
+    "hot_url_revisions_stream",
+    "sensor_topic_etl_stream",
+    "cdn_traffic_stream",
+    "continuous_avg_stream",
+    "item_window_counts_stream",
+    "marketing_by_channel_stream",
+    "punctuated_window_min_stream",
+    "rank_each_batch",
+    "sensor_window_min_stream",
+    "sliding_count_stream",
+    "unique_visitors_stream",
+    "url_view_counts_stream",
+    "windowed_word_count_stream",
+]

@@ -1,0 +1,189 @@
+"""Ordered replay of keyed events in a stream.
+
+Rows are buffered per key in state until the watermark passes them and are then released in
+``(time, seq)`` order to a small step function, so detectors see each key's events in event-time
+order even when rows arrive late (within the watermark delay). State lives in the checkpoint,
+so a restarted query continues where it stopped.
+"""
+
+from __future__ import annotations
+
+import json
+import math
+from collections.abc import Callable
+from decimal import Decimal
+
+import pandas as pd
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupStateTimeout
+
+
+# Ordered replay of keyed events ---------------------------------------------------------------
+
+def _plain(v):
+    """A pandas cell as a plain Python value; missing values (NaN, NA) become None."""
+    if v is None or v is pd.NA or (isinstance(v, float) and math.isnan(v)):
+        return None
+    v = v.item() if hasattr(v, "item") else v
+    return None if isinstance(v, float) and math.isnan(v) else v
+
+
+def _ordered_replay(step: Callable, value_cols: list[str], out_cols: list[str]):
+    """A per-key processor that buffers rows until the watermark passes them, then feeds them to
+    ``step(key, last, row) -> (outputs, last)`` in ``(time, seq)`` order. ``last`` is the last
+    released row (a tuple of ``value_cols``) and survives in state between micro-batches."""
+
+    def process(key, batches, state):
+        if state.exists:
+            has_last, last_json, p_time, p_seq, p_vals = state.get
+            last = tuple(json.loads(last_json)) if has_last else None
+            pending = [(int(t), int(q), tuple(json.loads(v))) for t, q, v in zip(p_time, p_seq, p_vals)]
+        else:
+            last, pending = None, []
+        if not state.hasTimedOut:
+            for pdf in batches:
+                for rec in pdf[["_time", "_seq", *value_cols]].itertuples(index=False, name=None):
+                    t, q, *vals = rec
+                    pending.append((int(t), int(q), tuple(_plain(v) for v in vals)))
+        watermark = state.getCurrentWatermarkMs()
+        pending.sort(key=lambda p: (p[0], p[1]))
+        out = []
+        rest = []
+        for t, q, vals in pending:
+            if t <= watermark:
+                emitted, last = step(key, last, (t, q, *vals))
+                last = tuple(last)
+                out.extend(emitted)
+            else:
+                rest.append((t, q, vals))
+        state.update((last is not None, json.dumps(list(last)) if last is not None else "[]",
+                      [p[0] for p in rest], [p[1] for p in rest], [json.dumps(list(p[2])) for p in rest]))
+        if rest:
+            state.setTimeoutTimestamp(rest[0][0])
+        yield pd.DataFrame(out, columns=out_cols)
+
+    return process
+
+
+REPLAY_STATE = "has_last BOOLEAN, last STRING, pending_time ARRAY<BIGINT>, pending_seq ARRAY<BIGINT>, pending ARRAY<STRING>"
+
+
+def _replay(stream: DataFrame, key: str, time_ms: Column, seq: str, value_cols: list[str], delay: str,
+            step: Callable, out_schema: str) -> DataFrame:
+    timed = (stream.select(F.col(key), time_ms.alias("_time"), F.col(seq).alias("_seq"), *value_cols)
+             .withColumn("_event_ts", F.timestamp_millis("_time")).withWatermark("_event_ts", delay))
+    out_cols = [c.strip().split(" ")[0] for c in out_schema.split(",")]
+    return timed.groupBy(key).applyInPandasWithState(_ordered_replay(step, value_cols, out_cols), out_schema,
+                                                     REPLAY_STATE, "append", GroupStateTimeout.EventTimeTimeout)
+
+
+JUMP_OUT = "sensor_id STRING, seq BIGINT, epoch_ms BIGINT, previous_temperature DOUBLE, temperature DOUBLE"
+
+
+def temperature_jump_stream(readings: DataFrame, threshold: float = 10.0, delay: str = "10 seconds") -> DataFrame:
+    """Temperature-jump alerts of a reading stream (append output).
+
+    Readings are buffered per sensor until the watermark passes them, then compared in
+    ``(epoch_ms, seq)`` order; ``delay`` must cover how late readings arrive. Alerts come one
+    watermark delay after the reading. Each sensor's state is its last released reading and
+    the buffered readings, kept in the checkpoint.
+    """
+    limit = Decimal(str(threshold))
+
+    def step(key, last, row):
+        t, seq, temp = row
+        out = []
+        if last is not None and abs(Decimal(str(temp)) - Decimal(str(last[2]))) > limit:
+            out.append((key[0], seq, t, last[2], temp))
+        return out, row
+
+    rows = readings.where(F.col("temperature").isNotNull())
+    return _replay(rows, "sensor_id", F.col("epoch_ms"), "seq", ["temperature"], delay, step, JUMP_OUT)
+
+
+LOGIN_OUT = ("user_id BIGINT, first_seq BIGINT, first_fail_time BIGINT, last_seq BIGINT, last_fail_time BIGINT, "
+             "msg STRING")
+
+
+def login_fail_consecutive_stream(events: DataFrame, within: int = 2, delay: str = "5 seconds") -> DataFrame:
+    """Consecutive-failure alerts of a login stream, in ``(epoch_s, seq)`` order per user."""
+
+    def step(key, last, row):
+        t, seq, is_fail = row
+        out = []
+        if is_fail and last is not None and last[2] and t // 1000 < last[0] // 1000 + within:
+            out.append((key[0], last[1], last[0] // 1000, seq, t // 1000, f"login fail in {within} seconds."))
+        return out, row
+
+    rows = events.withColumn("is_fail", F.col("event_type") == "fail")
+    return _replay(rows, "user_id", F.col("epoch_s") * 1000, "seq", ["is_fail"], delay, step, LOGIN_OUT)
+
+
+RETRACT_OUT = "seq BIGINT, sensor_id STRING, is_add BOOLEAN, avg_temperature DOUBLE, readings BIGINT"
+
+
+def retract_changelog_stream(readings: DataFrame, delay: str = "10 seconds") -> DataFrame:
+    """Retraction changelog of each sensor's running average: for every reading, in
+    ``(epoch_ms, seq)`` order, withdraw the previous result and add the new one. Sums are kept
+    as exact decimals in state."""
+
+    def avg(total, n):
+        return float(Decimal(total) / n) if n else None
+
+    def step(key, state, row):
+        t, seq, temp = row
+        total, n, rows = state if state is not None else ("0", 0, 0)
+        out = []
+        if rows:
+            out.append((seq, key[0], False, avg(total, n), rows))
+        if temp is not None:
+            total, n = str(Decimal(total) + Decimal(str(temp))), n + 1
+        rows += 1
+        out.append((seq, key[0], True, avg(total, n), rows))
+        return out, (total, n, rows)
+
+    return _replay(readings, "sensor_id", F.col("epoch_ms"), "seq", ["temperature"], delay, step, RETRACT_OUT)
+
+
+RUNNING_OUT = "seq BIGINT, sensor_id STRING, epoch_ms BIGINT, running_sum DOUBLE"
+
+
+def running_sum_stream(readings: DataFrame, delay: str = "10 seconds") -> DataFrame:
+    """Cumulative temperature per sensor, one row per reading in ``(epoch_ms, seq)`` order."""
+
+    def step(key, state, row):
+        t, seq, temp = row
+        total = state[0] if state is not None else None
+        if temp is not None:
+            total = str(Decimal(total or "0") + Decimal(str(temp)))
+        return [(seq, key[0], t, float(Decimal(total)) if total is not None else None)], (total,)
+
+    return _replay(readings, "sensor_id", F.col("epoch_ms"), "seq", ["temperature"], delay, step, RUNNING_OUT)
+
+
+CLICK_OUT = ("seq BIGINT, user_id BIGINT, ad_id BIGINT, province STRING, city STRING, epoch_s BIGINT, "
+             "output STRING, msg STRING")
+
+
+def click_cap_stream(clicks: DataFrame, cap: int = 100, delay: str = "30 seconds") -> DataFrame:
+    """The daily click cap on a click stream: per user, ad and UTC day, clicks in
+    ``(epoch_s, seq)`` order pass until ``cap``; the next one is tagged ``blacklist`` with a
+    warning message; later ones are dropped. Both outputs come from one stateful operator."""
+    msg = f"Click over {cap} times today."
+
+    def step(key, state, row):
+        t, seq, user_id, ad_id, province, city = row
+        seen = state[0] if state is not None else 0
+        out = []
+        if seen < cap:
+            out.append((seq, user_id, ad_id, province, city, t // 1000, "pass", None))
+        elif seen == cap:
+            out.append((seq, user_id, ad_id, province, city, t // 1000, "blacklist", msg))
+        return out, (seen + 1,)
+
+    keyed = clicks.withColumn("group_key", F.concat_ws("/", F.col("user_id").cast("string"),
+                                                       F.col("ad_id").cast("string"),
+                                                       F.expr("cast(epoch_s div 86400 as string)")))
+    return _replay(keyed, "group_key", F.col("epoch_s") * 1000, "seq", ["user_id", "ad_id", "province", "city"],
+                   delay, step, CLICK_OUT)
