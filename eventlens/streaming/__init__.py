@@ -21,7 +21,7 @@ from eventlens.streaming.jobs import (
     url_view_counts_stream,
     windowed_word_count_stream,
 )
-from eventlens.streaming.runner import batch_folder_writer, run_available, tagged_batch_writer
+from eventlens.streaming.runner import batch_folder_writer, run_available, start_every, tagged_batch_writer
 
 __all__ = [
     "cdn_traffic_stream",
@@ -46,4 +46,5 @@ __all__ = [
     "batch_folder_writer",
     "tagged_batch_writer",
     "run_available",
+    "start_every",
 ]

@@ -355,3 +355,17 @@ def test_hot_urls_stream_ranks_closed_windows(spark, tiny_dir, scratch_dir):
     requests = weblog.ingest_access_log(lines).select("url", F.unix_seconds("ts").alias("t"))
     want = weblog.hot_urls(sliding_count(requests, "t", ["url"], 600, 5, out_col="views"))
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_interval_trigger_processes_new_files(spark, tiny_dir, scratch_dir):
+    readings = read_table(spark, tiny_dir, "sensor_readings")
+    src = os.path.join(scratch_dir, "src")
+    append_file(readings, os.path.join(src, "sensor_readings.parquet"))
+    out, ck = os.path.join(scratch_dir, "out"), os.path.join(scratch_dir, "ck")
+    stream = stream_table(spark, src, "sensor_readings")
+    query = runner.start_every(stream.select("seq"), ck, "append", runner.batch_folder_writer(out), "200 milliseconds")
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert spark.read.parquet(out).count() == readings.count()
