@@ -50,14 +50,20 @@ def tumbling_start(t: Column, size: int) -> Column:
 def _ranges(df: DataFrame, time_col: str, size: int, slide: int, lower_bound: Column | None) -> DataFrame:
     first, last = window_range(F.col(time_col), size, slide, lower_bound)
     rows = df.withColumn("_w_first", first).withColumn("_w_last", last)
-    return rows.where(F.col("_w_first") <= F.col("_w_last"))
+    # Without a lateness bound every event falls in size / slide windows.
+    return rows if lower_bound is None else rows.where(F.col("_w_first") <= F.col("_w_last"))
 
 
 def _pane_groups(df: DataFrame, time_col: str, keys: Sequence[str], size: int, slide: int,
                  lower_bound: Column | None, aggs: list[Column]) -> DataFrame:
     """Rows of one key sharing their first and last window end, aggregated (partial, then final).
-    A hot key collapses to one row per pane before any expansion."""
-    return _ranges(df, time_col, size, slide, lower_bound).groupBy(*keys, "_w_first", "_w_last").agg(*aggs)
+    A hot key collapses to one row per pane before any expansion. Without a lateness bound the
+    last window follows from the first, so the pane alone is the grouping key."""
+    rows = _ranges(df, time_col, size, slide, lower_bound)
+    if lower_bound is None:
+        panes = rows.groupBy(*keys, "_w_first").agg(*aggs)
+        return panes.withColumn("_w_last", F.col("_w_first") + F.lit(size - slide))
+    return rows.groupBy(*keys, "_w_first", "_w_last").agg(*aggs)
 
 
 def sliding_count(df: DataFrame, time_col: str, keys: Sequence[str], size: int, slide: int,
