@@ -9,14 +9,14 @@ from pyspark.sql import functions as F
 def bitmap_offset(user_id: Column, bits: int = 29, multiplier: int = 61) -> Column:
     """Bit offset of a visitor in a ``2**bits``-bit bitmap.
 
-    The decimal text of the id is folded as ``h = (h * multiplier + code(c)) mod 2**bits``
+    The decimal text of the id, without sign, is folded as ``h = (h * multiplier + code(c)) mod 2**bits``
     starting from 0. Reducing at every step gives the same value as a wrapping 64-bit fold
     masked at the end, and cannot overflow. The count of distinct offsets is what a bitmap
     would report as set bits, computed with an ordinary distinct count instead of a
     ``2**bits``-bit structure per window.
     """
     modulus = 1 << bits
-    chars = F.split(user_id.cast("string"), "")  # one element per character
+    chars = F.split(F.abs(user_id.cast("long")).cast("string"), "")  # one element per character
     return F.aggregate(
         chars,
         F.lit(0).cast("long"),

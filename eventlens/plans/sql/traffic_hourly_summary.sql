@@ -2,7 +2,7 @@
 WITH v AS (
   SELECT epoch_s // 3600 * 3600 AS window_start, item_id, user_id,
          CASE WHEN user_id IS NOT NULL THEN
-           list_reduce(list_transform(string_split(CAST(user_id AS VARCHAR), ''), lambda c: ascii(c)::BIGINT),
+           list_reduce(list_transform(string_split(CAST(abs(user_id) AS VARCHAR), ''), lambda c: ascii(c)::BIGINT),
                        lambda h, c: (h * 61 + c) % 536870912, 0::BIGINT) END AS off
   FROM user_behavior WHERE behavior = 'pv'
 ),
