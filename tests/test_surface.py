@@ -135,3 +135,14 @@ def test_utc_text_ignores_session_time_zone(spark):
         spark.conf.set("spark.sql.session.timeZone", previous)
     assert got == ["2026-06-01 00:05:00", "1970-01-01 00:00:00"]
     assert bucket == ["2026-06-01--0005", "1970-01-01--0000"]
+
+
+def test_command_line_runs_a_job(spark, tiny_dir, scratch_dir):
+    import os
+
+    from eventlens import cli
+
+    assert {"hot_items", "order_pay_status", "temperature_rising"} <= set(cli.jobs())
+    out = os.path.join(scratch_dir, "cli-out")
+    assert cli.main(["page_views", tiny_dir, out]) == 0
+    assert spark.read.parquet(out).count() == traffic.page_views_job(spark, tiny_dir).count()
