@@ -9,11 +9,13 @@ from eventlens.streaming.jobs import (
     login_fail_consecutive_stream,
     marketing_by_channel_stream,
     order_status_stream,
+    page_views_stream,
     punctuated_window_min_stream,
     rank_each_batch,
     retract_changelog_stream,
     running_sum_stream,
     sensor_topic_etl_stream,
+    sensor_window_avg_stream,
     sensor_window_min_stream,
     sliding_count_stream,
     temperature_jump_stream,
@@ -33,6 +35,8 @@ __all__ = [
     "sensor_window_min_stream",
     "sensor_topic_etl_stream",
     "unique_visitors_stream",
+    "page_views_stream",
+    "sensor_window_avg_stream",
     "continuous_avg_stream",
     "hot_url_revisions_stream",
     "item_window_counts_stream",

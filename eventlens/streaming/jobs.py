@@ -27,8 +27,10 @@ from eventlens.streaming.windows import (
     continuous_avg_stream,
     item_window_counts_stream,
     marketing_by_channel_stream,
+    page_views_stream,
     punctuated_window_min_stream,
     rank_each_batch,
+    sensor_window_avg_stream,
     sensor_window_min_stream,
     sliding_count_stream,
     unique_visitors_stream,
@@ -49,6 +51,8 @@ __all__ = [
     "continuous_avg_stream",
     "item_window_counts_stream",
     "marketing_by_channel_stream",
+    "page_views_stream",
+    "sensor_window_avg_stream",
     "punctuated_window_min_stream",
     "rank_each_batch",
     "sensor_window_min_stream",

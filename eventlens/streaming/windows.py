@@ -141,3 +141,23 @@ def punctuated_window_min_stream(readings: DataFrame, marker: str = "sensor_1",
             .agg(F.min("temperature").alias("min_temperature")).where(F.col("min_temperature").isNotNull()))
     return mins.select("sensor_id", F.unix_millis(F.col("w.start")).alias("window_start"),
                        F.unix_millis(F.col("w.end")).alias("window_end"), "min_temperature")
+
+
+
+def sensor_window_avg_stream(readings: DataFrame, size: str = "10 seconds", delay: str = "1 millisecond") -> DataFrame:
+    """Mean temperature per sensor and tumbling window for input whose event time rises; the
+    1 ms delay keeps a reading whose time equals the watermark."""
+    timed = readings.withColumn("ts", F.timestamp_millis("epoch_ms")).withWatermark("ts", delay)
+    agg = (timed.groupBy("sensor_id", F.window("ts", size).alias("w"))
+           .agg(F.avg("temperature").alias("avg_temperature"), F.count("temperature").alias("readings"))
+           .where(F.col("readings") > 0))
+    return agg.select("sensor_id", F.unix_millis(F.col("w.start")).alias("window_start"),
+                      F.unix_millis(F.col("w.end")).alias("window_end"), "avg_temperature", "readings")
+
+
+def page_views_stream(views: DataFrame, delay: str = "2 hours") -> DataFrame:
+    """Views per tumbling hour, each hour emitted once it closes."""
+    timed = views.withColumn("ts", F.timestamp_seconds("epoch_s")).withWatermark("ts", delay)
+    agg = timed.groupBy(F.window("ts", "1 hour").alias("w")).agg(F.count(F.lit(1)).alias("views"))
+    return agg.select(F.unix_seconds(F.col("w.start")).alias("window_start"),
+                      F.unix_seconds(F.col("w.end")).alias("window_end"), "views")

@@ -369,3 +369,34 @@ def test_interval_trigger_processes_new_files(spark, tiny_dir, scratch_dir):
     finally:
         query.stop()
     assert spark.read.parquet(out).count() == readings.count()
+
+
+def test_tumbling_streams_equal_batch(spark, tiny_dir, scratch_dir):
+    readings = read_table(spark, tiny_dir, "sensor_readings").orderBy("epoch_ms", "seq")
+    src = os.path.join(scratch_dir, "src")
+    append_file(readings, os.path.join(src, "sensor_readings.parquet"))
+    append_file(spark.createDataFrame([(10 ** 15, "end", FAR_FUTURE_S * 1000, 0.0)], SCHEMAS["sensor_readings"]),
+                os.path.join(src, "sensor_readings.parquet"))
+    out, ck = os.path.join(scratch_dir, "out"), os.path.join(scratch_dir, "ck")
+    stream = stream_table(spark, src, "sensor_readings", max_files_per_trigger=1)
+    runner.run_available(jobs.sensor_window_avg_stream(stream), ck, "append", runner.batch_folder_writer(out))
+    got = {(r.sensor_id, r.window_start): (r.avg_temperature, r.readings)
+           for r in spark.read.parquet(out).drop("batch_id").collect()}
+    # One micro-batch holds every reading, so nothing is late: compare with plain tumbling means.
+    want = {(r.sensor_id, r.ws): (r.a, r.n) for r in readings.where(F.col("temperature").isNotNull())
+            .groupBy("sensor_id", (F.col("epoch_ms") - F.pmod("epoch_ms", F.lit(10_000))).alias("ws"))
+            .agg(F.avg("temperature").alias("a"), F.count(F.lit(1)).alias("n")).collect()}
+    assert got.keys() == want.keys()
+    assert all(abs(got[k][0] - want[k][0]) < 1e-9 and got[k][1] == want[k][1] for k in want)
+
+    ub = read_table(spark, tiny_dir, "user_behavior")
+    usrc = os.path.join(scratch_dir, "usrc")
+    append_file(ub, os.path.join(usrc, "user_behavior.parquet"))
+    append_file(spark.createDataFrame([(None, -1, None, "pv", FAR_FUTURE_S)], SCHEMAS["user_behavior"]),
+                os.path.join(usrc, "user_behavior.parquet"))
+    uout, uck = os.path.join(scratch_dir, "uout"), os.path.join(scratch_dir, "uck")
+    ustream = traffic.views(stream_table(spark, usrc, "user_behavior", max_files_per_trigger=1))
+    runner.run_available(jobs.page_views_stream(ustream), uck, "append", runner.batch_folder_writer(uout))
+    ugot = spark.read.parquet(uout).drop("batch_id")
+    uwant = traffic.page_views(traffic.views(ub))
+    assert ugot.exceptAll(uwant).count() == 0 and uwant.exceptAll(ugot).count() == 0
