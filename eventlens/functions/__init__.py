@@ -9,10 +9,11 @@ from eventlens.functions.parsing import (
     split_fields,
     strip_control,
 )
-from eventlens.functions.text import double_text, ranking_report
+from eventlens.functions.text import document_json, double_text, ranking_report
 from eventlens.functions.time import (
     epoch_to_ts,
     floor_to,
+    next_utc_midnight,
     parse_utc,
     smallest_multiple_above,
     ts_to_epoch,
@@ -28,10 +29,12 @@ __all__ = [
     "parse_delimited",
     "split_fields",
     "strip_control",
+    "document_json",
     "double_text",
     "ranking_report",
     "epoch_to_ts",
     "floor_to",
+    "next_utc_midnight",
     "parse_utc",
     "smallest_multiple_above",
     "ts_to_epoch",

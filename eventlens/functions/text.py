@@ -28,3 +28,12 @@ def ranking_report(window_end: Column, ranked: Column, key_label: str, count_lab
                            r["key"].cast("string"), F.lit(f" {count_label}="), r["count"].cast("string")),
     )
     return F.array_join(F.concat(F.array(header), lines), "\n")
+
+
+def document_json(*cols: str) -> Column:
+    """A record as a JSON object of string fields (``{"sensor_id": "s1", "temperature": "35.8"}``),
+    the document form used by search indexes; NULL fields are left out."""
+    pairs = []
+    for c in cols:
+        pairs += [F.lit(c), F.col(c).cast("string")]
+    return F.to_json(F.map_filter(F.create_map(*pairs), lambda k, v: v.isNotNull()))

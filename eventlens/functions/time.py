@@ -57,3 +57,8 @@ def utc_text(epoch_s: Column, date_time_sep: str = " ", time_sep: str = ":", sec
     if seconds:
         parts += [F.lit(time_sep), _two(F.pmod(of_day, F.lit(60)))]
     return F.concat(*parts)
+
+
+def next_utc_midnight(epoch_s: Column) -> Column:
+    """The next UTC midnight after an epoch time, in epoch seconds (when daily counters reset)."""
+    return (F.floor(epoch_s / F.lit(86_400)) + 1) * F.lit(86_400)

@@ -146,3 +146,16 @@ def test_command_line_runs_a_job(spark, tiny_dir, scratch_dir):
     out = os.path.join(scratch_dir, "cli-out")
     assert cli.main(["page_views", tiny_dir, out]) == 0
     assert spark.read.parquet(out).count() == traffic.page_views_job(spark, tiny_dir).count()
+
+
+def test_time_and_document_helpers(spark):
+    import json
+
+    from eventlens.functions.text import document_json
+    from eventlens.functions.time import next_utc_midnight
+
+    df = spark.createDataFrame([("s1", 35.8, 1780272300)], "sensor_id STRING, temperature DOUBLE, epoch_s BIGINT")
+    row = df.select(next_utc_midnight(F.col("epoch_s")).alias("m"),
+                    document_json("sensor_id", "temperature").alias("doc")).first()
+    assert row.m == 1780358400
+    assert json.loads(row.doc) == {"sensor_id": "s1", "temperature": "35.8"}
