@@ -21,19 +21,19 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 
 # Ordered replay of keyed events ---------------------------------------------------------------
 
-def _plain(v):
-    """A pandas cell as a plain Python value; missing values (NaN, NA) become None."""
-    if v is None or v is pd.NA or (isinstance(v, float) and math.isnan(v)):
-        return None
-    v = v.item() if hasattr(v, "item") else v
-    return None if isinstance(v, float) and math.isnan(v) else v
-
-
 def _ordered_replay(step: Callable, value_cols: list[str], out_cols: list[str]):
     """A per-key processor that buffers rows until the watermark passes them, then feeds them to
     ``step(key, last, row) -> (outputs, last)`` in ``(time, seq)`` order. ``last`` is the last
     released row (a tuple of ``value_cols``) and survives in state between micro-batches."""
 
+    # Everything the worker runs is defined here, so it is shipped by value and needs no import
+    # of this package on the executors.
+    def plain(v):
+        if v is None or v is pd.NA or (isinstance(v, float) and math.isnan(v)):
+            return None
+        v = v.item() if hasattr(v, "item") else v
+        return None if isinstance(v, float) and math.isnan(v) else v
+
     def process(key, batches, state):
         if state.exists:
             has_last, last_json, p_time, p_seq, p_vals = state.get
@@ -45,7 +45,7 @@ def _ordered_replay(step: Callable, value_cols: list[str], out_cols: list[str]):
             for pdf in batches:
                 for rec in pdf[["_time", "_seq", *value_cols]].itertuples(index=False, name=None):
                     t, q, *vals = rec
-                    pending.append((int(t), int(q), tuple(_plain(v) for v in vals)))
+                    pending.append((int(t), int(q), tuple(plain(v) for v in vals)))
         watermark = state.getCurrentWatermarkMs()
         pending.sort(key=lambda p: (p[0], p[1]))
         out = []
