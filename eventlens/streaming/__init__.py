@@ -1,6 +1,7 @@
 """Structured Streaming forms of the jobs and helpers to run them exactly once."""
 
 from eventlens.streaming.jobs import (
+    capped_province_counts_stream,
     cdn_traffic_stream,
     click_cap_stream,
     continuous_avg_stream,
@@ -26,6 +27,7 @@ from eventlens.streaming.jobs import (
 from eventlens.streaming.runner import batch_folder_writer, run_available, start_every, tagged_batch_writer
 
 __all__ = [
+    "capped_province_counts_stream",
     "cdn_traffic_stream",
     "click_cap_stream",
     "punctuated_window_min_stream",

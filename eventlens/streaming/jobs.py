@@ -23,6 +23,8 @@ from eventlens.streaming.replay import (
 from eventlens.streaming.revisions import hot_url_revisions_stream
 from eventlens.streaming.topics import sensor_topic_etl_stream
 from eventlens.streaming.windows import (
+    PASSING_CLICKS,
+    capped_province_counts_stream,
     cdn_traffic_stream,
     continuous_avg_stream,
     item_window_counts_stream,
@@ -47,6 +49,7 @@ __all__ = [
     "temperature_jump_stream",
     "hot_url_revisions_stream",
     "sensor_topic_etl_stream",
+    "capped_province_counts_stream",
     "cdn_traffic_stream",
     "continuous_avg_stream",
     "item_window_counts_stream",

@@ -161,3 +161,18 @@ def page_views_stream(views: DataFrame, delay: str = "2 hours") -> DataFrame:
     agg = timed.groupBy(F.window("ts", "1 hour").alias("w")).agg(F.count(F.lit(1)).alias("views"))
     return agg.select(F.unix_seconds(F.col("w.start")).alias("window_start"),
                       F.unix_seconds(F.col("w.end")).alias("window_end"), "views")
+
+
+
+PASSING_CLICKS = "seq BIGINT, user_id BIGINT, ad_id BIGINT, province STRING, city STRING, epoch_s BIGINT, msg STRING"
+
+
+def capped_province_counts_stream(spark, passing_folder: str, size: int = 3600, slide: int = 5,
+                                  delay: int = 0) -> DataFrame:
+    """Second stage of the capped click counts: read the passing clicks that a click-cap stream
+    commits per micro-batch (``tagged_batch_writer(passing_folder, "output")``) and count them
+    per province in sliding windows. The two stages are separate queries joined by files, so
+    the cap state and the window state are kept apart and each scales on its own."""
+    passing = spark.readStream.schema(PASSING_CLICKS).parquet(f"{passing_folder.rstrip('/')}/*/output=pass")
+    counts = sliding_count_stream(passing, "epoch_s", ["province"], size, slide, delay, "clicks")
+    return counts.select((F.col("window_end") - size).alias("window_start"), "window_end", "province", "clicks")

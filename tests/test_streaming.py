@@ -400,3 +400,28 @@ def test_tumbling_streams_equal_batch(spark, tiny_dir, scratch_dir):
     ugot = spark.read.parquet(uout).drop("batch_id")
     uwant = traffic.page_views(traffic.views(ub))
     assert ugot.exceptAll(uwant).count() == 0 and uwant.exceptAll(ugot).count() == 0
+
+
+def test_capped_province_counts_two_stage_stream(spark, tiny_dir, scratch_dir):
+    from eventlens.operators.windows import sliding_count
+    from eventlens.plans import marketing
+
+    clicks = read_table(spark, tiny_dir, "ad_clicks")
+    src = os.path.join(scratch_dir, "src")
+    append_file(clicks, os.path.join(src, "ad_clicks.parquet"))
+    append_file(spark.createDataFrame([(2 ** 62, -1, -1, "end", None, FAR_FUTURE_S)], SCHEMAS["ad_clicks"]),
+                os.path.join(src, "ad_clicks.parquet"))
+    passing, ck1 = os.path.join(scratch_dir, "passing"), os.path.join(scratch_dir, "ck1")
+    stream = stream_table(spark, src, "ad_clicks", max_files_per_trigger=1)
+    runner.run_available(jobs.click_cap_stream(stream, cap=1), ck1, "append", runner.tagged_batch_writer(passing, "output"))
+    # The first stage holds its own end marker back (it is beyond its watermark); the second
+    # stage gets one of its own.
+    append_file(spark.createDataFrame([(2 ** 62, -1, -1, "end", None, FAR_FUTURE_S, None)], jobs.PASSING_CLICKS),
+                os.path.join(passing, "end-of-input", "output=pass"))
+    out, ck2 = os.path.join(scratch_dir, "out"), os.path.join(scratch_dir, "ck2")
+    runner.run_available(jobs.capped_province_counts_stream(spark, passing), ck2, "append", runner.batch_folder_writer(out))
+    got = spark.read.parquet(out).drop("batch_id")
+    capped = marketing.click_cap_filter(clicks, cap=1)
+    want = (sliding_count(capped, "epoch_s", ["province"], 3600, 5, out_col="clicks")
+            .select((F.col("window_end") - 3600).alias("window_start"), "window_end", "province", "clicks"))
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
