@@ -54,7 +54,7 @@ def apply_windows(df: DataFrame, time_col: str, size: int, keys: Sequence[str],
     ``size`` (same unit as the integer ``time_col``)."""
     with_window = df.withColumn("_uw_start", tumbling_start(F.col(time_col), size))
 
-    def run(key, pdf: pd.DataFrame) -> pd.DataFrame:
+    def run(key, pdf):
         *k, start = key
         return fn(tuple(k), int(start), int(start) + size, pdf.drop(columns=["_uw_start"]))
 
