@@ -123,6 +123,15 @@ def traffic_hourly_summary(v: DataFrame, bits: int = 29) -> DataFrame:
                     F.col("item_id").alias("top_item"), F.col("item_views").alias("top_item_views")))
 
 
+def category_hot_hourly(v: DataFrame, k: int = 3) -> DataFrame:
+    """Top ``k`` categories by views per tumbling hour; unknown (NULL) categories are left out
+    and ties go to the smaller category id."""
+    per = (_hourly(v).where(F.col("category_id").isNotNull())
+           .groupBy("window_start", "category_id").agg(F.count(F.lit(1)).alias("views")))
+    ranked = top_k(per, ["window_start"], [F.col("views").desc(), F.col("category_id").asc()], k)
+    return ranked.select("window_start", "category_id", "views", "rank")
+
+
 def behavior_funnel_hourly(user_behavior: DataFrame) -> DataFrame:
     """The shop funnel per tumbling hour: views, carts, favourites and purchases (behaviour
     text exactly ``pv``, ``cart``, ``fav``, ``buy``), distinct buyers, and purchases per view."""
@@ -198,6 +207,10 @@ def traffic_hourly_summary_job(spark: SparkSession, folder: str) -> DataFrame:
     return traffic_hourly_summary(_views(spark, folder))
 
 
+def category_hot_hourly_job(spark: SparkSession, folder: str) -> DataFrame:
+    return category_hot_hourly(_views(spark, folder))
+
+
 def behavior_funnel_hourly_job(spark: SparkSession, folder: str) -> DataFrame:
     return behavior_funnel_hourly(read_table(spark, folder, "user_behavior"))
 
