@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import re
+import tempfile
+
 from pyspark.sql import SparkSession
 
 DEFAULT_CONF = {
@@ -52,11 +55,13 @@ def work_folder(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     Streaming checkpoints and intermediate tables live below it, so they survive the loss of
-    an executor. The setting belongs to the cluster; this function never invents a local one.
+    an executor. Only a session in one process (master ``local``), whose tasks share one disk,
+    gets a temporary folder of its own when the setting is missing.
     """
-    folder = spark.conf.get("spark.checkpoint.dir", None)
-    if not folder:
-        folder = spark.sparkContext.getCheckpointDir()
+    folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not folder:
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
+        if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+            raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
+        folder = tempfile.mkdtemp(prefix="eventlens-work-")
+        spark.sparkContext.setCheckpointDir(folder)
     return folder.rstrip("/")
