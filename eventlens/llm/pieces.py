@@ -9,7 +9,7 @@ from dataclasses import dataclass, field
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from eventlens.llm.words import STEP, mix, text_chunks
 from eventlens.sources import read_table
@@ -301,8 +301,8 @@ def encode_texts(docs: DataFrame, vocabulary: Vocabulary, text_col: str = "text"
     """
     added = ["tokens", "n_tokens"] + ["restored"] * check
     keep = [c for c in docs.columns if c not in (text_col, *added)]
-    schema = docs.select(*keep).schema.add("tokens", "array<int>").add("n_tokens", "int")
-    schema = schema.add("restored", "boolean") if check else schema
+    schema = T.StructType([*docs.select(*keep).schema, T.StructField("tokens", T.ArrayType(T.IntegerType())),
+                           T.StructField("n_tokens", T.IntegerType()), *[T.StructField("restored", T.BooleanType())] * check])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = Encoder(vocabulary)
