@@ -22,11 +22,12 @@ def words(text: Column) -> Column:
 
 
 def _seeds(texts: DataFrame) -> DataFrame:
-    """All places of (id, words) where the masks fit, with one hash per mask."""
+    """One row per place of (id, words) where a mask fits, and mask: at, mask, seed (a hash)."""
+    hashed = texts.withColumn("coded", F.transform("words", lambda word: F.xxhash64(word)))
     at = F.explode(F.when(F.size("words") >= SPAN, F.sequence(F.lit(0), F.size("words") - SPAN)))
-    hashes = [F.xxhash64(F.lit(n), *[F.get("words", F.col("at") + k) for k in mask]).alias(f"h{n}")
-              for n, mask in enumerate(MASKS)]
-    return texts.where(F.size("words") >= SPAN).select("id", "words", at.alias("at")).select("id", "words", "at", *hashes)
+    seeds = [F.xxhash64(*[F.get("coded", F.col("at") + k) for k in mask]) for mask in MASKS]
+    return (hashed.select("id", "words", "coded", at.alias("at"))
+            .select("id", "words", "at", F.posexplode(F.array(*seeds)).alias("mask", "seed")))
 
 
 def _best_overlap(item: Column, text: Column, size: Column) -> Column:
@@ -44,16 +45,13 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     pass it are joined with the hashes, together with the words around them, and compared word by
     word. NULL texts, and texts and items with fewer than ``SPAN`` words, give no rows.
     """
-    items = save(_seeds(benchmark.select("id", words("text").alias("words")))
-                 .select("id", "words", "at", F.posexplode(F.array("h0", "h1", "h2")).alias("mask", "seed")), "benchmark-seeds")
+    items = save(_seeds(benchmark.select("id", words("text").alias("words"))), "benchmark-seeds")
     known = KeyFilter(items, "seed")
     around = OVERLAP_WORDS
     places = _seeds(docs.select("id", words("text").alias("words")))
-    hits = (places.where(known.may_contain(F.col("h0")) | known.may_contain(F.col("h1")) | known.may_contain(F.col("h2")))
-            .select("id", "at", F.least(F.col("at"), F.lit(around)).alias("before"),
-                    F.slice("words", F.greatest(F.col("at") - around, F.lit(0)) + 1, 2 * around + SPAN).alias("near"),
-                    F.posexplode(F.array("h0", "h1", "h2")).alias("mask", "seed")))
-    hits = save(hits.where(known.may_contain(F.col("seed"))), "seed-hits")
+    hits = save(places.where(known.may_contain(F.col("seed"))).select(
+        "id", "at", "mask", "seed", F.least(F.col("at"), F.lit(around)).alias("before"),
+        F.slice("words", F.greatest(F.col("at") - around, F.lit(0)) + 1, 2 * around + SPAN).alias("near")), "seed-hits")
     test = items.select("mask", "seed", F.col("id").alias("item_id"), F.col("at").alias("item_at"), F.col("words").alias("item"))
     pairs = hits.join(test, ["mask", "seed"]).withColumn("back", F.least("before", "item_at"))
     aligned = pairs.select(

@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from eventlens.llm.words import STEP, mix, text_chunks
+from eventlens.llm.words import CHUNK_BYTES, STEP, mix, text_chunks
 from eventlens.sources import read_table
 
 SPACE = 0x2581
@@ -306,7 +306,7 @@ def encode_texts(docs: DataFrame, vocabulary: Vocabulary, text_col: str = "text"
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = Encoder(vocabulary)
-        for batch in text_chunks(batches, text_col):
+        for batch in text_chunks(batches, text_col, 3 * CHUNK_BYTES):
             texts = batch.column(text_col).to_pylist()
             tokens = encoder.encode(texts)
             columns = [*[batch.column(c) for c in keep], tokens, tokens.value_lengths()]

@@ -48,11 +48,11 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data, starts - starts[0]
 
 
-def text_chunks(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
-    """Cut record batches so that each piece holds about ``CHUNK_BYTES`` of text, or one row."""
+def text_chunks(batches: Iterator[pa.RecordBatch], column: str, size: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
+    """Cut record batches so that each piece holds about ``size`` bytes of text, or one row."""
     for batch in batches:
         sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
-        piece = np.cumsum(sizes, dtype=np.int64) // CHUNK_BYTES
+        piece = np.cumsum(sizes, dtype=np.int64) // size
         cuts = np.concatenate([[0], np.flatnonzero(np.diff(piece)) + 1, [len(sizes)]])
         for a, b in zip(cuts[:-1], cuts[1:]):
             if b > a:
