@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 # Java regular expressions evaluated by Spark.
 _CONTROL_EDGES = r"^[\x00-\x20]+|[\x00-\x20]+$"
-_INTEGER = r"^[+-]?[0-9]+$"
-_DECIMAL = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)$"
+_INTEGER = r"\A[+-]?[0-9]+\z"
+_DECIMAL = r"\A[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)\z"
 
 
 def split_fields(line: Column | str, sep: str) -> Column:

@@ -10,8 +10,11 @@ from eventlens.functions.time import utc_text
 
 def double_text(value: Column) -> Column:
     """A DOUBLE as the shortest decimal that reads back to it, with at least one digit after
-    the point (``35.8``, ``30.0``), as the JVM prints doubles of ordinary magnitude."""
-    return value.cast("double").cast("string")
+    the point (``35.8``, ``30.0``, ``12345678.9``); without an exponent up to 20 digits before and
+    18 after the point."""
+    text = value.cast("double").cast("string")
+    plain = F.regexp_replace(text.try_cast("decimal(38,18)").cast("string"), r"(\.[0-9]+?)0*$", "$1")
+    return F.when(text.contains("E"), F.coalesce(plain, text)).otherwise(text)
 
 
 def ranking_report(window_end: Column, ranked: Column, key_label: str, count_label: str) -> Column:

@@ -1,4 +1,4 @@
-"""Join operators: time-band joins and size-checked broadcast."""
+"""Join operators: time-band joins."""
 
 from __future__ import annotations
 
@@ -23,12 +23,3 @@ def band_join(left: DataFrame, right: DataFrame, key: str, left_time: str, right
     cond = ((lhs[key] == rhs["_band_key"]) & (lhs["_band"] == rhs["_band"])
             & rhs[right_time].between(lhs[left_time] - before, lhs[left_time] + after))
     return lhs.join(rhs, cond, "inner").drop("_band", "_band_key")
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
-    """Mark ``df`` for broadcast when it holds at most ``max_rows`` rows.
-
-    The check runs a count of ``df``; call it only on inputs that are small by construction
-    (dimension tables, lookup files), never on event data.
-    """
-    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df

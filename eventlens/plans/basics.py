@@ -7,12 +7,10 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from eventlens.functions.parsing import field, is_integer_text, split_fields
-from eventlens.operators.joins import broadcast_if_small
 from eventlens.sources.tables import read_table
 from eventlens.sources.text import read_text
 
 WHITESPACE = "[ \\t\\n\\r\\f]+"
-SIDE_FILE_MAX_ROWS = 1_000_000
 
 
 # Students -----------------------------------------------------------------------------------
@@ -156,9 +154,8 @@ def full_outer_join(left: DataFrame, right: DataFrame) -> DataFrame:
 
 
 def cross_join(region: DataFrame, nation: DataFrame) -> DataFrame:
-    """Cartesian product of two dimension tables (the smaller is broadcast after a size check)."""
-    small = broadcast_if_small(region.select("r_regionkey", "r_name"), SIDE_FILE_MAX_ROWS)
-    return small.crossJoin(nation.select("n_nationkey", "n_name")).select("r_regionkey", "r_name", "n_nationkey", "n_name")
+    """Cartesian product of two dimension tables ; Spark broadcasts the smaller one if its size allows."""
+    return region.select("r_regionkey", "r_name").crossJoin(nation.select("n_nationkey", "n_name"))
 
 
 def broadcast_enrich(rows: DataFrame, small: DataFrame, value_col: str, out_col: str) -> DataFrame:
@@ -169,14 +166,12 @@ def broadcast_enrich(rows: DataFrame, small: DataFrame, value_col: str, out_col:
     return rows.crossJoin(F.broadcast(one))
 
 
-def side_file_lookup(rows: DataFrame, side_path: str, key_col: str, out_col: str,
-                     max_rows: int = SIDE_FILE_MAX_ROWS) -> DataFrame:
-    """Enrich ``rows`` from a ``key,value`` text file shipped to every task (a broadcast join,
-    after checking the file is small); unmatched rows get NULL."""
+def side_file_lookup(rows: DataFrame, side_path: str, key_col: str, out_col: str) -> DataFrame:
+    """Enrich ``rows`` from a ``key,value`` text file; unmatched rows get NULL. Spark ships the
+    file to every task if its size allows, and joins by key otherwise."""
     spark = rows.sparkSession
     side = read_text(spark, side_path).select(F.split("value", ",", 2).alias("_kv"))
     side = side.select(F.col("_kv")[0].alias("_side_key"), F.col("_kv")[1].alias(out_col))
-    side = broadcast_if_small(side, max_rows)
     return rows.join(side, rows[key_col].cast("string") == side["_side_key"], "left").drop("_side_key")
 
 

@@ -22,8 +22,8 @@ from eventlens.operators.windows import sliding_agg, tumbling_start
 from eventlens.sources.tables import read_table
 
 BUCKET_MS = 60_000  # time buckets per sensor: a hot sensor is spread over one task per active minute
-EXACT = "decimal(20,1)"
-SUM_EXACT = "decimal(38,1)"
+EXACT = "decimal(28,9)"
+SUM_EXACT = "decimal(38,9)"
 
 
 def _bucket(bucket_ms: int = BUCKET_MS) -> Column:
@@ -46,7 +46,8 @@ def parse_sensor_lines(lines: DataFrame) -> DataFrame:
     parsed = lines.select("*", f.alias("_f"))
     sid, sec, temp = (strip_control(field(F.col("_f"), i)) for i in range(3))
     epoch = F.when(is_integer_text(sec), sec.try_cast("bigint"))
-    value = F.when(is_decimal_text(temp), temp.try_cast("double"))
+    number = temp.try_cast("double")
+    value = F.when(is_decimal_text(temp) & (F.abs(number) < F.lit(float("inf"))), number)
     valid = (F.size("_f") >= 3) & (F.coalesce(sid, F.lit("")) != "") & epoch.isNotNull() & value.isNotNull()
     return parsed.select(*[c for c in lines.columns], sid.alias("sensor_id"), epoch.alias("epoch_s"),
                          value.alias("temperature"), valid.alias("valid"))

@@ -105,8 +105,7 @@ def hot_items_report(ranked: DataFrame) -> DataFrame:
 def integer_average_time(v: DataFrame) -> DataFrame:
     """Mean view time per item by integer division (exact decimal sum), as a DOUBLE."""
     return v.groupBy("item_id").agg(
-        F.floor(F.sum(F.col("epoch_s").cast("decimal(38,0)")) / F.count(F.lit(1)))
-        .cast("double").alias("mean_epoch_s"))
+        F.expr("sum(cast(epoch_s as decimal(38,0))) div count(1)").cast("double").alias("mean_epoch_s"))
 
 
 def traffic_hourly_summary(v: DataFrame, bits: int = 29) -> DataFrame:

@@ -16,8 +16,9 @@ def write_text(df: DataFrame, path: str, col: str = "value", mode: str = "overwr
 
 
 def write_csv(df: DataFrame, path: str, mode: str = "overwrite", header: bool = False) -> None:
-    """Write rows as CSV; NULL becomes an empty field."""
-    df.write.mode(mode).option("header", str(header).lower()).option("nullValue", "").csv(path)
+    """Write rows as CSV; NULL becomes an empty field, and spaces around text stay."""
+    (df.write.mode(mode).option("header", str(header).lower()).option("nullValue", "")
+     .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false").csv(path))
 
 
 def write_outputs(df: DataFrame, tag_col: str, path: str, fmt: str = "parquet", mode: str = "overwrite") -> None:

@@ -1,6 +1,6 @@
 """JDBC sinks: appends and key upserts.
 
-Upserts write the rows to a staging table in parallel, then run one ``MERGE`` statement in the
+Upserts write the rows to a staging table in parallel, then run one statement in the
 database; no row passes through the driver. A version column makes the merge idempotent: a
 row replaces the stored one only when it is newer, so a retried or replayed batch changes
 nothing.
@@ -8,7 +8,7 @@ nothing.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -53,13 +53,26 @@ def jdbc_upsert(df: DataFrame, url: str, table: str, key: str, values: Sequence[
     df.select(*cols).write.jdbc(url, staging, mode="overwrite", properties=props)
     # The staging columns are created by Spark with the dialect's quoting; quote them alike.
     dialect = df.sparkSession.sparkContext._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(url)
-    q = {c: "s." + dialect.quoteIdentifier(c) for c in cols}
+    execute_statement(df, url, upsert_statement(url, table, staging, key, cols, version, dialect.quoteIdentifier), props)
+    execute_statement(df, url, f"DROP TABLE {staging}", props)
+
+
+def upsert_statement(url: str, table: str, staging: str, key: str, cols: Sequence[str], version: str | None,
+                     quote: Callable[[str], str]) -> str:
+    """The statement that moves staged rows into ``table``: ``INSERT ... ON DUPLICATE KEY UPDATE`` for
+    MySQL and MariaDB, whose key column needs a unique index, and ``MERGE`` elsewhere."""
+    q = {c: "s." + quote(c) for c in cols}
+    names, staged = ", ".join(cols), ", ".join(q[c] for c in cols)
+    others = [c for c in cols if c != key]
+    if url.startswith(("jdbc:mysql:", "jdbc:mariadb:")):
+        # Assignments run from left to right, so the version, which the others test, comes last.
+        keep = lambda c: f"IF({q[version]} > {table}.{version}, {q[c]}, {table}.{c})" if version else q[c]
+        sets = ", ".join(f"{table}.{c} = {keep(c)}" for c in sorted(others, key=lambda c: c == version))
+        return f"INSERT INTO {table} ({names}) SELECT {staged} FROM {staging} s ON DUPLICATE KEY UPDATE {sets}"
     newer = f" AND {q[version]} > t.{version}" if version else ""
-    sets = ", ".join(f"{c} = {q[c]}" for c in cols if c != key)
-    statement = (f"MERGE INTO {table} t USING {staging} s ON t.{key} = {q[key]} "
-                 f"WHEN MATCHED{newer} THEN UPDATE SET {sets} "
-                 f"WHEN NOT MATCHED THEN INSERT ({', '.join(cols)}) VALUES ({', '.join(q[c] for c in cols)})")
-    execute_statement(df, url, statement, props)
+    sets = ", ".join(f"{c} = {q[c]}" for c in others)
+    return (f"MERGE INTO {table} t USING {staging} s ON t.{key} = {q[key]} WHEN MATCHED{newer} THEN UPDATE SET {sets} "
+            f"WHEN NOT MATCHED THEN INSERT ({names}) VALUES ({staged})")
 
 
 def latest_per_key(df: DataFrame, key: str, order: Sequence[str], values: Sequence[str]) -> DataFrame:

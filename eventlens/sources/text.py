@@ -24,8 +24,9 @@ def read_compressed_text(spark: SparkSession, path: str) -> DataFrame:
 
     The Hadoop codec is chosen per file by its extension (``.gz``, ``.bz2``). Bzip2 files are
     splittable, so large ones are read by several tasks; a gzip file is read by one task.
+    Only line feeds end a line, so carriage returns within a text stay.
     """
-    return spark.read.text(path)
+    return spark.read.option("lineSep", "\n").text(path)
 
 
 def read_csv_columns(spark: SparkSession, path: str, columns: dict[int, tuple[str, str]],

@@ -38,6 +38,9 @@ def _order_processor(timeout: int, grace: int):
         if reported is None and c is not None and p is None and deadline <= watermark:
             out.append((order_id, "timeout", c, None))
             reported = "timeout"
+        elif reported is None and c is None and deadline <= watermark:
+            out.append((order_id, "pay_without_create", None, p))
+            reported = "pay_without_create"
         # State is kept one more grace period after the deadline, for pays after a timeout.
         expiry = deadline + grace * 1000
         if expiry <= watermark:
@@ -55,7 +58,8 @@ def order_status_stream(order_events: DataFrame, timeout: int = 900, grace: int
     """Streaming order outcomes: ``paid`` / ``paid_late`` as soon as both events are seen, and
     ``timeout`` once event time passes ``create + timeout + grace`` without a pay. A pay that
     arrives within one more ``grace`` after its timeout was reported gives
-    ``pay_after_timeout``. An order with a pay and no create reports nothing. State per order
+    ``pay_after_timeout``. An order with a pay and no create by its deadline, counted from the
+    pay, gives ``pay_without_create``. State per order
     is dropped one ``grace`` after its deadline."""
     timed = order_events.withColumn("event_ts", F.timestamp_seconds("epoch_s")).withWatermark("event_ts", delay)
     return (timed.select("order_id", "event_type", "epoch_s", "event_ts").groupBy("order_id")
