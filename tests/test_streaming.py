@@ -138,7 +138,7 @@ def test_order_status_stream_outcomes(spark, tiny_dir, scratch_dir):
                          runner.batch_folder_writer(out))
     got = spark.read.parquet(out).where(F.col("order_id") != -1).drop("batch_id")
     # With a grace longer than any payment delay the stream reaches the batch outcomes.
-    want = payments.order_pay_status(events).where(F.col("status") != "pay_without_create")
+    want = payments.order_pay_status(events)
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
 
 
