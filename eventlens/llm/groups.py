@@ -2,16 +2,14 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventlens.llm.storage import save
 
-#: Leaders that each bucket's members are compared with before any other pairs.
-LEADER_ROUNDS = 2
-
 
 def components(links: DataFrame) -> DataFrame:
     """(item, root) for every item of ``links`` (a, b); root is the smallest item that it reaches.
@@ -41,20 +39,23 @@ def components(links: DataFrame) -> DataFrame:
         edges.select(F.col("v").alias("item"), F.col("v").alias("root")).distinct())
 
 
-def link_candidates(members: DataFrame, content: Callable[[DataFrame], DataFrame],
-                    linked: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def link_candidates(members: DataFrame, content: Callable[[DataFrame], DataFrame], linked: Callable[[DataFrame], DataFrame],
+                    limits: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Connected components (item, root) of the true links between items that share a bucket.
 
     ``members`` has (bucket, item), ``content`` adds the content of some items as (item, content),
     and ``linked`` keeps the truly linked rows of (a, b, of_a, of_b). In a bucket, all members are
-    first compared with one leader, then with another. This joins large groups of copies at a cost
-    that grows with their size, not its square. What is then still apart is compared in full: each
-    member outside the bucket's largest component with all members of other components. So no link
-    between two components is missed.
+    first compared with the one that has most company in all its buckets, mostly the original of the
+    copies, then with another one. This joins large groups of copies at a cost that grows with their
+    size, not its square. What is then still apart is compared with all members of other components
+    that it can be linked with: ``limits`` gives the (item, size, least, most) of some contents, and
+    linked items have sizes within each other's ``least`` and ``most``. So no link is missed.
     """
-    shared = members.groupBy("bucket").agg(F.min("item").alias("low"), F.max("item").alias("high")).where("low < high")
-    open_members = save(members.join(shared, "bucket").select("bucket", "item").distinct(), "bucket-members")
+    shared = (members.groupBy("bucket").agg(F.min("item").alias("low"), F.max("item").alias("high"), F.count("*").alias("company"))
+              .where("low < high"))
+    open_members = save(members.join(shared, "bucket").select("bucket", "item", "company").distinct(), "bucket-members")
     contents = save(content(open_members.select("item").distinct()), "contents")
+    company = open_members.groupBy("item").agg((-F.sum("company")).alias("order"))
     checked = links = None
 
     def check(pairs: DataFrame) -> None:
@@ -67,19 +68,29 @@ def link_candidates(members: DataFrame, content: Callable[[DataFrame], DataFrame
         checked = new if checked is None else checked.union(new)
         links = found if links is None else links.union(found)
 
-    for turn in range(LEADER_ROUNDS):
-        order = F.struct((F.col("item") if turn == 0 else F.xxhash64("item", F.lit(turn))).alias("order"), F.col("item"))
-        leaders = open_members.groupBy("bucket").agg(F.min(order).getField("item").alias("leader"))
+    for ordered in (open_members.join(company, "item"), open_members.withColumn("order", F.xxhash64("item"))):
+        leaders = ordered.groupBy("bucket").agg(F.min(F.struct("order", "item")).getField("item").alias("leader"))
         check(open_members.join(leaders, "bucket").select(F.col("leader").alias("a"), F.col("item").alias("b")))
     roots = save(components(links), "roots")
-    labelled = save(open_members.join(roots, "item", "left").withColumn("root", F.coalesce("root", "item")), "labelled")
+    labelled = save(open_members.join(roots, "item", "left").select("bucket", "item", F.coalesce("root", "item").alias("root")),
+                    "labelled")
     sizes = labelled.groupBy("bucket", "root").agg(F.count("*").alias("n"))
     main = (sizes.groupBy("bucket").agg(F.max(F.struct("n", "root")).getField("root").alias("main"), F.count("*").alias("parts"))
             .where("parts > 1").drop("parts"))
     apart = save(labelled.join(main, "bucket"), "apart")
-    minor = apart.where("root != main").select("bucket", F.col("item").alias("a"), F.col("root").alias("root_a"))
-    others = apart.select("bucket", F.col("item").alias("b"), F.col("root").alias("root_b"))
-    if minor.isEmpty():
-        return roots
-    check(minor.join(others, "bucket").where("root_a != root_b").select("a", "b"))
+    bounds = save(limits(contents.join(apart.select("item").distinct(), "item", "left_semi")).where("most >= least"), "limits")
+    apart = apart.join(bounds, "item")
+    classes = F.explode(F.sequence(_size_class("least"), _size_class("most")))
+    minor = apart.where("root != main").select("bucket", *[F.col(c).alias(f"{c}_a") for c in _BOUNDED], classes.alias("class"))
+    others = apart.select("bucket", *[F.col(c).alias(f"{c}_b") for c in _BOUNDED], _size_class("size").alias("class"))
+    possible = F.expr("root_a != root_b and size_b between least_a and most_a and size_a between least_b and most_b")
+    check(minor.join(others, ["bucket", "class"]).where(possible).select(F.col("item_a").alias("a"), F.col("item_b").alias("b")))
     return save(components(links), "roots")
+
+
+_BOUNDED = ["item", "root", "size", "least", "most"]
+
+
+def _size_class(size: str) -> Column:
+    """Sizes in steps of a tenth, so that a join meets only similar ones."""
+    return F.floor(F.log(F.greatest(F.col(size), F.lit(1))) / math.log(1.1))

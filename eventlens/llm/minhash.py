@@ -105,8 +105,18 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         common = F.size(F.array_intersect("of_a", "of_b"))
         return pairs.where(common * 100 >= (F.size("of_a") + F.size("of_b") - common) * SIMILARITY)
 
+    def limits(contents: DataFrame) -> DataFrame:
+        """A linked document has this one's shingles in common with it. Those found nowhere else can't
+        be, which bounds its size: common * 100 >= (size + other size - common) * SIMILARITY."""
+        own = (contents.select("item", F.explode("content").alias("shingle")).groupBy("shingle")
+               .agg(F.min("item").alias("item"), F.count("*").alias("n")).where("n = 1").groupBy("item").agg(F.count("*").alias("own")))
+        size, common = F.size("content"), F.size("content") - F.coalesce("own", F.lit(0))
+        return contents.join(own, "item", "left").select(
+            "item", size.alias("size"), F.ceil(size * SIMILARITY / 100).alias("least"),
+            F.floor(common * (100 + SIMILARITY) / SIMILARITY - size).alias("most"))
+
     members = leaders.select(F.explode("bands").alias("bucket"), F.col("id").alias("item"))
-    roots = link_candidates(members, shingle_sets, similar)
+    roots = link_candidates(members, shingle_sets, similar, limits)
     labels = classes.join(roots, F.col("first") == F.col("item"), "left").select(*same, F.coalesce("root", "first").alias("root"))
     component = F.coalesce("root", "id")
     return (sketches.select("id", *same).join(labels, same, "left")

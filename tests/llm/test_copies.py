@@ -33,6 +33,20 @@ def test_near_duplicates(documents, texts):
     assert got == brute.near_duplicates(texts)
 
 
+def test_many_copies_around_the_limit(spark):
+    """Copies with up to seven replaced words: some link only to the original, some to nothing."""
+    pick = random.Random(5)
+    base = [f"w{pick.randrange(500)}" for _ in range(150)]
+    texts = {}
+    for i in range(240):
+        words = list(base)
+        for at in pick.sample(range(150), i % 8):
+            words[at] = f"new{i}x{at}"
+        texts[(i + 120) % 240] = " ".join(words[:150 - i % 5])
+    got = minhash.near_duplicates(spark.createDataFrame(list(texts.items()), "doc_id long, text string"))
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in got.collect()} == brute.near_duplicates(texts)
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(100, 101), (101, 100)], "a long, b long")
     got = {r.item: r.root for r in groups.components(links).collect()}
