@@ -40,16 +40,16 @@ def components(links: DataFrame) -> DataFrame:
 
 
 def link_candidates(members: DataFrame, content: Callable[[DataFrame], DataFrame], linked: Callable[[DataFrame], DataFrame],
-                    limits: Callable[[DataFrame], DataFrame]) -> DataFrame:
+                    finer: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Connected components (item, root) of the true links between items that share a bucket.
 
     ``members`` has (bucket, item), ``content`` adds the content of some items as (item, content),
     and ``linked`` keeps the truly linked rows of (a, b, of_a, of_b). In a bucket, all members are
     first compared with the one that has most company in all its buckets, mostly the original of the
     copies, then with another one. This joins large groups of copies at a cost that grows with their
-    size, not its square. What is then still apart is compared with all members of other components
-    that it can be linked with: ``limits`` gives the (item, size, least, most) of some contents, and
-    linked items have sizes within each other's ``least`` and ``most``. So no link is missed.
+    size, not its square. What is then still apart is joined with members of other components by finer
+    keys: ``finer`` gives (item, key, size, least, most) for some contents, and linked items have a
+    key in common under which their sizes lie within each other's ``least`` and ``most``.
     """
     shared = (members.groupBy("bucket").agg(F.min("item").alias("low"), F.max("item").alias("high"), F.count("*").alias("company"))
               .where("low < high"))
@@ -78,13 +78,14 @@ def link_candidates(members: DataFrame, content: Callable[[DataFrame], DataFrame
     main = (sizes.groupBy("bucket").agg(F.max(F.struct("n", "root")).getField("root").alias("main"), F.count("*").alias("parts"))
             .where("parts > 1").drop("parts"))
     apart = save(labelled.join(main, "bucket"), "apart")
-    bounds = save(limits(contents.join(apart.select("item").distinct(), "item", "left_semi")).where("most >= least"), "limits")
-    apart = apart.join(bounds, "item")
+    minor = apart.where("root != main").select("item").distinct()
+    roots = apart.select("item", "root").distinct()
+    keys = save(finer(contents.join(roots, "item", "left_semi")).where("most >= least").join(roots, "item"), "finer-keys")
     classes = F.explode(F.sequence(_size_class("least"), _size_class("most")))
-    minor = apart.where("root != main").select("bucket", *[F.col(c).alias(f"{c}_a") for c in _BOUNDED], classes.alias("class"))
-    others = apart.select("bucket", *[F.col(c).alias(f"{c}_b") for c in _BOUNDED], _size_class("size").alias("class"))
+    ones = keys.join(minor, "item", "left_semi").select("key", *[F.col(c).alias(f"{c}_a") for c in _BOUNDED], classes.alias("class"))
+    others = keys.select("key", *[F.col(c).alias(f"{c}_b") for c in _BOUNDED], _size_class("size").alias("class"))
     possible = F.expr("root_a != root_b and size_b between least_a and most_a and size_a between least_b and most_b")
-    check(minor.join(others, ["bucket", "class"]).where(possible).select(F.col("item_a").alias("a"), F.col("item_b").alias("b")))
+    check(ones.join(others, ["key", "class"]).where(possible).select(F.col("item_a").alias("a"), F.col("item_b").alias("b")))
     return save(components(links), "roots")
 
 

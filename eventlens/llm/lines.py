@@ -109,7 +109,8 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     members = lines.select("item", F.explode(segment_keys(F.col("line"), F.col("size"))).alias("bucket"))
     size = F.length("content")
     near = link_candidates(members, texts, lambda pairs: pairs.mapInArrow(_compare, "a long, b long"), lambda contents: contents.select(
-        "item", size.alias("size"), (size - EDITS).alias("least"), (size + EDITS).alias("most")))
+        "item", F.explode(segment_keys(F.col("content"), size)).alias("key"), size.alias("size"), (size - EDITS).alias("least"),
+        (size + EDITS).alias("most")))
     places = save(lines.select("id", "at", "item").join(near, "item", "left")
                   .select("id", "at", F.coalesce("root", "item").alias("root")), "line-places")
     first = (places.groupBy("root").agg(F.min(F.struct("id", "at")).alias("first"), F.count("*").alias("n"))

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlens.llm.groups import link_candidates
-from eventlens.llm.storage import save
+from eventlens.llm.storage import KeyFilter, save
 from eventlens.llm.words import BETWEEN_SPACES, hash_words, mix, shingles, text_chunks
 from eventlens.sources import read_table
 
@@ -20,6 +20,8 @@ SIMILARITY = 75
 #: Two documents become candidates if all ``ROWS`` coordinates of one of ``BANDS`` bands are equal.
 #: At the least similarity, a pair is missed with a probability of (1 - 0.75 ** 3) ** 32, 2e-8.
 BANDS, ROWS = 32, 3
+#: Shingles of more documents than this are compared last. It changes the order of work, not the result.
+RARE = 20
 
 
 def _seed(number: int) -> np.uint64:
@@ -105,18 +107,26 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         common = F.size(F.array_intersect("of_a", "of_b"))
         return pairs.where(common * 100 >= (F.size("of_a") + F.size("of_b") - common) * SIMILARITY)
 
-    def limits(contents: DataFrame) -> DataFrame:
-        """A linked document has this one's shingles in common with it. Those found nowhere else can't
-        be, which bounds its size: common * 100 >= (size + other size - common) * SIMILARITY."""
-        own = (contents.select("item", F.explode("content").alias("shingle")).groupBy("shingle")
-               .agg(F.min("item").alias("item"), F.count("*").alias("n")).where("n = 1").groupBy("item").agg(F.count("*").alias("own")))
-        size, common = F.size("content"), F.size("content") - F.coalesce("own", F.lit(0))
-        return contents.join(own, "item", "left").select(
-            "item", size.alias("size"), F.ceil(size * SIMILARITY / 100).alias("least"),
-            F.floor(common * (100 + SIMILARITY) / SIMILARITY - size).alias("most"))
+    def rare_shingles(contents: DataFrame) -> DataFrame:
+        """The shingles that a linked document must share one of, in one order for all: rare ones first.
+
+        If two documents have their first common shingle after ``at`` others, at most size - at are
+        common, which bounds the other's size: common * 100 >= (size + other size - common) * SIMILARITY."""
+        each = contents.select("item", F.explode("content").alias("shingle"))
+        frequent = KeyFilter(each.groupBy("shingle").agg(F.count("*").alias("n")).where(F.col("n") > RARE), "shingle")
+        rare = (each.where(~frequent.may_contain(F.col("shingle"))).groupBy("item")
+                .agg(F.array_sort(F.collect_list("shingle")).alias("rare")))
+        contents = contents.join(rare, "item", "left").withColumn("rare", F.coalesce("rare", F.array().cast("array<long>")))
+        size = F.size("content")
+        least = F.ceil(size * SIMILARITY / 100)
+        ordered = F.concat("rare", F.array_except("content", "rare"))
+        first = contents.select("item", size.alias("size"), least.alias("least"),
+                                F.posexplode(F.slice(ordered, F.lit(1), (size - least + 1).cast("int"))).alias("at", "key"))
+        most = F.floor((F.col("size") - F.col("at")) * (100 + SIMILARITY) / SIMILARITY - F.col("size"))
+        return first.select("item", "key", "size", "least", most.alias("most"))
 
     members = leaders.select(F.explode("bands").alias("bucket"), F.col("id").alias("item"))
-    roots = link_candidates(members, shingle_sets, similar, limits)
+    roots = link_candidates(members, shingle_sets, similar, rare_shingles)
     labels = classes.join(roots, F.col("first") == F.col("item"), "left").select(*same, F.coalesce("root", "first").alias("root"))
     component = F.coalesce("root", "id")
     return (sketches.select("id", *same).join(labels, same, "left")
