@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from eventlens.functions.hashing import bitmap_offset
 from eventlens.functions.text import ranking_report
+from eventlens.functions.time import utc_day
 from eventlens.operators.ranking import top_k
 from eventlens.operators.windows import sliding_count, tumbling_start
 from eventlens.sources.tables import read_table
@@ -142,6 +143,19 @@ def behavior_funnel_hourly(user_behavior: DataFrame) -> DataFrame:
                           F.when(F.col("pv") > 0, F.col("buy") / F.col("pv")).alias("buy_per_view"))
 
 
+def visitor_retention(user_behavior: DataFrame) -> DataFrame:
+    """How many of each day's new visitors have a view on each later UTC day (0: the first day).
+
+    Views are first reduced to one row per visitor and day, so the busiest visitor has few rows.
+    """
+    days = (user_behavior.where((F.col("behavior") == "pv") & F.col("user_id").isNotNull())
+            .select("user_id", utc_day(F.col("epoch_s")).alias("day")).distinct())
+    visits = days.withColumn("first_day", F.min("day").over(Window.partitionBy("user_id")))
+    counts = visits.groupBy("first_day", F.datediff("day", "first_day").alias("days_later")).agg(F.count("*").alias("returned"))
+    new = counts.where("days_later = 0").select("first_day", F.col("returned").alias("new_visitors"))
+    return counts.join(new, "first_day").select("first_day", "days_later", "new_visitors", "returned")
+
+
 def modulo_route(user_behavior: DataFrame, buckets: int = 2) -> DataFrame:
     """Tag every row with ``bucket = item_id mod buckets`` (non-negative)."""
     return user_behavior.withColumn("bucket", F.pmod(F.col("item_id"), F.lit(buckets)).cast("int"))
@@ -214,6 +228,10 @@ def behavior_funnel_hourly_job(spark: SparkSession, folder: str) -> DataFrame:
     return behavior_funnel_hourly(read_table(spark, folder, "user_behavior"))
 
 
+def visitor_retention_job(spark: SparkSession, folder: str) -> DataFrame:
+    return visitor_retention(read_table(spark, folder, "user_behavior"))
+
+
 def modulo_route_job(spark: SparkSession, folder: str) -> DataFrame:
     return route_summary(modulo_route(read_table(spark, folder, "user_behavior")))
 
