@@ -92,11 +92,10 @@ def time_bucketed(lines: DataFrame) -> DataFrame:
 def sensor_health_merge(readings: DataFrame, threshold: float = 30.0) -> DataFrame:
     """Merge a high-temperature stream (warnings with the temperature) and a low-temperature
     stream (healthy notices without it). NULL temperatures belong to neither."""
-    high = readings.where(F.col("temperature") > threshold).select(
-        "seq", "sensor_id", "temperature", F.lit("high temperature warning").alias("status"))
-    low = readings.where(F.col("temperature") <= threshold).select(
-        "seq", "sensor_id", F.lit(None).cast("double").alias("temperature"), F.lit("healthy").alias("status"))
-    return high.unionByName(low)
+    high = F.col("temperature") > threshold
+    return readings.where(F.col("temperature").isNotNull()).select(
+        "seq", "sensor_id", F.when(high, F.col("temperature")).alias("temperature"),
+        F.when(high, "high temperature warning").otherwise("healthy").alias("status"))
 
 
 def temperature_split_select(readings: DataFrame, threshold: float = 30.0,

@@ -47,9 +47,10 @@ def unique_visitors(v: DataFrame) -> DataFrame:
 def unique_visitors_bitmap(v: DataFrame, bits: int = 29) -> DataFrame:
     """Visitors per hour as the number of distinct one-hash bitmap offsets.
 
-    Never above the exact count: two users sharing an offset count once.
+    Never above the exact count: two users sharing an offset count once. The offset is computed
+    once per visitor and hour, not once per view.
     """
-    counted = _hourly(v).groupBy("window_start").agg(
+    counted = _hourly(v).select("window_start", "user_id").distinct().groupBy("window_start").agg(
         F.countDistinct(bitmap_offset(F.col("user_id"), bits)).alias("visitors"))
     return counted.select("window_start", (F.col("window_start") + HOUR).alias("window_end"), "visitors")
 
