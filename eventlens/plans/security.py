@@ -48,6 +48,28 @@ def login_fail_pattern(events: DataFrame, within: int = 3, bucket_seconds: int =
         F.col("seq").alias("second_seq"), F.col("epoch_s").alias("second_fail_time"))
 
 
+def login_takeovers(events: DataFrame, within: int = 2, bucket_seconds: int = BUCKET_SECONDS) -> DataFrame:
+    """Successes directly after an unbroken run of failures of which two neighbours are less than
+    ``within`` seconds apart: a guessed password. Any other event ends a run without a row.
+
+    Each event that is no failure closes a run, so the count of such events before it numbers the
+    run, and one aggregate over the runs finds both its failures and what closed it.
+    """
+    closes = (F.col("event_type") != "fail").cast("long")
+    order = ["epoch_s", "seq"]
+    runs = with_running_sums(events, ["user_id"], order, {"closed": closes}, _bucket(bucket_seconds))
+    runs = with_previous(runs, ["user_id"], order, ["event_type", "epoch_s"], _bucket(bucket_seconds))
+    fail, success = F.col("event_type") == "fail", F.col("event_type") == "success"
+    rapid = fail & (F.col("prev_event_type") == "fail") & (F.col("epoch_s") - F.col("prev_epoch_s") < within)
+    found = runs.groupBy("user_id", (F.col("closed") - closes).alias("run")).agg(
+        F.max(F.when(success, F.col("seq"))).alias("success_seq"), F.max(F.when(success, F.col("epoch_s"))).alias("success_time"),
+        F.max(F.when(success, F.col("ip"))).alias("ip"), F.count(F.when(fail, 1)).alias("fails"),
+        F.min(F.when(fail, F.col("epoch_s"))).alias("first_fail_time"),
+        F.max(F.when(fail, F.col("epoch_s"))).alias("last_fail_time"), F.max(rapid).alias("rapid"))
+    return found.where("rapid and success_seq is not null").select(
+        "success_seq", "user_id", "success_time", "ip", "fails", "first_fail_time", "last_fail_time")
+
+
 def login_fail_burst(events: DataFrame, min_fails: int = 2, span: int = 2,
                      bucket_seconds: int = BUCKET_SECONDS) -> DataFrame:
     """Bursts of failures: a failure outside any open burst opens one over ``[t, t + span]``;
@@ -97,6 +119,10 @@ def login_fail_pattern_job(spark: SparkSession, folder: str) -> DataFrame:
     return login_fail_pattern(read_table(spark, folder, "login_events"))
 
 
+def login_takeovers_job(spark: SparkSession, folder: str) -> DataFrame:
+    return login_takeovers(read_table(spark, folder, "login_events"))
+
+
 def login_fail_burst_job(spark: SparkSession, folder: str) -> DataFrame:
     return login_fail_burst(read_table(spark, folder, "login_events"))
 
