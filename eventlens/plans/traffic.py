@@ -13,6 +13,7 @@ from eventlens.functions.hashing import bitmap_offset
 from eventlens.functions.text import ranking_report
 from eventlens.functions.time import utc_day
 from eventlens.operators.ranking import top_k
+from eventlens.operators.sequence import with_previous, with_running_sums
 from eventlens.operators.windows import sliding_count, tumbling_start
 from eventlens.sources.tables import read_table
 
@@ -144,6 +145,24 @@ def behavior_funnel_hourly(user_behavior: DataFrame) -> DataFrame:
                           F.when(F.col("pv") > 0, F.col("buy") / F.col("pv")).alias("buy_per_view"))
 
 
+def visitor_sessions(user_behavior: DataFrame, gap: int = 1800, bucket_seconds: int = HOUR) -> DataFrame:
+    """Sessions of each known visitor: a new one starts more than ``gap`` seconds after the event before.
+
+    Only a visitor's different event times are put in order; the events then join their session.
+    """
+    counted = (user_behavior.where(F.col("user_id").isNotNull()).groupBy("user_id", "epoch_s", "item_id")
+               .agg(F.count("*").alias("events"), F.count(F.when(F.col("behavior") == "pv", 1)).alias("views"),
+                    F.count(F.when(F.col("behavior") == "buy", 1)).alias("purchases")))
+    bucket = F.expr(f"epoch_s div {int(bucket_seconds)}")
+    times = with_previous(counted.select("user_id", "epoch_s").distinct(), ["user_id"], ["epoch_s"], ["epoch_s"], bucket)
+    starts = F.when(F.col("epoch_s") - F.col("prev_epoch_s") <= gap, 0).otherwise(1)
+    numbered = with_running_sums(times, ["user_id"], ["epoch_s"], {"session": starts}, bucket)
+    return (counted.join(numbered.select("user_id", "epoch_s", "session"), ["user_id", "epoch_s"]).groupBy("user_id", "session")
+            .agg(F.min("epoch_s").alias("session_start"), F.max("epoch_s").alias("session_end"), F.sum("events").alias("events"),
+                 F.sum("views").alias("views"), F.countDistinct("item_id").alias("items"), F.sum("purchases").alias("purchases"))
+            .drop("session"))
+
+
 def visitor_retention(user_behavior: DataFrame) -> DataFrame:
     """How many of each day's new visitors have a view on each later UTC day (0: the first day).
 
@@ -229,6 +248,10 @@ def behavior_funnel_hourly_job(spark: SparkSession, folder: str) -> DataFrame:
     return behavior_funnel_hourly(read_table(spark, folder, "user_behavior"))
 
 
+def visitor_sessions_job(spark: SparkSession, folder: str) -> DataFrame:
+    return visitor_sessions(read_table(spark, folder, "user_behavior"))
+
+
 def visitor_retention_job(spark: SparkSession, folder: str) -> DataFrame:
     return visitor_retention(read_table(spark, folder, "user_behavior"))
 
