@@ -15,7 +15,7 @@ from eventlens.sources import read_table
 
 #: Lines are copies of each other up to this edit distance.
 EDITS = 2
-#: Shorter lines always stay: they recur by chance, and two edits can change what they say.
+#: Shorter lines are copies only if they are equal, since two edits can change what they say.
 LEAST_CHARS = 40
 
 
@@ -92,14 +92,25 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield batch.select(["a", "b"]).filter(pa.array(kept))
 
 
+def _after_first(places: DataFrame, group: str) -> DataFrame:
+    """The places (id, at) of each group but its first."""
+    first = (places.groupBy(group).agg(F.min(F.struct("id", "at")).alias("first"), F.count("*").alias("n"))
+             .where("n > 1").drop("n"))
+    return places.join(first, group).where(F.struct("id", "at") != F.col("first")).select("id", "at")
+
+
 def repeated_lines(docs: DataFrame) -> DataFrame:
     """Lines of (id, text) that are copies of an earlier one, as (id, drop: their numbers from 0).
 
     Lines within ``EDITS`` of each other, directly or over others, form a group. Its line in the
     document with the smallest id stays, there the first one. Lines are told apart by 64-bit hashes.
+    Lines under ``LEAST_CHARS`` form a group only with equal lines. Blank lines always stay: they
+    part paragraphs.
     """
-    lines = (docs.select("id", F.posexplode(F.split("text", "\n")).alias("at", "line"))
-             .withColumn("size", F.length("line")).where(F.col("size") >= LEAST_CHARS).withColumn("item", F.xxhash64("line")))
+    every = (docs.select("id", F.posexplode(F.split("text", "\n")).alias("at", "line"))
+             .withColumn("size", F.length("line")))
+    lines = every.where(F.col("size") >= LEAST_CHARS).withColumn("item", F.xxhash64("line"))
+    short = every.where((F.col("size") < LEAST_CHARS) & F.col("line").rlike(r"\S")).select("id", "at", "line")
 
     def texts(items: DataFrame) -> DataFrame:
         wanted = KeyFilter(items, "item")
@@ -113,9 +124,7 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
         (size + EDITS).alias("most")))
     places = save(lines.select("id", "at", "item").join(near, "item", "left")
                   .select("id", "at", F.coalesce("root", "item").alias("root")), "line-places")
-    first = (places.groupBy("root").agg(F.min(F.struct("id", "at")).alias("first"), F.count("*").alias("n"))
-             .where("n > 1").drop("n"))
-    again = places.join(first, "root").where(F.struct("id", "at") != F.col("first"))
+    again = _after_first(places, "root").union(_after_first(short, "line"))
     return save(again.groupBy("id").agg(F.collect_set("at").alias("drop")), "repeated-lines")
 
 

@@ -56,9 +56,10 @@ def edit_distance(a, b):
 
 
 def without_repeated_lines(docs, least, edits):
-    places = [(i, k, line) for i, t in docs.items() for k, line in enumerate((t or "").split("\n")) if len(line) >= least]
-    lines = sorted({line for *_, line in places})
-    groups = Groups(lines)
+    places = [(i, k, line) for i, t in docs.items() for k, line in enumerate((t or "").split("\n"))
+              if len(line) >= least or line.strip(" \t\r\f\v")]
+    groups = Groups({line for *_, line in places})
+    lines = sorted({line for *_, line in places if len(line) >= least})
     for a in lines:
         for b in lines:
             if a < b and abs(len(a) - len(b)) <= edits and edit_distance(a, b) <= edits:

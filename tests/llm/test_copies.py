@@ -71,6 +71,14 @@ def test_repeated_lines(spark, documents, texts):
     assert got == brute.without_repeated_lines(docs, lines.LEAST_CHARS, lines.EDITS)
 
 
+def test_short_lines_go_only_if_equal(spark):
+    docs = {1: "All rights reserved.\n\nChapter 1\n \t", 2: "Chapter 2\n\nAll rights reserved.\n \t", 3: "All rights reserved.",
+            4: "all rights reserved.\nEnd\nEnd"}
+    got = lines.deduplicate_lines(spark.createDataFrame(list(docs.items()), "doc_id long, text string")).collect()
+    assert {r.doc_id: (r.text, r.n_dropped) for r in got} == {
+        1: (docs[1], 0), 2: ("Chapter 2\n\n \t", 1), 3: ("", 1), 4: ("all rights reserved.\nEnd", 1)}
+
+
 def test_repeated_passages(documents, texts):
     got = {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, r.kept_sha256) for r in passages.remove_repeated_passages(documents).collect()}
     assert got == brute.passages(texts)
