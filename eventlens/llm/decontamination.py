@@ -9,8 +9,10 @@ from eventlens.llm.storage import KeyFilter, save
 from eventlens.sources import read_table
 
 #: Word positions that each mask reads; it ignores the others, so a replaced word there does no harm.
-MASKS = [(0, 1, 3, 4, 6, 7, 9), (0, 2, 3, 5, 6, 8, 10), (0, 1, 2, 5, 7, 8, 10)]
-SPAN = 11
+#: Items use the masks under the largest number of words that they reach. However the words that
+#: ``LEAST_SHARE`` lets differ are spread over a passage, one of these masks fits between them.
+MASKS = {12: [(0, 1, 2, 4, 5), (0, 1, 6, 8, 9), (0, 1, 3, 6, 7), (0, 1, 3, 10, 11)],
+         3: [(0, 1, 2), (0, 1, 3), (0, 2, 3)], 2: [(0, 1)], 1: [(0,)]}
 #: A passage counts if, of so many neighbouring words (or of the whole item, if it is shorter), this
 #: share stands at the same places.
 OVERLAP_WORDS, LEAST_SHARE = 20, 0.75
@@ -21,20 +23,29 @@ def words(text: Column) -> Column:
     return F.split(F.trim(F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}]+", " ")), " ")
 
 
-def _seeds(texts: DataFrame) -> DataFrame:
-    """One row per place of (id, words) where a mask fits, and mask: at, mask, seed (a hash)."""
-    hashed = texts.withColumn("coded", F.transform("words", lambda word: F.xxhash64(word)))
-    at = F.explode(F.when(F.size("words") >= SPAN, F.sequence(F.lit(0), F.size("words") - SPAN)))
-    seeds = [F.xxhash64(*[F.get("coded", F.col("at") + k) for k in mask]) for mask in MASKS]
+def _item_class(size: Column) -> Column:
+    """The key of ``MASKS`` for items of so many words."""
+    return F.coalesce(*[F.when(size >= least, least) for least in sorted(MASKS, reverse=True)])
+
+
+def _seeds(texts: DataFrame, classes: list[int]) -> DataFrame:
+    """One row per place of (id, words) and mask that fits there: at, class, mask, seed (a hash)."""
+    hashed = texts.where(F.get("words", F.lit(0)) != "").withColumn("coded", F.transform("words", lambda word: F.xxhash64(word)))
+    at = F.explode(F.sequence(F.lit(0), F.size("words") - 1))
+    seeds = [F.struct(F.lit(least).alias("class"), F.lit(i).alias("mask"), F.when(
+        F.col("at") + mask[-1] < F.size("coded"), F.xxhash64(F.lit(least), F.lit(i), *[F.get("coded", F.col("at") + k) for k in mask])).alias("seed"))
+        for least in classes for i, mask in enumerate(MASKS[least])]
     return (hashed.select("id", "words", "coded", at.alias("at"))
-            .select("id", "words", "at", F.posexplode(F.array(*seeds)).alias("mask", "seed")))
+            .select("id", "words", "at", F.inline(F.array(*seeds))).where("seed is not null"))
 
 
-def _best_overlap(item: Column, text: Column, size: Column) -> Column:
-    """Most equal words in any ``size`` neighbouring places of two aligned word lists."""
+def _best_overlap(item: Column, text: Column, size: Column, least: Column) -> Column:
+    """Most equal words in any ``size`` neighbouring places of two aligned word lists; NULL if all
+    places together have fewer than ``least``."""
     equal = F.zip_with(item, text, lambda a, b: F.when(a == b, 1).otherwise(0))
+    total = lambda places: F.aggregate(places, F.lit(0), lambda x, y: x + y)
     starts = F.sequence(F.lit(1), F.greatest(F.size(item) - size + 1, F.lit(1)))
-    return F.array_max(F.transform(starts, lambda s: F.aggregate(F.slice(equal, s, size), F.lit(0), lambda x, y: x + y)))
+    return F.when(total(equal) >= least, F.array_max(F.transform(starts, lambda s: total(F.slice(equal, s, size)))))
 
 
 def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -43,24 +54,28 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     Hashes of the test texts fill a filter of fixed size. Of the documents' places only those that
     pass it are joined with the hashes, together with the words around them, and compared word by
-    word. NULL texts, and texts and items with fewer than ``SPAN`` words, give no rows.
+    word. Texts and items that are NULL or have no words give no rows.
     """
-    items = save(_seeds(benchmark.select("id", words("text").alias("words"))), "benchmark-seeds")
+    tests = benchmark.select("id", words("text").alias("words")).where(F.get("words", F.lit(0)) != "")
+    own = _item_class(F.size("words"))
+    classes = sorted(r[0] for r in tests.select(own).distinct().collect()) or [max(MASKS)]
+    items = save(_seeds(tests, classes).where(F.col("class") == own), "benchmark-seeds")
     known = KeyFilter(items, "seed")
     around = OVERLAP_WORDS
-    places = _seeds(docs.select("id", words("text").alias("words")))
+    places = _seeds(docs.select("id", words("text").alias("words")), classes)
     hits = save(places.where(known.may_contain(F.col("seed"))).select(
-        "id", "at", "mask", "seed", F.least(F.col("at"), F.lit(around)).alias("before"),
-        F.slice("words", F.greatest(F.col("at") - around, F.lit(0)) + 1, 2 * around + SPAN).alias("near")), "seed-hits")
-    test = items.select("mask", "seed", F.col("id").alias("item_id"), F.col("at").alias("item_at"), F.col("words").alias("item"))
-    pairs = hits.join(test, ["mask", "seed"]).withColumn("back", F.least("before", "item_at"))
+        "id", "at", "class", "mask", "seed", F.least(F.col("at"), F.lit(around)).alias("before"),
+        F.slice("words", F.greatest(F.col("at") - around, F.lit(0)) + 1, F.least(F.col("at"), F.lit(around)) + around).alias("near")), "seed-hits")
+    test = items.select("class", "mask", "seed", F.col("id").alias("item_id"), F.col("at").alias("item_at"), F.col("words").alias("item"))
+    pairs = hits.join(test, ["class", "mask", "seed"]).withColumn("back", F.least("before", "item_at"))
     aligned = pairs.select(
         F.col("id").alias("doc_id"), "item_id", F.col("at").alias("word_at"), F.size("item").alias("item_size"),
-        F.slice("item", F.col("item_at") - F.col("back") + 1, F.col("back") + SPAN + around).alias("item_part"),
-        F.slice("near", F.col("before") - F.col("back") + 1, F.col("back") + SPAN + around).alias("doc_part"))
+        F.slice("item", F.col("item_at") - F.col("back") + 1, F.col("back") + around).alias("item_part"),
+        F.slice("near", F.col("before") - F.col("back") + 1, F.col("back") + around).alias("doc_part"))
     size = F.least(F.col("item_size"), F.lit(OVERLAP_WORDS))
-    return (aligned.withColumn("overlap", _best_overlap(F.col("item_part"), F.col("doc_part"), size))
-            .where(F.col("overlap") >= F.ceil(size * LEAST_SHARE)).groupBy("doc_id", "item_id")
+    least = F.ceil(size * LEAST_SHARE)
+    return (aligned.withColumn("overlap", _best_overlap(F.col("item_part"), F.col("doc_part"), size, least))
+            .where(F.col("overlap") >= least).groupBy("doc_id", "item_id")
             .agg(F.max("overlap").alias("overlap"), F.min("word_at").alias("word_at")))
 
 
