@@ -22,6 +22,8 @@ CLASSES = [
     ("random_text", r"[A-Za-z0-9+/_=-]{20,}", 3.6),
 ]
 WINDOW = 20
+#: Windows of a long candidate are scored in blocks of so many places.
+BLOCK = 4096
 
 #: Candidates that are no secrets: placeholders, counters and identifiers in the UUID format.
 ALLOWED = r"(?i)example|placeholder|dummy|changeme|your[_-]|x{6}|^[0-9_+=/-]+$|" \
@@ -53,20 +55,27 @@ def window_entropy(values: DataFrame) -> DataFrame:
 
     As the window slides, one character enters and one leaves. Each changes the sum of
     n * log2(n) over the window's character counts n by a step that depends on its own count only;
-    running sums of these steps give the entropy at every place.
+    running sums of these steps give the entropy at every place. Long values are cut into blocks that
+    overlap by ``WINDOW`` - 1 characters, and a digest stands for the value, so what is shuffled grows
+    with the length of a value and not with its square.
     """
-    chars = values.select("found", F.posexplode(F.split("found", "")).alias("at", "char"))
-    same = Window.partitionBy("found", "char").orderBy("at")
+    keyed = values.select("found", F.unhex(F.sha2("found", 256)).alias("key"))
+    starts = F.sequence(F.lit(0), F.greatest(F.length("found") - WINDOW, F.lit(0)), F.lit(BLOCK))
+    blocks = (keyed.select("key", "found", F.explode(starts).alias("block"))
+              .select("key", "block", F.substring("found", F.col("block") + 1, F.lit(BLOCK + WINDOW - 1)).alias("part")))
+    chars = blocks.select("key", "block", F.posexplode(F.split("part", "")).alias("at", "char"))
+    same = Window.partitionBy("key", "block", "char").orderBy("at")
     steps = chars.withColumns({"now": F.count("*").over(same.rangeBetween(1 - WINDOW, 0)),
                                "later": F.count("*").over(same.rangeBetween(0, WINDOW - 1))})
     weight = lambda n: n * F.log2(F.greatest(n, F.lit(1)))
     entering = weight(F.col("now")) - weight(F.col("now") - 1)
     leaving = weight(F.col("later")) - weight(F.col("later") - 1)
-    order = Window.partitionBy("found").orderBy("at")
+    order = Window.partitionBy("key", "block").orderBy("at")
     total = F.sum(entering).over(order) - F.coalesce(
         F.sum(leaving).over(order.rowsBetween(Window.unboundedPreceding, -WINDOW)), F.lit(0.0))
-    return (steps.select("found", "at", (F.log2(F.lit(float(WINDOW))) - total / WINDOW).alias("entropy"))
-            .where(F.col("at") >= WINDOW - 1).groupBy("found").agg(F.max("entropy").alias("entropy")))
+    best = (steps.select("key", "at", (F.log2(F.lit(float(WINDOW))) - total / WINDOW).alias("entropy"))
+            .where(F.col("at") >= WINDOW - 1).groupBy("key").agg(F.max("entropy").alias("entropy")))
+    return keyed.join(best, "key").select("found", "entropy")
 
 
 def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
