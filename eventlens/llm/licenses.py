@@ -17,11 +17,12 @@ from eventlens.sources import read_table
 @dataclass(frozen=True)
 class Template:
     """A licence text: its label, its words, and the key phrase that must stand in it unchanged.
-    Without a key phrase, all of its words must."""
+    Without a key phrase, all of its words must. A key phrase that ``names`` the licence is enough."""
 
     label: str
     words: str
     key: str = ""
+    names: bool = False
 
 
 #: Short names whose every occurrence counts, with the label each stands for.
@@ -35,27 +36,40 @@ NAMES = [
 #: Licence notices, found also where some words differ, and the label of each licence.
 NOTICES = [
     Template("gpl-3.0", "this work is licensed under the gnu general public license version 3",
-             "gnu general public license version 3"),
+             "gnu general public license version 3", names=True),
     Template("gpl-2.0", "this program is licensed under the gnu general public license version 2",
-             "gnu general public license version 2"),
-    Template("lgpl", "under the terms of the gnu lesser general public license", "gnu lesser general public license"),
-    Template("agpl", "under the terms of the gnu affero general public license", "gnu affero general public license"),
-    Template("apache-2.0", "licensed under the apache license version 2 0", "apache license version 2 0"),
-    Template("cc-by-nc-4.0", "licensed under cc by nc 4 0", "cc by nc 4 0"),
-    Template("cc-by-sa-4.0", "licensed under cc by sa 4 0", "cc by sa 4 0"),
+             "gnu general public license version 2", names=True),
+    *[Template(f"gpl-{n}.0", f"under the terms of the {key}", key, names=True) for n in (2, 3) for key in (
+        f"gnu general public license v{n}",
+        f"gnu general public license as published by the free software foundation version {n}",
+        f"gnu general public license as published by the free software foundation either version {n}")],
+    Template("lgpl", "under the terms of the gnu lesser general public license", "gnu lesser general public license", names=True),
+    Template("lgpl", "under the terms of the gnu library general public license", "gnu library general public license", names=True),
+    Template("agpl", "under the terms of the gnu affero general public license", "gnu affero general public license", names=True),
+    Template("apache-2.0", "licensed under the apache license version 2 0", "apache license version 2 0", names=True),
+    Template("cc-by-nc-4.0", "licensed under cc by nc 4 0", "cc by nc 4 0", names=True),
+    Template("cc-by-nc-4.0", "licensed under a creative commons attribution noncommercial 4 0 international license",
+             "creative commons attribution noncommercial 4 0", names=True),
+    Template("cc-by-sa-4.0", "licensed under cc by sa 4 0", "cc by sa 4 0", names=True),
+    Template("cc-by-sa-4.0", "licensed under a creative commons attribution sharealike 4 0 international license",
+             "creative commons attribution sharealike 4 0", names=True),
     Template("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software",
              "permission is hereby granted free of charge"),
     Template("bsd", "redistribution and use in source and binary forms with or without modification are permitted",
              "redistribution and use in source and binary forms"),
     Template("mpl-2.0", "this source code form is subject to the terms of the mozilla public license v 2 0",
-             "mozilla public license v 2 0"),
+             "mozilla public license v 2 0", names=True),
+    Template("mpl-2.0", "under the terms of the mozilla public license version 2 0", "mozilla public license version 2 0", names=True),
     Template("isc", "permission to use copy modify and or distribute this software for any purpose",
              "permission to use copy modify and or distribute"),
+    Template("isc", "permission to use copy modify and distribute this software for any purpose with or without fee is hereby granted",
+             "permission to use copy modify and distribute this software for any purpose"),
     Template("unlicense", "this is free and unencumbered software released into the public domain",
              "free and unencumbered software"),
 ]
 
-#: Rarest words of a notice whose places must agree, and the share of its words that must match.
+#: Further rare words of a key phrase, one of which must agree with the place of the rarest, and the
+#: share of a notice's words that must match if its key phrase does not name the licence.
 ANCHORS, LEAST_MATCH = 2, 0.7
 
 
@@ -92,10 +106,9 @@ class LicenceIndex:
             words = template.words.split()
             key = (template.key or template.words).split()
             start = next(i for i in range(len(words)) if words[i:i + len(key)] == key)
-            rarest = sorted(range(len(words)), key=lambda i: (frequencies.get(words[i], 0), i))
-            # The key phrase stands unchanged, so its rarest word is always there to be looked up.
-            first = next(i for i in rarest if start <= i < start + len(key))
-            anchors = [first] if not template.key else [first, *[i for i in rarest if i != first][:ANCHORS]]
+            # The key phrase stands unchanged, so its rarest words are always there to be looked up.
+            rarest = sorted(range(start, start + len(key)), key=lambda i: (frequencies.get(words[i], 0), i))
+            anchors = rarest[:1 + ANCHORS] if template.key else rarest[:1]
             self.templates.append((template, _hashes(template.words), start, len(key), anchors))
 
     def places(self, hashes: np.ndarray, doc: np.ndarray) -> Iterator[tuple[Template, np.ndarray, np.ndarray]]:
@@ -121,7 +134,7 @@ class LicenceIndex:
                 place = (origin + k).clip(0, len(hashes) - 1)
                 share += (hashes[place] == words[k]) & (doc[place] == doc[key]) & (place == origin + k)
             share /= len(words)
-            enough = share >= LEAST_MATCH
+            enough = (share >= LEAST_MATCH) | template.names
             yield template, key[enough], share[enough]
 
 
