@@ -1,56 +1,85 @@
-"""Structured Streaming forms of the jobs and helpers to run them exactly once."""
+"""Structured Streaming forms of the jobs and helpers to run them exactly once.
 
-from eventlens.streaming.jobs import (
+Each form takes streaming DataFrames (for example from :func:`eventlens.sources.stream_table`) and
+returns one, or a ``foreachBatch`` function, so the caller chooses trigger, checkpoint and sink.
+"""
+
+import sys
+
+from pyspark import cloudpickle
+
+from eventlens.streaming.alerts import alert_streams, read_alerts, start_alert_feed
+from eventlens.streaming.detectors import (
+    click_cap_stream,
+    login_fail_burst_stream,
+    login_fail_consecutive_stream,
+    order_timeout_stream,
+    reconcile_payments_stream,
+    retract_changelog_stream,
+    running_sum_stream,
+    temperature_jump_stream,
+    temperature_rising_stream,
+)
+from eventlens.streaming.orders import order_status_stream
+from eventlens.streaming.revisions import changed_url_counts_stream, read_revisions, revise_rankings
+from eventlens.streaming.runner import batch_folder_writer, run_available, start_every, tagged_batch_writer
+from eventlens.streaming.topics import sensor_topic_etl_stream
+from eventlens.streaming.windows import (
+    PASSING_CLICKS,
     capped_province_counts_stream,
     cdn_traffic_stream,
-    click_cap_stream,
     continuous_avg_stream,
-    hot_url_revisions_stream,
     item_window_counts_stream,
-    login_fail_consecutive_stream,
     marketing_by_channel_stream,
-    order_status_stream,
     page_views_stream,
     punctuated_window_min_stream,
     rank_each_batch,
-    retract_changelog_stream,
-    running_sum_stream,
-    sensor_topic_etl_stream,
     sensor_window_avg_stream,
     sensor_window_min_stream,
     sliding_count_stream,
-    temperature_jump_stream,
     unique_visitors_stream,
     url_view_counts_stream,
     windowed_word_count_stream,
 )
-from eventlens.streaming.runner import batch_folder_writer, run_available, start_every, tagged_batch_writer
+
+# Tasks receive this package's code with each query, so executors need no installed copy.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 __all__ = [
+    "PASSING_CLICKS",
+    "alert_streams",
+    "batch_folder_writer",
     "capped_province_counts_stream",
     "cdn_traffic_stream",
+    "changed_url_counts_stream",
     "click_cap_stream",
+    "continuous_avg_stream",
+    "item_window_counts_stream",
+    "login_fail_burst_stream",
+    "login_fail_consecutive_stream",
+    "marketing_by_channel_stream",
+    "order_status_stream",
+    "order_timeout_stream",
+    "page_views_stream",
     "punctuated_window_min_stream",
+    "rank_each_batch",
+    "read_alerts",
+    "read_revisions",
+    "reconcile_payments_stream",
     "retract_changelog_stream",
+    "revise_rankings",
+    "run_available",
     "running_sum_stream",
-    "login_fail_consecutive_stream",
-    "sensor_window_min_stream",
     "sensor_topic_etl_stream",
-    "unique_visitors_stream",
-    "page_views_stream",
     "sensor_window_avg_stream",
-    "continuous_avg_stream",
-    "hot_url_revisions_stream",
-    "item_window_counts_stream",
-    "marketing_by_channel_stream",
+    "sensor_window_min_stream",
     "sliding_count_stream",
-    "url_view_counts_stream",
-    "order_status_stream",
-    "rank_each_batch",
+    "start_alert_feed",
+    "start_every",
+    "tagged_batch_writer",
     "temperature_jump_stream",
+    "temperature_rising_stream",
+    "unique_visitors_stream",
+    "url_view_counts_stream",
     "windowed_word_count_stream",
-    "batch_folder_writer",
-    "tagged_batch_writer",
-    "run_available",
-    "start_every",
 ]

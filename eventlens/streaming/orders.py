@@ -34,6 +34,9 @@ def _order_processor(timeout: int, grace: int):
                 out.append((order_id, "pay_after_timeout", c, p))
                 reported = "paid"
         anchor = c if c is not None else p
+        if anchor is None:  # neither created nor paid
+            yield pd.DataFrame(out, columns=["order_id", "status", "create_time", "pay_time"])
+            return
         deadline = (anchor + timeout + grace) * 1000
         if reported is None and c is not None and p is None and deadline <= watermark:
             out.append((order_id, "timeout", c, None))

@@ -1,104 +1,71 @@
-"""Top URL rankings that are revised while late lines arrive within the allowed lateness."""
+"""URL rankings of sliding windows that are revised while late lines arrive.
+
+Spark keeps one count per window and URL in its state store. Each micro-batch hands on the counts
+that changed, and only those windows are ranked again. Counts never fall, so a URL can only enter a
+window's ranking in a batch that counts it; the ranking before the batch and the changed counts are
+therefore enough, and no task needs all URLs of a window.
+"""
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
-
-
-# Revising URL rankings ----------------------------------------------------------------------------
-
-REVISION_OUT = "window_end BIGINT, revision INT, url STRING, views BIGINT, rank INT"
-REVISION_STATE = ("ends ARRAY<BIGINT>, fired ARRAY<BOOLEAN>, revisions ARRAY<INT>, "
-                  "count_ends ARRAY<BIGINT>, count_urls ARRAY<STRING>, counts ARRAY<BIGINT>")
-REVISION_COLUMNS = ["window_end", "revision", "url", "views", "rank"]
-
-
-def _revision_processor(k: int, lateness: int):
-    def process(key, batches, state):
-        windows: dict[int, list] = {}
-        counts: dict[int, dict] = {}
-        if state.exists:
-            ends, fired, revisions, c_end, c_url, c_n = state.get
-            windows = {int(e): [bool(f), int(r)] for e, f, r in zip(ends, fired, revisions)}
-            for e, u, n in zip(c_end, c_url, c_n):
-                counts.setdefault(int(e), {})[u] = int(n)
-        watermark_s = state.getCurrentWatermarkMs() // 1000
-        changed = set()
-        if not state.hasTimedOut:
-            for pdf in batches:
-                if len(pdf):
-                    for (e, u), n in pdf.groupby(["window_end", "url"], dropna=False)["n"].sum().items():
-                        per = counts.setdefault(int(e), {})
-                        per[u] = per.get(u, 0) + int(n)
-                        windows.setdefault(int(e), [False, -1])
-                        changed.add(int(e))
-        out = []
-        for e, flags in sorted(windows.items()):
-            due = watermark_s + lateness >= e
-            if (not flags[0] and due) or (flags[0] and e in changed):
-                flags[0], flags[1] = True, flags[1] + 1
-                ranked = sorted(counts[e].items(), key=lambda x: (-x[1], x[0]))[:k]
-                out.extend((e, flags[1], u, n, i + 1) for i, (u, n) in enumerate(ranked))
-        for e in [e for e in windows if watermark_s >= e]:
-            del windows[e]
-            counts.pop(e, None)
-        if windows:
-            ends = sorted(windows)
-            flat = [(e, u, n) for e in ends for u, n in counts.get(e, {}).items()]
-            state.update((ends, [windows[e][0] for e in ends], [windows[e][1] for e in ends],
-                          [f[0] for f in flat], [f[1] for f in flat], [f[2] for f in flat]))
-            next_due = min((e if windows[e][0] else e - lateness) for e in ends)
-            state.setTimeoutTimestamp(max(next_due * 1000, state.getCurrentWatermarkMs() + 1))
-        elif state.exists:
-            state.remove()
-        yield pd.DataFrame(out, columns=REVISION_COLUMNS)
-
-    return process
-
-
-def _window_end_counts(size: int, slide: int):
-    """Per Arrow batch: expand each request time to its window ends and count per
-    ``(window_end, url)`` with numpy, so only counted rows leave the task."""
-
-    def run(batches):
-        per_row = size // slide
-        offsets = np.arange(per_row, dtype="int64") * slide
-        for pdf in batches:
-            if not len(pdf):
-                continue
-            t = pdf["t"].to_numpy(dtype="int64")
-            first = t - np.mod(t, slide) + slide
-            ends = (first[:, None] + offsets[None, :]).ravel()
-            urls = np.repeat(pdf["url"].to_numpy(dtype=object), per_row)
-            counted = pd.DataFrame({"window_end": ends, "url": urls}).groupby(
-                ["window_end", "url"], dropna=False).size().reset_index(name="n")
-            yield counted
-
-    return run
-
-
-def hot_url_revisions_stream(requests: DataFrame, k: int = 5, size: int = 600, slide: int = 5, delay: int = 1,
-                             lateness: int = 60) -> DataFrame:
-    """Top-``k`` URL rankings per sliding window, emitted when the window closes (watermark
-    with ``delay`` past its end) and re-emitted, with a higher ``revision``, whenever lines
-    arriving within ``lateness`` after that change its counts. Windows are evicted once the
-    lateness has passed.
-
-    Each micro-batch partition expands its requests to window ends and counts them per
-    ``(window_end, url)`` in one vectorised pass. The watermark is kept on the window end with
-    a delay of ``size + delay + lateness`` (a delay in effect rounded to whole slides). State is
-    keyed by a block of ``size`` seconds of window ends, so one group holds the URL counts of
-    ``size / slide`` neighbouring windows.
-    """
-    timed = requests.select("url", F.unix_seconds("ts").alias("t"))
-    counted = timed.mapInPandas(_window_end_counts(size, slide), "window_end BIGINT, url STRING, n BIGINT")
-    keyed = (counted.withColumn("end_ts", F.timestamp_seconds("window_end"))
-             .withColumn("block", F.expr(f"window_end div {size}"))
-             .withWatermark("end_ts", f"{size + delay + lateness} seconds"))
-    return (keyed.select("block", "window_end", "url", "n", "end_ts").groupBy("block")
-            .applyInPandasWithState(_revision_processor(k, lateness), REVISION_OUT, REVISION_STATE, "append",
-                                    GroupStateTimeout.EventTimeTimeout))
+
+from eventlens.operators.ranking import top_k
+
+RANKED = "window_end BIGINT, url STRING, views BIGINT, rank INT, revision INT, emitted BOOLEAN, seen BIGINT"
+
+
+def changed_url_counts_stream(requests: DataFrame, size: int = 600, slide: int = 5, delay: int = 1, lateness: int = 60) -> DataFrame:
+    """Counts per window and URL that changed, to be run in update mode with :func:`revise_rankings`.
+
+    A window takes lines until event time is ``delay + lateness`` seconds past its end."""
+    t = F.unix_seconds("ts")
+    first = t - F.pmod(t, F.lit(slide)) + F.lit(slide)
+    ends = requests.select("url", t.alias("t"), F.explode(F.sequence(first, first + F.lit(size - slide), F.lit(slide))).alias("window_end"))
+    timed = ends.withColumn("end_ts", F.timestamp_seconds("window_end")).withWatermark("end_ts", f"{size + delay + lateness} seconds")
+    return (timed.groupBy("window_end", "end_ts", "url").agg(F.count("*").alias("views"), F.max("t").alias("seen"))
+            .select("window_end", "url", "views", "seen"))
+
+
+def revise_rankings(path: str, k: int = 5, delay: int = 1, lateness: int = 60) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` function that ranks the top ``k`` URLs of each window once event time has passed
+    its end by ``delay``, as revision 0, and again with the next number whenever late lines change its counts.
+
+    Batch ``n`` writes ``<path>/batch_id=n``: the rankings that it emits and those of the windows still open,
+    from which the next batch goes on. A repeated batch overwrites its own folder."""
+    root = path.rstrip("/")
+
+    def rank(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        try:
+            before = batch.sparkSession.createDataFrame([], RANKED)
+            if batch_id:
+                before = batch.sparkSession.read.schema(RANKED).parquet(f"{root}/batch_id={batch_id - 1}")
+            seen = batch.select("seen").union(before.select("seen")).agg(F.max("seen")).first()[0]
+            closed = F.col("window_end") <= F.lit(seen).cast("bigint") - delay
+            over = F.col("window_end") <= F.col("seen") - (delay + lateness)
+            known = before.where(~over).select("window_end", "url", "views", "revision", F.lit(False).alias("changed"))
+            new = top_k(batch, ["window_end"], [F.col("views").desc(), F.col("url")], k).select(
+                "window_end", "url", "views", F.lit(None).cast("int").alias("revision"), F.lit(True).alias("changed"))
+            of_window = Window.partitionBy("window_end")
+            counts = (new.union(known).withColumn("revision", F.max("revision").over(of_window))
+                      .withColumn("changed", F.max("changed").over(of_window))
+                      .groupBy("window_end", "url", "revision", "changed").agg(F.max("views").alias("views")))
+            due = closed & (F.col("revision").isNull() | F.col("changed"))
+            ranked = top_k(counts, ["window_end"], [F.col("views").desc(), F.col("url")], k).select(
+                "window_end", "url", "views", "rank",
+                F.when(due, F.coalesce(F.col("revision") + 1, F.lit(0))).otherwise(F.col("revision")).alias("revision"),
+                due.alias("emitted"), F.lit(seen).cast("bigint").alias("seen"))
+            ranked.write.mode("overwrite").parquet(f"{root}/batch_id={batch_id}")
+        finally:
+            batch.unpersist()
+
+    return rank
+
+
+def read_revisions(spark: SparkSession, path: str) -> DataFrame:
+    """All rankings emitted so far: window_end, revision, url, views, rank."""
+    return spark.read.schema(RANKED).parquet(path).where("emitted").select("window_end", "revision", "url", "views", "rank")

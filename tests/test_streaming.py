@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from eventlens.plans import basics, sensors, traffic
 from eventlens.sinks.files import stream_text_by_bucket
 from eventlens.sources.tables import SCHEMAS, read_table, stream_table
-from eventlens.streaming import jobs, runner
+from eventlens import streaming as jobs
+from eventlens.streaming import runner
 
 FAR_FUTURE_S = 4_000_000_000  # an end-of-input marker time, far after every event
 
