@@ -3,7 +3,8 @@
 from eventlens.operators.arrival import with_prior_max
 from eventlens.operators.joins import band_join
 from eventlens.operators.ranking import top_k
-from eventlens.operators.sequence import greedy_spans, with_key_first, with_previous, with_running_sums
+from eventlens.operators.sequence import with_history, with_previous, with_running_sums
+from eventlens.operators.spans import timed_spans
 from eventlens.operators import udf
 from eventlens.operators.windows import sliding_agg, sliding_count, tumbling_start, window_range
 
@@ -11,8 +12,8 @@ __all__ = [
     "with_prior_max",
     "band_join",
     "top_k",
-    "greedy_spans",
-    "with_key_first",
+    "timed_spans",
+    "with_history",
     "with_previous",
     "with_running_sums",
     "sliding_agg",

@@ -43,117 +43,52 @@ def order_key(order: Sequence[str]) -> Column:
     return F.struct(*[F.col(o) for o in order])
 
 
-def with_previous(df: DataFrame, keys: Sequence[str], order: Sequence[str], cols: Sequence[str],
-                  bucket: Column, prefix: str = "prev_") -> DataFrame:
-    """Add ``prefix + c`` for each ``c`` in ``cols``: its value on the previous row of the key.
-
-    ``order`` lists ascending column names forming a total order within a key. The first row of
-    a key gets NULLs. Keys must not be NULL.
-    """
-    keys, order, cols = list(keys), list(order), list(cols)
-    base = df.withColumn(_B, bucket)
-    payload = F.struct(*[F.col(c).alias(c) for c in cols])
-    in_bucket = Window.partitionBy(*keys, _B).orderBy(*order)
-    rows = base.withColumn("_seq_prev", F.lag(payload).over(in_bucket))
-    key = order_key(order)
-    last = base.groupBy(*keys, _B).agg(*[F.max_by(F.col(c), key).alias(c) for c in cols])
-    carry = last.select(*keys, _B, F.lag(F.struct(*[F.col(c) for c in cols])).over(
-        Window.partitionBy(*keys).orderBy(_B)).alias("_seq_carry"))
-    joined = rows.join(carry, [*keys, _B], "left")
-    prev = F.coalesce(F.col("_seq_prev"), F.col("_seq_carry"))
-    for c in cols:
-        joined = joined.withColumn(prefix + c, prev.getField(c))
-    return joined.drop(_B, "_seq_prev", "_seq_carry")
-
-
-def with_running_sums(df: DataFrame, keys: Sequence[str], order: Sequence[str],
-                      sums: Mapping[str, Column], bucket: Column) -> DataFrame:
-    """Add one column per ``sums`` entry: the running sum of that expression per key, up to and
-    including the current row, in ``order``. A sum over only NULLs is NULL.
-
-    Use exact types (integers, decimals) so the result does not depend on the summation order.
-    """
-    keys, order = list(keys), list(order)
-    names = list(sums)
-    base = df.withColumn(_B, bucket)
-    for i, n in enumerate(names):
-        base = base.withColumn(f"_seq_v{i}", sums[n])
-    upto = Window.partitionBy(*keys, _B).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    rows = base
-    for i, _ in enumerate(names):
-        rows = rows.withColumn(f"_seq_in{i}", F.sum(f"_seq_v{i}").over(upto))
-    totals = base.groupBy(*keys, _B).agg(*[F.sum(f"_seq_v{i}").alias(f"_seq_t{i}") for i in range(len(names))])
-    earlier = Window.partitionBy(*keys).orderBy(_B).rowsBetween(Window.unboundedPreceding, -1)
-    carry = totals.select(*keys, _B, *[F.sum(f"_seq_t{i}").over(earlier).alias(f"_seq_c{i}")
-                                       for i in range(len(names))])
-    joined = rows.join(carry, [*keys, _B], "left")
-    for i, n in enumerate(names):
-        inb, car = F.col(f"_seq_in{i}"), F.col(f"_seq_c{i}")
-        joined = joined.withColumn(
-            n, F.when(inb.isNull() & car.isNull(), F.lit(None))
-            .otherwise(F.coalesce(inb, F.lit(0)) + F.coalesce(car, F.lit(0))).cast(
-                rows.schema[f"_seq_in{i}"].dataType))
-    drop = [_B] + [f"_seq_{p}{i}" for p in ("v", "in", "c") for i in range(len(names))]
-    return joined.drop(*drop)
-
-
-def with_key_first(df: DataFrame, keys: Sequence[str], order: Sequence[str], cols: Sequence[str],
-                   prefix: str = "first_") -> DataFrame:
-    """Add ``prefix + c``: the value of ``c`` on the first row of the key in ``order``.
-
-    Computed as a per-key minimum (partial aggregation, skew-safe) joined back by key.
-    """
-    keys, order, cols = list(keys), list(order), list(cols)
-    key = order_key(order)
-    first = df.groupBy(*keys).agg(*[F.min_by(F.col(c), key).alias(prefix + c) for c in cols])
-    return df.join(first, keys, "left")
+def with_history(df: DataFrame, keys: Sequence[str], order: Sequence[str], bucket: Column, previous: Sequence[str] = (),
+                 sums: Mapping[str, Column] | None = None, first: Sequence[str] = ()) -> DataFrame:
+    """Add what came before each row of its key, with one shuffle of the rows for all of it:
 
+    * ``prev_<c>`` for each ``c`` in ``previous``: the value on the row before, NULL on the first row;
+    * one column per entry of ``sums``: the running sum of its expression up to and including the row,
+      NULL while it has met only NULLs;
+    * ``first_<c>`` for each ``c`` in ``first``: the value on the key's first row.
 
-_SPAN = "struct<start:bigint,start_id:bigint,last:bigint,n:bigint>"
-
-
-def greedy_spans(df: DataFrame, keys: Sequence[str], time_col: str, id_col: str, span: int,
-                 bucket: Column) -> DataFrame:
-    """Cut each key's events into fixed-length spans opened greedily.
-
-    Walking a key's events in ``(time, id)`` order, an event outside the open span opens a new
-    span ``[time, time + span]``; events inside it (end included) join it. Returns one row per
-    span: ``*keys, span_start, span_start_id, span_last, span_events``.
-
-    Events are first collapsed to one row per key and time value (their count and first id),
-    so the work after that aggregate is bounded by the distinct times of a key, not by how many
-    events a hot key sends. A time more than ``span`` after its predecessor always opens a
-    span, so the times are cut at such gaps into independent chains, and each chain is folded
-    in order by an array aggregate. Keys and their time buckets are spread over tasks.
+    ``order`` lists ascending column names forming a total order within a key. Keys must not be NULL. Sum exact
+    types (integers, decimals), so that the result does not depend on the order of additions.
     """
-    keys = list(keys)
-    times = df.groupBy(*keys, time_col).agg(F.count(F.lit(1)).alias("_gs_n"), F.min(id_col).alias(id_col))
-    prev = with_previous(times, keys, [time_col], [time_col], bucket, prefix="_gs_prev_")
-    gap = (F.col(f"_gs_prev_{time_col}").isNull()
-           | (F.col(time_col) > F.col(f"_gs_prev_{time_col}") + F.lit(span))).cast("long")
-    chained = with_running_sums(prev, keys, [time_col], {"_gs_chain": gap}, bucket)
-    chains = chained.groupBy(*keys, "_gs_chain").agg(F.array_sort(F.collect_list(
-        F.struct(F.col(time_col).alias("t"), F.col(id_col).alias("i"), F.col("_gs_n").alias("n")))).alias("_gs_ev"))
-    empty = F.array().cast(f"array<{_SPAN}>")
-    init = F.struct(F.lit(None).cast("bigint").alias("start"), F.lit(None).cast("bigint").alias("start_id"),
-                    F.lit(None).cast("bigint").alias("last"), F.lit(0).cast("bigint").alias("n"),
-                    empty.alias("done"))
-
-    def current(acc):
-        return F.struct(acc["start"].alias("start"), acc["start_id"].alias("start_id"),
-                        acc["last"].alias("last"), acc["n"].alias("n"))
-
-    def step(acc, ev):
-        inside = acc["start"].isNotNull() & (ev["t"] <= acc["start"] + F.lit(span))
-        closed = F.when(acc["start"].isNull(), acc["done"]).otherwise(F.concat(acc["done"], F.array(current(acc))))
-        return F.when(inside, F.struct(acc["start"].alias("start"), acc["start_id"].alias("start_id"),
-                                       ev["t"].alias("last"), (acc["n"] + ev["n"]).alias("n"), acc["done"].alias("done"))
-                      ).otherwise(F.struct(ev["t"].alias("start"), ev["i"].alias("start_id"), ev["t"].alias("last"),
-                                           ev["n"].alias("n"), closed.alias("done")))
-
-    def finish(acc):
-        return F.concat(acc["done"], F.array(current(acc)))
-
-    spans = chains.select(*keys, F.explode(F.aggregate("_gs_ev", init, step, finish)).alias("_gs"))
-    return spans.select(*keys, F.col("_gs.start").alias("span_start"), F.col("_gs.start_id").alias("span_start_id"),
-                        F.col("_gs.last").alias("span_last"), F.col("_gs.n").alias("span_events"))
+    keys, order, previous, first, sums = list(keys), list(order), list(previous), list(first), dict(sums or {})
+    values = {n: f"_sum{i}" for i, n in enumerate(sums)}
+    rows = df.withColumns({_B: bucket, **{v: sums[n] for n, v in values.items()}}).repartition(*keys, _B)
+    key = order_key(order)
+    last = [F.max_by(c, key).alias(f"_last{i}") for i, c in enumerate(previous)]
+    start = [F.min_by(c, key).alias(f"_first{i}") for i, c in enumerate(first)]
+    summary = rows.groupBy(*keys, _B).agg(F.count("*").alias("_rows"), *last, *start, *[F.sum(v).alias(v) for v in values.values()])
+    in_key = Window.partitionBy(*keys).orderBy(_B)
+    earlier = in_key.rowsBetween(Window.unboundedPreceding, -1)
+    carry = summary.select(
+        *keys, _B, *[F.lag(f"_last{i}").over(in_key).alias(f"_last{i}") for i in range(len(previous))],
+        *[F.first(f"_first{i}").over(in_key).alias(f"first_{c}") for i, c in enumerate(first)],
+        *[F.sum(v).over(earlier).alias(f"{v}_before") for v in values.values()])
+    in_bucket = Window.partitionBy(*keys, _B).orderBy(*order)
+    upto = in_bucket.rowsBetween(Window.unboundedPreceding, 0)
+    rows = rows.withColumns({
+        "_place": F.row_number().over(in_bucket), **{f"prev_{c}": F.lag(c).over(in_bucket) for c in previous},
+        **{f"{v}_here": F.sum(v).over(upto) for v in values.values()}})
+    out = rows.join(carry, [*keys, _B], "left")
+    out = out.withColumns({f"prev_{c}": F.when(F.col("_place") == 1, F.col(f"_last{i}")).otherwise(F.col(f"prev_{c}"))
+                           for i, c in enumerate(previous)}) if previous else out
+    for n, v in values.items():
+        here, before = F.col(f"{v}_here"), F.col(f"{v}_before")
+        total = F.coalesce(here, F.lit(0)) + F.coalesce(before, F.lit(0))
+        out = out.withColumn(n, F.when(here.isNotNull() | before.isNotNull(), total).cast(rows.schema[f"{v}_here"].dataType))
+    return out.drop(_B, "_place", *[f"_last{i}" for i in range(len(previous))],
+                    *[v + end for v in values.values() for end in ("", "_here", "_before")])
+
+
+def with_previous(df: DataFrame, keys: Sequence[str], order: Sequence[str], cols: Sequence[str], bucket: Column) -> DataFrame:
+    """Add ``prev_<c>`` for each ``c`` in ``cols``; see :func:`with_history`."""
+    return with_history(df, keys, order, bucket, previous=cols)
+
+
+def with_running_sums(df: DataFrame, keys: Sequence[str], order: Sequence[str], sums: Mapping[str, Column], bucket: Column) -> DataFrame:
+    """Add the running sums of the expressions in ``sums``; see :func:`with_history`."""
+    return with_history(df, keys, order, bucket, sums=sums)

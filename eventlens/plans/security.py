@@ -11,7 +11,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlens.functions.time import utc_day
-from eventlens.operators.sequence import greedy_spans, with_previous, with_running_sums
+from eventlens.operators.sequence import with_history, with_previous
+from eventlens.operators.spans import timed_spans
 from eventlens.sources.tables import read_table
 
 BUCKET_SECONDS = 60  # time buckets per user: a hot user is spread over one task per active minute
@@ -57,8 +58,7 @@ def login_takeovers(events: DataFrame, within: int = 2, bucket_seconds: int = BU
     """
     closes = (F.col("event_type") != "fail").cast("long")
     order = ["epoch_s", "seq"]
-    runs = with_running_sums(events, ["user_id"], order, {"closed": closes}, _bucket(bucket_seconds))
-    runs = with_previous(runs, ["user_id"], order, ["event_type", "epoch_s"], _bucket(bucket_seconds))
+    runs = with_history(events, ["user_id"], order, _bucket(bucket_seconds), previous=["event_type", "epoch_s"], sums={"closed": closes})
     fail, success = F.col("event_type") == "fail", F.col("event_type") == "success"
     rapid = fail & (F.col("prev_event_type") == "fail") & (F.col("epoch_s") - F.col("prev_epoch_s") < within)
     found = runs.groupBy("user_id", (F.col("closed") - closes).alias("run")).agg(
@@ -74,21 +74,10 @@ def login_fail_burst(events: DataFrame, min_fails: int = 2, span: int = 2,
                      bucket_seconds: int = BUCKET_SECONDS) -> DataFrame:
     """Bursts of failures: a failure outside any open burst opens one over ``[t, t + span]``;
     failures inside join it; a non-failure inside cancels it. Closed, uncancelled bursts with
-    at least ``min_fails`` failures are reported.
-
-    Non-failures cut the user's events into segments (running count of non-failures); the
-    non-failure that ends a segment cancels the segment's last burst when it falls inside it.
-    """
-    base = events.select("user_id", "seq", "epoch_s", (F.col("event_type") == "fail").alias("is_fail"))
-    seg = with_running_sums(base, ["user_id"], ["epoch_s", "seq"],
-                            {"segment": (~F.col("is_fail")).cast("long")}, _bucket(bucket_seconds))
-    fails = seg.where("is_fail").select("user_id", "segment", "epoch_s", "seq")
-    bursts = greedy_spans(fails, ["user_id", "segment"], "epoch_s", "seq", span, _bucket(bucket_seconds))
-    stops = seg.where(~F.col("is_fail")).select("user_id", (F.col("segment") - 1).alias("segment"),
-                                                 F.col("epoch_s").alias("stop_time"))
-    judged = bursts.join(stops, ["user_id", "segment"], "left")
-    cancelled = F.col("stop_time").isNotNull() & (F.col("stop_time") <= F.col("span_start") + span)
-    return judged.where(~cancelled & (F.col("span_events") >= min_fails)).select(
+    at least ``min_fails`` failures are reported."""
+    is_fail = F.col("event_type") == "fail"
+    bursts = timed_spans(events, ["user_id"], "epoch_s", "seq", is_fail, ~is_fail, span, bucket_seconds)
+    return bursts.where(~F.col("stopped") & (F.col("span_events") >= min_fails)).select(
         "user_id", F.col("span_start_id").alias("first_seq"), F.col("span_start").alias("first_fail_time"),
         F.col("span_last").alias("last_fail_time"), F.col("span_events").alias("fails"))
 

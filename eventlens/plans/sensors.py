@@ -17,7 +17,8 @@ from eventlens.functions.parsing import field, is_decimal_text, is_integer_text,
 from eventlens.functions.text import double_text
 from eventlens.functions.time import utc_day, utc_text
 from eventlens.operators.arrival import with_prior_max
-from eventlens.operators.sequence import greedy_spans, order_key, with_key_first, with_previous, with_running_sums
+from eventlens.operators.sequence import order_key, with_history, with_previous, with_running_sums
+from eventlens.operators.spans import timed_spans
 from eventlens.operators.windows import sliding_agg, tumbling_start
 from eventlens.sources.tables import read_table
 
@@ -142,9 +143,8 @@ def sensor_running_reduce(readings: DataFrame, bucket_ms: int = BUCKET_MS) -> Da
     """Rolling fold: the first reading passes unchanged; the k-th gives the first time + k - 1
     and its own temperature + 10."""
     r = readings.where(F.col("temperature").isNotNull())
-    r = with_running_sums(r, ["sensor_id"], ["epoch_ms", "seq"], {"_k": F.lit(1).cast("long")}, _bucket(bucket_ms))
-    r = with_key_first(r, ["sensor_id"], ["epoch_ms", "seq"], ["epoch_ms"], prefix="_first_")
-    return r.select("seq", "sensor_id", (F.col("_first_epoch_ms") + F.col("_k") - 1).alias("epoch_ms"),
+    r = with_history(r, ["sensor_id"], ["epoch_ms", "seq"], _bucket(bucket_ms), sums={"_k": F.lit(1).cast("long")}, first=["epoch_ms"])
+    return r.select("seq", "sensor_id", (F.col("first_epoch_ms") + F.col("_k") - 1).alias("epoch_ms"),
                     F.when(F.col("_k") == 1, F.col("temperature")).otherwise(F.col("temperature") + 10.0)
                     .alias("temperature"))
 
@@ -257,24 +257,15 @@ def temperature_rising(readings: DataFrame, delay_ms: int = 5_000, bucket_ms: in
     """Alert when a rise is not followed by a drop within ``delay_ms``.
 
     A strict rise arms a timer at ``t + delay_ms`` unless one is armed; a strict drop disarms
-    it; a reading at the deadline is handled before the timer; firing disarms. Drops cut a
-    sensor's readings into runs, the arming times of a run are the greedy spans of its rises,
-    and a timer fires unless the drop that ends the run comes at or before its deadline.
-    Pending timers fire at the end of input.
+    it; a reading at the deadline is handled before the timer; firing disarms. So a rise opens a
+    span of ``delay_ms``, and an alert is a span that no drop stops. Pending timers fire at the end
+    of input.
     """
     r = readings.where(F.col("temperature").isNotNull()).select("sensor_id", "seq", "epoch_ms", "temperature")
     p = with_previous(r, ["sensor_id"], ["epoch_ms", "seq"], ["temperature"], _bucket(bucket_ms))
     t, prev = F.col("temperature").cast(EXACT), F.col("prev_temperature").cast(EXACT)
-    p = p.withColumn("_rise", prev.isNotNull() & (t > prev)).withColumn("_drop", prev.isNotNull() & (t < prev))
-    runs = with_running_sums(p, ["sensor_id"], ["epoch_ms", "seq"], {"run": F.col("_drop").cast("long")},
-                             _bucket(bucket_ms))
-    arms = greedy_spans(runs.where("_rise").select("sensor_id", "run", "epoch_ms", "seq"), ["sensor_id", "run"],
-                        "epoch_ms", "seq", delay_ms, _bucket(bucket_ms))
-    ends = runs.where("_drop").select("sensor_id", (F.col("run") - 1).alias("run"), F.col("epoch_ms").alias("end_ms"))
-    fired = arms.join(ends, ["sensor_id", "run"], "left").where(
-        F.col("end_ms").isNull() | (F.col("end_ms") > F.col("span_start") + delay_ms))
-    return fired.select("sensor_id", F.col("span_start").alias("armed_at"),
-                        (F.col("span_start") + delay_ms).alias("fired_at"))
+    armed = timed_spans(p, ["sensor_id"], "epoch_ms", "seq", t > prev, t < prev, delay_ms, bucket_ms).where(~F.col("stopped"))
+    return armed.select("sensor_id", F.col("span_start").alias("armed_at"), (F.col("span_start") + delay_ms).alias("fired_at"))
 
 
 def sensor_alert_digest(readings: DataFrame, jump_threshold: float = 10.0, freezing: float = 32.0,
