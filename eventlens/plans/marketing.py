@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from eventlens.functions.time import utc_day
 from eventlens.operators.arrival import with_prior_max
 from eventlens.operators.ranking import top_k
+from eventlens.operators.sequence import with_history
 from eventlens.operators.windows import sliding_count
 from eventlens.sources.tables import read_table
 
@@ -48,6 +49,25 @@ def channel_install_funnel(app_marketing: DataFrame) -> DataFrame:
                           F.when(F.col("clicks") > 0, F.col("installs") / F.col("clicks")).alias("install_rate"))
 
 
+def install_attribution(app_marketing: DataFrame, bucket_ms: int = 600_000) -> DataFrame:
+    """Installs per UTC day, channel of the user's last click before the install, and own channel.
+
+    A click at the same millisecond counts, however old the last click is; of several clicks at one time, the
+    smaller channel gets the credit. Without any click the credited channel is NULL. Clicks and installs of a user
+    are walked together in time buckets, so a busy user is spread over tasks.
+    """
+    clicks = (app_marketing.where("behavior = 'CLICK' and channel is not null").groupBy("user_id", "epoch_ms")
+              .agg(F.min("channel").alias("click_channel")))
+    installs = app_marketing.where("behavior = 'INSTALL'").groupBy("user_id", "epoch_ms", "channel").agg(F.count("*").alias("installs"))
+    both = (clicks.select("user_id", "epoch_ms", F.lit(0).cast("long").alias("kind"), "click_channel",
+                          F.lit(None).cast("string").alias("install_channel"), F.lit(None).cast("long").alias("installs"))
+            .union(installs.select("user_id", "epoch_ms", F.lit(1), F.lit(None), "channel", "installs")))
+    walked = with_history(both, ["user_id"], ["epoch_ms", "kind"], F.expr(f"epoch_ms div {int(bucket_ms)}"), latest=["click_channel"])
+    return (walked.where("kind = 1").groupBy(utc_day(F.col("epoch_ms"), "ms").alias("day"),
+                                             F.col("latest_click_channel").alias("click_channel"), "install_channel")
+            .agg(F.sum("installs").alias("installs")))
+
+
 def click_cap(clicks: DataFrame, cap: int = 100) -> DataFrame:
     """Number each user's clicks per ad and UTC day in ``(epoch_s, seq)`` order and tag them.
 
@@ -110,6 +130,10 @@ def channel_install_funnel_job(spark: SparkSession, folder: str) -> DataFrame:
     return channel_install_funnel(read_table(spark, folder, "app_marketing"))
 
 
+def install_attribution_job(spark: SparkSession, folder: str) -> DataFrame:
+    return install_attribution(read_table(spark, folder, "app_marketing"))
+
+
 def click_cap_filter_job(spark: SparkSession, folder: str) -> DataFrame:
     return click_cap_filter(read_table(spark, folder, "ad_clicks"))
 

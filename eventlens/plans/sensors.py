@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventlens.functions.parsing import field, is_decimal_text, is_integer_text, split_fields, strip_control
@@ -236,6 +236,22 @@ def sensor_window_punctuated(readings: DataFrame, marker: str = "sensor_1", size
     return mins.select("sensor_id", (F.col("window_end") - size).alias("window_start"), "window_end", "min_temperature")
 
 
+def sensor_hourly_series(readings: DataFrame, step: int = 3_600_000) -> DataFrame:
+    """The last temperature of every hour from a sensor's first to its last reading, and the hour's readings.
+
+    A silent hour repeats the hour before it, however long the silence lasts. Readings are first reduced to one row
+    per sensor and hour; each of these rows then fills the gap to the next one.
+    """
+    hours = (readings.where(F.col("temperature").isNotNull()).groupBy("sensor_id", tumbling_start(F.col("epoch_ms"), step).alias("hour"))
+             .agg(F.max_by("temperature", order_key(["epoch_ms", "seq"])).alias("temperature"), F.count("*").alias("n")))
+    following = F.lead("hour").over(Window.partitionBy("sensor_id").orderBy("hour"))
+    until = F.coalesce(following - step, F.col("hour"))
+    filled = hours.withColumn("until", until).select(
+        "sensor_id", "hour", F.explode(F.sequence("hour", "until", F.lit(step).cast("long"))).alias("hour_start"), "temperature", "n")
+    return filled.select("sensor_id", "hour_start", "temperature",
+                         F.when(F.col("hour_start") == F.col("hour"), F.col("n")).otherwise(0).alias("readings"))
+
+
 # Alerts -------------------------------------------------------------------------------------
 
 def temperature_jump(readings: DataFrame, threshold: float = 10.0, initial: float | None = None,
@@ -358,6 +374,10 @@ def sensor_document_index_job(spark: SparkSession, folder: str) -> DataFrame:
     return sensor_documents(_readings(spark, folder))
 
 
+def sensor_hourly_series_job(spark: SparkSession, folder: str) -> DataFrame:
+    return sensor_hourly_series(_readings(spark, folder))
+
+
 def sensor_window_avg_job(spark: SparkSession, folder: str) -> DataFrame:
     return sensor_window_avg(_readings(spark, folder))
 

@@ -163,6 +163,25 @@ def visitor_sessions(user_behavior: DataFrame, gap: int = 1800, bucket_seconds:
             .drop("session"))
 
 
+def items_bought_together(user_behavior: DataFrame, k: int = 3, share: int = 1000) -> DataFrame:
+    """For every purchased item the ``k`` other items that most of its buyers also bought.
+
+    Repeated purchases of a user count once. A heavy buyer's items are dealt into parts of about ``share`` items, and
+    each part meets all items of the buyer in a task of its own, so no task holds all pairs of one buyer.
+    """
+    bought = user_behavior.where("behavior = 'buy' and user_id is not null").select("user_id", "item_id").distinct()
+    parts = (F.floor(F.col("items") / share) + 1).cast("int")
+    sized = bought.join(bought.groupBy("user_id").agg(F.count("*").alias("items")), "user_id").where("items > 1")
+    ones = sized.select("user_id", F.pmod(F.xxhash64("item_id"), parts).cast("int").alias("part"), "item_id")
+    others = sized.select("user_id", F.explode(F.sequence(F.lit(0), parts - 1)).alias("part"), F.col("item_id").alias("other_item_id"))
+    pairs = (ones.join(others, ["user_id", "part"]).where("item_id < other_item_id").groupBy("item_id", "other_item_id")
+             .agg(F.count("*").alias("shared_buyers")))
+    both = pairs.select(F.explode(F.array(F.struct("item_id", "other_item_id"), F.struct(
+        F.col("other_item_id").alias("item_id"), F.col("item_id").alias("other_item_id")))).alias("pair"), "shared_buyers")
+    ranked = top_k(both.select("pair.*", "shared_buyers"), ["item_id"], [F.col("shared_buyers").desc(), F.col("other_item_id")], k)
+    return ranked.select("item_id", "rank", "other_item_id", "shared_buyers")
+
+
 def visitor_retention(user_behavior: DataFrame) -> DataFrame:
     """How many of each day's new visitors have a view on each later UTC day (0: the first day).
 
@@ -252,6 +271,10 @@ def visitor_sessions_job(spark: SparkSession, folder: str) -> DataFrame:
     return visitor_sessions(read_table(spark, folder, "user_behavior"))
 
 
+def items_bought_together_job(spark: SparkSession, folder: str) -> DataFrame:
+    return items_bought_together(read_table(spark, folder, "user_behavior"))
+
+
 def visitor_retention_job(spark: SparkSession, folder: str) -> DataFrame:
     return visitor_retention(read_table(spark, folder, "user_behavior"))
 
