@@ -18,8 +18,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from eventlens.plans import basics, marketing, payments, security, sensors, traffic, weblog
 from eventlens.session import CLUSTER_CONF, build_session
+from eventlens.streaming import updates
 
-MODULES = (traffic, weblog, marketing, security, payments, sensors, basics)
+MODULES = (traffic, weblog, marketing, security, payments, sensors, basics, updates)
 
 
 def jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:

@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from eventlens.functions.parsing import field, is_integer_text, split_fields
+from eventlens.sinks.files import write_csv
+from eventlens.sinks.outputs import new_folder, set_aside
 from eventlens.sources.tables import read_table
 from eventlens.sources.text import read_text
 
@@ -181,8 +183,9 @@ def _student_lines(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "student_lines")
 
 
-def student_jdbc_append_job(spark: SparkSession, folder: str) -> DataFrame:
-    return student_table_rows(_student_lines(spark, folder))
+def student_jdbc_append_job(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Rows for the ``student`` table; invalid lines are set aside with their line id."""
+    return set_aside(parse_student_lines(_student_lines(spark, folder)), "students", out).select("name", "age")
 
 
 def student_age_sum_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -205,10 +208,6 @@ def word_count_delimited_job(spark: SparkSession, folder: str) -> DataFrame:
     return word_count_delimited(read_table(spark, folder, "socket_lines"))
 
 
-def windowed_word_count_job(spark: SparkSession, folder: str) -> DataFrame:
-    return windowed_word_count(read_table(spark, folder, "socket_lines"))
-
-
 def sales_by_customer_job(spark: SparkSession, folder: str) -> DataFrame:
     return sales_by_customer(sales_log(read_table(spark, folder, "orders")))
 
@@ -218,9 +217,12 @@ def inner_join_job(spark: SparkSession, folder: str) -> DataFrame:
                       big_order_counts(read_table(spark, folder, "orders")))
 
 
-def full_outer_join_job(spark: SparkSession, folder: str) -> DataFrame:
-    return full_outer_join(building_customers(read_table(spark, folder, "customer")),
-                           big_order_counts(read_table(spark, folder, "orders")))
+def full_outer_join_job(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Write the join as CSV and return it."""
+    joined = full_outer_join(building_customers(read_table(spark, folder, "customer")),
+                             big_order_counts(read_table(spark, folder, "orders")))
+    write_csv(joined, out or new_folder(joined, "customer-orders"))
+    return joined
 
 
 def cross_join_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -10,6 +10,7 @@ from eventlens.operators.arrival import with_prior_max
 from eventlens.operators.ranking import top_k
 from eventlens.operators.sequence import with_history
 from eventlens.operators.windows import sliding_count
+from eventlens.sinks.outputs import deliver
 from eventlens.sources.tables import read_table
 
 HOUR_MS = 3_600_000
@@ -89,7 +90,11 @@ def click_cap_filter(clicks: DataFrame, cap: int = 100) -> DataFrame:
 
 def click_blacklist(clicks: DataFrame, cap: int = 100) -> DataFrame:
     """One warning per user, ad and day, on the first click over the cap."""
-    return (click_cap(clicks, cap).where(F.col("output") == "blacklist")
+    return _warnings(click_cap(clicks, cap), cap)
+
+
+def _warnings(capped: DataFrame, cap: int = 100) -> DataFrame:
+    return (capped.where(F.col("output") == "blacklist")
             .select("user_id", "ad_id", "day", "seq", "epoch_s",
                     F.lit(f"Click over {cap} times today.").alias("msg")))
 
@@ -109,8 +114,11 @@ def ad_clicks_by_province(clicks: DataFrame, cap: int = 100, size: int = 3600, s
     The watermark is the largest event time of all earlier clicks (capped or not), so it is
     computed before the cap; a window ending at ``e`` accepts a click while ``e > M``.
     """
-    timed = with_prior_max(clicks, "seq", F.col("epoch_s"), "seen")
-    passing = click_cap(timed, cap).where(F.col("output") == "pass")
+    return _province_counts(click_cap(with_prior_max(clicks, "seq", F.col("epoch_s"), "seen"), cap), size, slide)
+
+
+def _province_counts(capped: DataFrame, size: int = 3600, slide: int = 5) -> DataFrame:
+    passing = capped.where(F.col("output") == "pass")
     counts = sliding_count(passing, "epoch_s", ["province"], size, slide,
                            lower_bound=F.col("seen"), out_col="clicks")
     return counts.select((F.col("window_end") - size).alias("window_start"), "window_end", "province", "clicks")
@@ -138,13 +146,16 @@ def click_cap_filter_job(spark: SparkSession, folder: str) -> DataFrame:
     return click_cap_filter(read_table(spark, folder, "ad_clicks"))
 
 
-def click_blacklist_job(spark: SparkSession, folder: str) -> DataFrame:
-    return click_blacklist(read_table(spark, folder, "ad_clicks"))
+def click_blacklist_job(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Warnings, written next to the passing clicks."""
+    return _warnings(deliver(click_cap(read_table(spark, folder, "ad_clicks")), "output", "capped-clicks", out))
 
 
 def ad_bot_suspects_job(spark: SparkSession, folder: str) -> DataFrame:
     return ad_bot_suspects(read_table(spark, folder, "ad_clicks"))
 
 
-def ad_clicks_by_province_job(spark: SparkSession, folder: str) -> DataFrame:
-    return ad_clicks_by_province(read_table(spark, folder, "ad_clicks"))
+def ad_clicks_by_province_job(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Counts of the passing clicks, which are written next to the blacklist warnings."""
+    timed = with_prior_max(read_table(spark, folder, "ad_clicks"), "seq", F.col("epoch_s"), "seen")
+    return _province_counts(deliver(click_cap(timed), "output", "capped-clicks", out))

@@ -20,6 +20,8 @@ from eventlens.operators.arrival import with_prior_max
 from eventlens.operators.sequence import order_key, with_history, with_previous, with_running_sums
 from eventlens.operators.spans import timed_spans
 from eventlens.operators.windows import sliding_agg, tumbling_start
+from eventlens.sinks.files import write_outputs
+from eventlens.sinks.outputs import deliver, new_folder, set_aside
 from eventlens.sources.tables import read_table
 
 BUCKET_MS = 60_000  # time buckets per sensor: a hot sensor is spread over one task per active minute
@@ -314,8 +316,10 @@ def _lines(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "sensor_lines")
 
 
-def ingest_sensor_lines_job(spark: SparkSession, folder: str) -> DataFrame:
-    return ingest_sensor_lines(_lines(spark, folder))
+def ingest_sensor_lines_job(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Typed readings; invalid messages are set aside with their offset."""
+    return (set_aside(parse_sensor_lines(_lines(spark, folder)), "sensor-lines", out)
+            .select("msg_offset", "published_at", "sensor_id", "epoch_s", "temperature"))
 
 
 def sensor_topic_etl_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -326,24 +330,27 @@ def union_sensor_feeds_job(spark: SparkSession, folder: str) -> DataFrame:
     return union_sensor_feeds(_readings(spark, folder), _lines(spark, folder))
 
 
-def time_bucketed_files_job(spark: SparkSession, folder: str) -> DataFrame:
-    return time_bucketed(_lines(spark, folder))
+def time_bucketed_files_job(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Write the messages as text, one folder per minute, and return them with their folder."""
+    tagged = time_bucketed(_lines(spark, folder))
+    write_outputs(tagged.select("bucket", "line").repartition("bucket"), "bucket", out or new_folder(tagged, "minutes"), "text")
+    return tagged
 
 
 def sensor_health_merge_job(spark: SparkSession, folder: str) -> DataFrame:
     return sensor_health_merge(_readings(spark, folder))
 
 
-def temperature_split_select_job(spark: SparkSession, folder: str) -> DataFrame:
-    return temperature_split_select(_readings(spark, folder))
+def temperature_split_select_job(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    return deliver(temperature_split_select(_readings(spark, folder)), "label", "temperature-labels", out)
 
 
-def freezing_alert_copy_job(spark: SparkSession, folder: str) -> DataFrame:
-    return freezing_alert_copy(_readings(spark, folder))
+def freezing_alert_copy_job(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    return deliver(freezing_alert_copy(_readings(spark, folder)), "output", "freezing-copies", out)
 
 
-def freezing_alert_divert_job(spark: SparkSession, folder: str) -> DataFrame:
-    return freezing_alert_divert(_readings(spark, folder))
+def freezing_alert_divert_job(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    return deliver(freezing_alert_divert(_readings(spark, folder)), "output", "freezing-diverted", out)
 
 
 def sensor_running_sum_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -354,10 +361,6 @@ def sensor_running_reduce_job(spark: SparkSession, folder: str) -> DataFrame:
     return sensor_running_reduce(_readings(spark, folder))
 
 
-def sensor_continuous_avg_job(spark: SparkSession, folder: str) -> DataFrame:
-    return sensor_continuous_avg(_readings(spark, folder))
-
-
 def sensor_retract_changelog_job(spark: SparkSession, folder: str) -> DataFrame:
     return sensor_retract_changelog(_readings(spark, folder))
 

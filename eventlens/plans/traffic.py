@@ -15,6 +15,7 @@ from eventlens.functions.time import utc_day
 from eventlens.operators.ranking import top_k
 from eventlens.operators.sequence import with_previous, with_running_sums
 from eventlens.operators.windows import sliding_count, tumbling_start
+from eventlens.sinks.outputs import deliver
 from eventlens.sources.tables import read_table
 
 HOUR = 3600
@@ -279,8 +280,9 @@ def visitor_retention_job(spark: SparkSession, folder: str) -> DataFrame:
     return visitor_retention(read_table(spark, folder, "user_behavior"))
 
 
-def modulo_route_job(spark: SparkSession, folder: str) -> DataFrame:
-    return route_summary(modulo_route(read_table(spark, folder, "user_behavior")))
+def modulo_route_job(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Write each bucket's rows to its own folder and sum up what was written."""
+    return route_summary(deliver(modulo_route(read_table(spark, folder, "user_behavior")), "bucket", "routes", out))
 
 
 def behavior_messages_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -17,6 +17,7 @@ from eventlens.operators.arrival import with_prior_max
 from eventlens.operators.ranking import top_k
 from eventlens.operators.sequence import with_running_sums
 from eventlens.operators.windows import sliding_count, tumbling_start
+from eventlens.sinks.outputs import set_aside
 from eventlens.sources.tables import read_table
 
 ACCESS_TIME_PATTERN = "dd/MM/yyyy:HH:mm:ss"
@@ -148,8 +149,10 @@ def cdn_domain_hourly_top(events: DataFrame, k: int = 3, size: int = 3600) -> Da
 
 # Jobs ----------------------------------------------------------------------------------------
 
-def ingest_access_log_job(spark: SparkSession, folder: str) -> DataFrame:
-    return ingest_access_log(read_table(spark, folder, "access_lines"))
+def ingest_access_log_job(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Write the typed requests to a table, invalid lines next to it, and return the requests."""
+    return (set_aside(parse_access_lines(read_table(spark, folder, "access_lines")), "access-log", out)
+            .select("line_id", "ip", "user_id", "ts", "method", "url"))
 
 
 def url_view_counts_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -160,17 +163,23 @@ def hot_urls_job(spark: SparkSession, folder: str) -> DataFrame:
     return hot_urls(url_view_counts_job(spark, folder))
 
 
-def ingest_cdn_log_job(spark: SparkSession, folder: str) -> DataFrame:
+def _cdn_events(spark: SparkSession, folder: str) -> DataFrame:
     return ingest_cdn_log(read_table(spark, folder, "cdn_lines"))
 
 
+def ingest_cdn_log_job(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Error-level events; invalid lines are set aside with their line id."""
+    parsed = parse_cdn_lines(read_table(spark, folder, "cdn_lines"))
+    return set_aside(parsed.where("not valid or level = 'E'"), "cdn-log", out).select("line_id", "ts", "domain", "traffic")
+
+
 def cdn_traffic_job(spark: SparkSession, folder: str) -> DataFrame:
-    return cdn_traffic(ingest_cdn_log_job(spark, folder))
+    return cdn_traffic(_cdn_events(spark, folder))
 
 
 def cdn_count_window_avg_job(spark: SparkSession, folder: str) -> DataFrame:
-    return count_window_avg(ingest_cdn_log_job(spark, folder), "domain", "line_id", "traffic", 2)
+    return count_window_avg(_cdn_events(spark, folder), "domain", "line_id", "traffic", 2)
 
 
 def cdn_domain_hourly_top_job(spark: SparkSession, folder: str) -> DataFrame:
-    return cdn_domain_hourly_top(ingest_cdn_log_job(spark, folder))
+    return cdn_domain_hourly_top(_cdn_events(spark, folder))

@@ -49,10 +49,11 @@ def stream_table(spark: SparkSession, folder: str, name: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
     """Read table ``name`` as a stream of its Parquet files, with the fixed schema.
 
-    New files dropped into ``<folder>/<name>.parquet/`` are picked up as new micro-batches.
+    New files dropped into ``<folder>/<name>.parquet/`` are picked up as new micro-batches. A table may
+    also be a single file, which Spark takes as a stream only if a pattern names it.
     """
     use_utc(spark)
     reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(table_path(folder, name))
+    return reader.parquet(f"{folder.rstrip('/')}/{name}[.]parquet")

@@ -24,6 +24,7 @@ from eventlens.streaming.orders import order_status_stream
 from eventlens.streaming.revisions import changed_url_counts_stream, read_revisions, revise_rankings
 from eventlens.streaming.runner import batch_folder_writer, run_available, start_every, tagged_batch_writer
 from eventlens.streaming.topics import sensor_topic_etl_stream
+from eventlens.streaming.visitors import count_visitors, first_views_stream, read_visitors
 from eventlens.streaming.windows import (
     PASSING_CLICKS,
     capped_province_counts_stream,
@@ -54,6 +55,8 @@ __all__ = [
     "changed_url_counts_stream",
     "click_cap_stream",
     "continuous_avg_stream",
+    "count_visitors",
+    "first_views_stream",
     "item_window_counts_stream",
     "login_fail_burst_stream",
     "login_fail_consecutive_stream",
@@ -65,6 +68,7 @@ __all__ = [
     "rank_each_batch",
     "read_alerts",
     "read_revisions",
+    "read_visitors",
     "reconcile_payments_stream",
     "retract_changelog_stream",
     "revise_rankings",
