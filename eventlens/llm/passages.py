@@ -96,17 +96,16 @@ def sort_suffixes(first: np.ndarray, strings: np.ndarray) -> np.ndarray:
 
 def _span_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """What each row's document must give up around an anchor; rows come sorted by anchor."""
-    held = None
+    held: list = []
     for batch in _and_end(batches):
-        parts = [b for b in (held, batch) if b is not None]
+        parts = held + ([] if batch is None else [batch])
         if not parts:
             return
-        table = pa.Table.from_batches(parts).combine_chunks()
+        table = pa.Table.from_batches(parts)
         anchor = table.column("anchor").to_numpy()
         cut = len(anchor) if batch is None else int(np.searchsorted(anchor, anchor[-1], "left"))
         ready = table.slice(0, cut)
-        rest = table.slice(cut).to_batches()
-        held = rest[0] if rest else None
+        held = table.slice(cut).to_batches()
         if len(ready):
             yield _spans(ready)
 

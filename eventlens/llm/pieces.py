@@ -44,6 +44,8 @@ class Vocabulary:
         model = sentencepiece_model_pb2.ModelProto()
         with open(path, "rb") as file:
             model.ParseFromString(file.read())
+        if model.normalizer_spec.precompiled_charsmap or model.normalizer_spec.remove_extra_whitespaces:
+            raise ValueError(f"{path} normalises texts before it splits them, which is not supported")
         kinds = model.SentencePiece
         normal = [(i, p) for i, p in enumerate(model.pieces) if p.type in (kinds.NORMAL, kinds.USER_DEFINED)]
         found = cls([p.piece for _, p in normal], np.array([i for i, _ in normal], np.int32),

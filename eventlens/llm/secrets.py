@@ -41,13 +41,13 @@ def _matches(docs: DataFrame) -> DataFrame:
     """All matches with their places: id, kind, start, end (exclusive, in characters), found."""
     patterns = [(k, p) for k, p, _ in FORMATS] + [(k, p) for k, p, _ in CLASSES]
     kinds = F.array_compact(F.array(*[_pieces(k, p, F.col("text")) for k, p in patterns]))
-    rows = (docs.select("id", F.explode(kinds).alias("k"))
-            .select("id", "k.kind", F.posexplode(F.arrays_zip("k.found", "k.gaps")).alias("at", "m"))
+    rows = (docs.select("id", F.monotonically_increasing_id().alias("row"), F.explode(kinds).alias("k"))
+            .select("id", "row", "k.kind", F.posexplode(F.arrays_zip("k.found", "k.gaps")).alias("at", "m"))
             .where("m.found is not null")
-            .select("id", "kind", "at", "m.found", F.length("m.gaps").alias("gap"), F.length("m.found").alias("size")))
-    before = Window.partitionBy("id", "kind").orderBy("at")
+            .select("id", "row", "kind", "at", "m.found", F.length("m.gaps").alias("gap"), F.length("m.found").alias("size")))
+    before = Window.partitionBy("row", "kind").orderBy("at")
     end = F.sum(F.col("gap") + F.col("size")).over(before)
-    return rows.select("id", "kind", (end - F.col("size")).alias("start"), end.alias("end"), "found")
+    return rows.select("id", "kind", (end - F.col("size")).alias("start"), end.alias("end"), "found").distinct()
 
 
 def window_entropy(values: DataFrame) -> DataFrame:
@@ -83,7 +83,8 @@ def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
 
     Known formats always count. A random-looking string counts if it holds both letters and digits,
     any ``WINDOW`` neighbouring characters reach the entropy of its class, and the allow-list does
-    not name it. Kinds may overlap. NULL and empty texts have no secrets.
+    not name it. Kinds may overlap. NULL and empty texts have no secrets. Rows that share an id
+    are searched on their own, and what they have in common is reported once.
     """
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).where("text is not null")
     matches = save(_matches(texts), "secret-matches")

@@ -104,6 +104,8 @@ def learn(examples: DataFrame) -> ToxicityModel:
 
     counts = {bool(r.toxic): r.n for r in examples.groupBy("toxic").agg(F.count("*").alias("n")).collect()}
     toxic, clean = counts.get(True, 0), counts.get(False, 0)
+    if not toxic:
+        return ToxicityModel({}, [], slope=0.0, offset=-10.0)
     shares = [(F.col(c) + 0.5) / (n + 1.0) for c, n in (("bad", toxic), ("good", clean))]
     pooled = (F.col("bad") + F.col("good") + 1.0) / (toxic + clean + 2.0)
     z = (shares[0] - shares[1]) / F.sqrt(pooled * (1 - pooled) * (1 / (toxic + 1) + 1 / (clean + 1)))

@@ -8,6 +8,7 @@ import uuid
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
+from urllib.parse import quote
 
 import pyarrow as pa
 import pyarrow.fs
@@ -29,7 +30,9 @@ RECORD_SCHEMA = ("record_id string, record_type string, target_uri string, refer
 
 
 def _open_folder(uri: str) -> tuple[pyarrow.fs.FileSystem, str]:
-    return pyarrow.fs.FileSystem.from_uri(uri if "://" in uri else f"file://{uri.removeprefix('file:')}")
+    """File system and path of a folder as Spark names it: a plain path, ``file:``, ``hdfs://``, ``s3a://`` and so on."""
+    uri = uri if "://" in uri else f"file://{uri.removeprefix('file:')}"
+    return pyarrow.fs.FileSystem.from_uri(quote(uri.replace("s3a://", "s3://", 1), safe=":/@?=&%"))
 
 
 def payload_digest(payload: bytes) -> str:
@@ -181,7 +184,8 @@ def read_warc(files: DataFrame, range_bytes: int = RANGE_BYTES, payloads: bool =
 
     starts = F.sequence(F.lit(0).cast("long"), F.greatest(F.col("bytes") - 1, F.lit(0)), F.lit(range_bytes).cast("long"))
     ranges = files.select("path", "bytes", F.explode(starts).alias("start"))
-    return ranges.repartition("path", "start").mapInArrow(read, RECORD_SCHEMA)
+    # Without a number Spark would merge these few small rows into one task, which then reads all archives.
+    return ranges.repartition(max(1, ranges.count()), "path", "start").mapInArrow(read, RECORD_SCHEMA)
 
 
 def archive_pages(pages: DataFrame, folder: str) -> DataFrame:

@@ -17,11 +17,14 @@ STEP, MIX = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD6E8FEB86659FD93)
 _LETTERS = np.random.default_rng(7).integers(1, 2**63, 256, dtype=np.uint64) | np.uint64(1)
 
 
+_SEPARATOR = 255
+
+
 def _fold(separator) -> np.ndarray:
-    """Byte table: A-Z in lower case, separators as 0, other bytes unchanged."""
+    """Byte table: A-Z in lower case, separators as a byte that UTF-8 never uses, others unchanged."""
     table = np.arange(256, dtype=np.uint8)
     table[65:91] += 32
-    table[[b for b in range(256) if separator(b)]] = 0
+    table[[b for b in range(256) if separator(b)]] = _SEPARATOR
     return table
 
 
@@ -71,7 +74,7 @@ def hash_words(texts: pa.Array, table: np.ndarray) -> Words:
     """Split and hash every whole text; equal words have equal hashes in every task."""
     data, starts = text_bytes(texts)
     folded = table[data]
-    inside = folded != 0
+    inside = folded != _SEPARATOR
     edge = np.zeros(len(data) + 1, bool)
     edge[starts] = True
     begin = inside & (edge[:-1] | ~np.concatenate([[False], inside[:-1]]))
