@@ -16,6 +16,10 @@ from pyspark.sql.streaming import StatefulProcessor
 from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 
 
+STATE_STORE = ("spark.sql.streaming.stateStore.providerClass",
+               "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+
+
 class Detector:
     """What to do with the events of one key.
 
@@ -108,6 +112,9 @@ def timed(events: DataFrame, keys: Sequence[str], time_ms: Column, seq: Column,
 
 
 def detect(timed_events: DataFrame, keys: Sequence[str], detector: Detector) -> DataFrame:
-    """Run ``detector`` over each key of a stream made by :func:`timed`, or of a union of several."""
+    """Run ``detector`` over each key of a stream made by :func:`timed`, or of a union of several.
+
+    Timers need Spark's RocksDB state store, so the session uses it from then on for queries that start anew."""
+    timed_events.sparkSession.conf.set(*STATE_STORE)
     event = StructType([timed_events.schema[c] for c in ("_time", "_seq", *detector.reads)])
     return timed_events.groupBy(*keys).transformWithState(_OrderedEvents(detector, event), detector.emits, "append", "eventTime")
