@@ -8,7 +8,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventlens.llm.storage import save
+from eventlens.llm.storage import KeyFilter, save
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -40,7 +40,7 @@ def components(links: DataFrame) -> DataFrame:
 
 
 def link_candidates(members: DataFrame, content: Callable[[DataFrame], DataFrame], linked: Callable[[DataFrame], DataFrame],
-                    finer: Callable[[DataFrame], DataFrame]) -> DataFrame:
+                    finer: Callable[[DataFrame], DataFrame], alike: str = "true") -> DataFrame:
     """Connected components (item, root) of the true links between items that share a bucket.
 
     ``members`` has (bucket, item), ``content`` adds the content of some items as (item, content),
@@ -49,11 +49,14 @@ def link_candidates(members: DataFrame, content: Callable[[DataFrame], DataFrame
     copies, then with another one. This joins large groups of copies at a cost that grows with their
     size, not its square. What is then still apart is joined with members of other components by finer
     keys: ``finer`` gives (item, key, size, least, most) for some contents, and linked items have a
-    key in common under which their sizes lie within each other's ``least`` and ``most``.
+    key in common under which their sizes lie within each other's ``least`` and ``most``. Further columns
+    of ``finer`` serve ``alike``, a cheap condition on both sides (named with _a and _b) that holds for
+    all linked items; only pairs that meet it leave the join.
     """
-    shared = (members.groupBy("bucket").agg(F.min("item").alias("low"), F.max("item").alias("high"), F.count("*").alias("company"))
-              .where("low < high"))
-    open_members = save(members.join(shared, "bucket").select("bucket", "item", "company").distinct(), "bucket-members")
+    shared = save(members.groupBy("bucket").agg(F.min("item").alias("low"), F.max("item").alias("high"), F.count("*").alias("company"))
+                  .where("low < high").select("bucket", "company"), "shared-buckets")
+    in_shared = KeyFilter(shared, "bucket").may_contain(F.col("bucket"))
+    open_members = save(members.where(in_shared).distinct().join(shared, "bucket").select("bucket", "item", "company"), "bucket-members")
     contents = save(content(open_members.select("item").distinct()), "contents")
     company = open_members.groupBy("item").agg((-F.sum("company")).alias("order"))
     checked = links = None
@@ -82,16 +85,14 @@ def link_candidates(members: DataFrame, content: Callable[[DataFrame], DataFrame
     roots = apart.select("item", "root").distinct()
     keys = save(finer(contents.join(roots, "item", "left_semi")).where("most >= least").join(roots, "item"), "finer-keys")
     classes = F.explode(F.sequence(_size_class("least"), _size_class("most")))
-    ones = keys.join(minor, "item", "left_semi").select("key", *[F.col(c).alias(f"{c}_a") for c in _BOUNDED], classes.alias("class"))
-    others = keys.select("key", *[F.col(c).alias(f"{c}_b") for c in _BOUNDED], _size_class("size").alias("class"))
-    possible = F.expr("root_a != root_b and size_b between least_a and most_a and size_a between least_b and most_b")
+    described = [c for c in keys.columns if c != "key"]
+    ones = keys.join(minor, "item", "left_semi").select("key", *[F.col(c).alias(f"{c}_a") for c in described], classes.alias("class"))
+    others = keys.select("key", *[F.col(c).alias(f"{c}_b") for c in described], _size_class("size").alias("class"))
+    possible = F.expr(f"root_a != root_b and size_b between least_a and most_a and size_a between least_b and most_b and {alike}")
     check(ones.join(others, ["key", "class"]).where(possible).select(F.col("item_a").alias("a"), F.col("item_b").alias("b")))
     return save(components(links), "roots")
 
 
-_BOUNDED = ["item", "root", "size", "least", "most"]
-
-
 def _size_class(size: str) -> Column:
     """Sizes in steps of a tenth, so that a join meets only similar ones."""
     return F.floor(F.log(F.greatest(F.col(size), F.lit(1))) / math.log(1.1))

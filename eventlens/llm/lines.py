@@ -17,10 +17,13 @@ from eventlens.sources import read_table
 EDITS = 2
 #: Shorter lines are copies only if they are equal, since two edits can change what they say.
 LEAST_CHARS = 40
+#: Places of one line are dealt to so many tasks when its repeats are removed.
+SHARES = 16
 
 
-def segment_keys(line: Column, size: Column) -> Column:
-    """Keys under which a line is filed, so that any two lines within ``EDITS`` share one.
+def segment_keys(line: Column, size: Column) -> tuple[Column, Column]:
+    """Keys of a line's own segments, and those that it looks up; any two lines within ``EDITS`` share
+    one that is an own key of at least one of them.
 
     A line is cut into ``EDITS`` + 1 segments of almost equal length. Two edits leave one segment
     whole, so a line also looks up its substrings that can be a segment of an equally long or a
@@ -28,7 +31,7 @@ def segment_keys(line: Column, size: Column) -> Column:
     A key is a hash of that length, the segment's number and its text.
     """
     parts = EDITS + 1
-    keys = []
+    own, probes = [], []
     for less in range(EDITS + 1):
         other = size - less
         width, longer = F.floor(other / parts), other % parts
@@ -37,8 +40,22 @@ def segment_keys(line: Column, size: Column) -> Column:
             length = width + F.when(longer >= parts - i, 1).otherwise(0)
             for shift in range(max(-i, less - (EDITS - i)), min(i, less + EDITS - i) + 1):
                 text = F.substring(line, (start + shift).cast("int"), length.cast("int"))
-                keys.append(F.xxhash64(other, F.lit(i), text))
-    return F.array(*keys)
+                (probes if less or shift else own).append(F.xxhash64(other, F.lit(i), text))
+    return F.array(*own), F.array(*probes)
+
+
+def _letters(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add to each (item, content) which of 64 classes of characters occur an odd number of times.
+
+    An edit changes at most two of these bits, so lines within ``EDITS`` differ in few of them, while
+    lines that differ in a word mostly differ in more.
+    """
+    for batch in batches:
+        lines = batch.column("content").to_pylist()
+        codes = np.frombuffer("".join(lines).encode("utf-32-le", "surrogatepass"), np.uint32)
+        starts = np.cumsum([0, *(len(line) for line in lines)])[:-1]
+        odd = np.bitwise_xor.reduceat(np.left_shift(np.int64(1), (codes & 63).astype(np.int64)), starts) if lines else []
+        yield batch.append_column("letters", pa.array(odd, pa.int64()))
 
 
 def _codes(lines: list[str], width: int, fill: int) -> np.ndarray:
@@ -92,49 +109,66 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield batch.select(["a", "b"]).filter(pa.array(kept))
 
 
-def _after_first(places: DataFrame, group: str) -> DataFrame:
-    """The places (id, at) of each group but its first."""
-    first = (places.groupBy(group).agg(F.min(F.struct("id", "at")).alias("first"), F.count("*").alias("n"))
-             .where("n > 1").drop("n"))
-    return places.join(first, group).where(F.struct("id", "at") != F.col("first")).select("id", "at")
+def _after_first(places: DataFrame) -> DataFrame:
+    """The places (id, at) of each group but its first; ``group`` is a 64-bit key.
+
+    Only groups of more than one place are joined. Their places are spread over ``SHARES`` tasks,
+    so that a very common line does not fall to one of them."""
+    first = save(places.groupBy("group").agg(F.min(F.struct("id", "at")).alias("first"), F.count("*").alias("n"))
+                 .where("n > 1").drop("n"), "first-places")
+    share = F.pmod(F.xxhash64("id", "at"), F.lit(SHARES)).cast("int")
+    repeated = places.where(KeyFilter(first, "group").may_contain(F.col("group"))).withColumn("share", share)
+    shared = first.withColumn("share", F.explode(F.sequence(F.lit(0), F.lit(SHARES - 1))))
+    return repeated.join(shared, ["group", "share"]).where(F.struct("id", "at") != F.col("first")).select("id", "at")
 
 
-def repeated_lines(docs: DataFrame) -> DataFrame:
+def repeated_lines(docs: DataFrame, least_chars: int = LEAST_CHARS) -> DataFrame:
     """Lines of (id, text) that are copies of an earlier one, as (id, drop: their numbers from 0).
 
     Lines within ``EDITS`` of each other, directly or over others, form a group. Its line in the
     document with the smallest id stays, there the first one. Lines are told apart by 64-bit hashes.
-    Lines under ``LEAST_CHARS`` form a group only with equal lines. Blank lines always stay: they
+    Lines under ``least_chars`` form a group only with equal lines. Blank lines always stay: they
     part paragraphs.
     """
     every = (docs.select("id", F.posexplode(F.split("text", "\n")).alias("at", "line"))
-             .withColumn("size", F.length("line")))
-    lines = every.where(F.col("size") >= LEAST_CHARS).withColumn("item", F.xxhash64("line"))
-    short = every.where((F.col("size") < LEAST_CHARS) & F.col("line").rlike(r"\S")).select("id", "at", "line")
+             .where(F.col("line").rlike(r"\S") | (F.length("line") >= least_chars))
+             .select("id", "at", "line", F.length("line").alias("size"), F.xxhash64("line").alias("item")))
+    lines = every.where(F.col("size") >= least_chars)
 
     def texts(items: DataFrame) -> DataFrame:
         wanted = KeyFilter(items, "item")
         return (lines.where(wanted.may_contain(F.col("item"))).join(items, "item", "left_semi")
                 .groupBy("item").agg(F.min("line").alias("content")))
 
-    members = lines.select("item", F.explode(segment_keys(F.col("line"), F.col("size"))).alias("bucket"))
-    size = F.length("content")
-    near = link_candidates(members, texts, lambda pairs: pairs.mapInArrow(_compare, "a long, b long"), lambda contents: contents.select(
-        "item", F.explode(segment_keys(F.col("content"), size)).alias("key"), size.alias("size"), (size - EDITS).alias("least"),
-        (size + EDITS).alias("most")))
-    places = save(lines.select("id", "at", "item").join(near, "item", "left")
-                  .select("id", "at", F.coalesce("root", "item").alias("root")), "line-places")
-    again = _after_first(places, "root").union(_after_first(short, "line"))
+    def keys(contents: DataFrame) -> DataFrame:
+        size = F.length("content")
+        return (contents.mapInArrow(_letters, "item long, content string, letters long")
+                .select("item", F.explode(F.concat(*segment_keys(F.col("content"), size))).alias("key"), size.alias("size"),
+                        (size - EDITS).alias("least"), (size + EDITS).alias("most"), "letters"))
+
+    own, probes = segment_keys(F.col("line"), F.col("size"))
+    filed = KeyFilter(lines.select(F.explode(own).alias("key")), "key")
+    members = (lines.select("item", F.posexplode(F.concat(own, probes)).alias("number", "bucket"))
+               .where((F.col("number") <= EDITS) | filed.may_contain(F.col("bucket"))).drop("number"))
+    near = link_candidates(members, texts, lambda pairs: pairs.mapInArrow(_compare, "a long, b long"), keys,
+                           f"bit_count(letters_a ^ letters_b) <= {2 * EDITS}")
+    linked = KeyFilter(near, "item").may_contain(F.col("item"))
+    places = every.select("id", "at", "item").where(linked).join(near, "item", "left").select(
+        "id", "at", F.coalesce("root", "item").alias("group"))
+    again = _after_first(places.union(every.where(~linked).select("id", "at", F.col("item").alias("group"))))
     return save(again.groupBy("id").agg(F.collect_set("at").alias("drop")), "repeated-lines")
 
 
-def deduplicate_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def deduplicate_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", least_chars: int = LEAST_CHARS) -> DataFrame:
     """Remove repeated lines from the texts; adds ``n_dropped``, the number of lines removed.
 
+    Lines of ``least_chars`` characters or more also go if they are within ``EDITS`` of an earlier
+    line; shorter ones only if they are equal to one.
+
     Documents without repeated lines, among them those with NULL or empty texts, stay as they are.
     A document whose lines all go keeps an empty text. Ids are whole numbers without repeats.
     """
-    drop = repeated_lines(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")))
+    drop = repeated_lines(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")), least_chars)
     drop = drop.select(F.col("id").alias(id_col), F.col("drop").alias("_drop"))
     touched = KeyFilter(drop.select(F.xxhash64(id_col).alias("key")), "key").may_contain(F.xxhash64(id_col))
     docs = docs.drop("n_dropped")

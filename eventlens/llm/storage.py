@@ -21,32 +21,45 @@ def save(df: DataFrame, label: str) -> DataFrame:
 
 
 class KeyFilter:
-    """A Bloom filter over 64-bit keys with a fixed size, built and probed by SQL expressions.
+    """A Bloom filter over 64-bit keys, built and probed by SQL expressions.
 
-    It drops most rows without a partner before a join shuffles them. Its size never grows with
-    the data; the more keys it holds, the more rows pass, and the join that follows decides.
+    It drops most rows without a partner before a join shuffles them. It grows with its keys, so that
+    about one foreign key in a hundred passes, up to ``MOST_BITS`` (8 MB in every task), which lets
+    one in fifteen pass at ten million keys. Beyond that more rows pass, and the join that follows decides.
     """
 
-    def __init__(self, keys: DataFrame, column: str, log2_bits: int = 23):
-        self.log2_bits = log2_bits
-        words = 1 << (log2_bits - 6)
-        bits = (keys.select(F.explode(F.array(*self._slots(F.col(column)))).alias("slot"))
-                .groupBy(F.shiftright("slot", 6).alias("word"))
-                .agg(F.bit_or(F.expr("shiftleft(1L, cast(slot & 63 as int))")).alias("bits")))
-        dense = (keys.sparkSession.range(0, words, 1, 1).withColumnRenamed("id", "word")
-                 .join(bits, "word", "left")
-                 .agg(F.array_sort(F.collect_list(F.struct("word", F.coalesce("bits", F.lit(0)).alias("bits"))))
-                      .getField("bits").alias("bits")))
-        self.bits = save(dense, "key-filter")
-
-    def _slots(self, key: Column) -> list[Column]:
-        low = (1 << self.log2_bits) - 1
-        return [key.bitwiseAND(low), F.shiftrightunsigned(key, 64 - self.log2_bits)]
+    #: Base-2 logarithm of the number of bits, at most.
+    MOST_BITS = 26
+
+    def __init__(self, keys: DataFrame, column: str):
+        sparse = save(self._words(keys.select(F.explode(F.array(*self._slots(F.col(column), self.MOST_BITS))).alias("slot"))
+                                  .select(F.shiftright("slot", 6).alias("word"),
+                                          F.expr("shiftleft(1L, cast(slot & 63 as int))").alias("bits"))), "key-bits")
+        held = sparse.agg(F.sum(F.bit_count("bits"))).first()[0] or 0
+        self.log2_bits = min(self.MOST_BITS, max(12, (8 * held).bit_length()))
+        words = 1 << (self.log2_bits - 6)
+        folded = self._words(sparse.select(F.col("word").bitwiseAND(words - 1).alias("word"), "bits"))
+        part = (keys.sparkSession.range(words).withColumnRenamed("id", "word").join(folded, "word", "left")
+                .groupBy(F.shiftright("word", 10).alias("part"))
+                .agg(F.array_sort(F.collect_list(F.struct("word", F.coalesce("bits", F.lit(0)).alias("bits"))))
+                     .getField("bits").alias("bits")))
+        self.bits = save(part.agg(F.flatten(F.array_sort(F.collect_list(F.struct("part", "bits"))).getField("bits")).alias("bits")),
+                         "key-filter")
+
+    @staticmethod
+    def _words(bits: DataFrame) -> DataFrame:
+        return bits.groupBy("word").agg(F.bit_or("bits").alias("bits"))
+
+    @staticmethod
+    def _slots(key: Column, log2_bits: int) -> list[Column]:
+        """Two places of a key; those of a smaller filter are the low bits of those of a larger one."""
+        low = (1 << log2_bits) - 1
+        return [key.bitwiseAND(low), F.shiftrightunsigned(key, 32).bitwiseAND(low)]
 
     def may_contain(self, key: Column) -> Column:
         """False only for keys that were not in the filter."""
         bits = self.bits.scalar()
         tests = [F.get(bits, F.shiftright(slot, 6).cast("int"))
                  .bitwiseAND(F.call_function("shiftleft", F.lit(1).cast("long"), slot.bitwiseAND(63).cast("int"))) != 0
-                 for slot in self._slots(key)]
+                 for slot in self._slots(key, self.log2_bits)]
         return tests[0] & tests[1]

@@ -8,8 +8,9 @@ import re
 
 import brute
 import pytest
+from pyspark.sql import functions as F
 
-from eventlens.llm import exact, groups, lines, minhash, passages
+from eventlens.llm import exact, groups, lines, minhash, passages, storage
 
 
 def test_exact_duplicates(documents, texts):
@@ -88,3 +89,24 @@ def test_repeated_passages(documents, texts):
                                       passages.remove_repeated_passages])
 def test_empty_tables_give_no_rows(documents, operator):
     assert operator(documents.limit(0)).isEmpty()
+
+
+def test_many_lines_that_differ_in_a_word_or_two_letters(spark):
+    """Invented lines around one original: some within two edits of another one, others a whole word apart."""
+    pick = random.Random(9)
+    base = [f"w{pick.randrange(500)}" for _ in range(20)]
+    docs = {}
+    for i in range(150):
+        words = list(base)
+        at = pick.randrange(20)
+        words[at] = f"new{i}x" if i % 3 else words[at][:-1] + pick.choice("abc")
+        docs[i] = " ".join(words)[i % 4 // 3:]
+    got = lines.deduplicate_lines(spark.createDataFrame(list(docs.items()), "doc_id long, text string"))
+    assert {r.doc_id: r.text for r in got.collect()} == brute.without_repeated_lines(docs, lines.LEAST_CHARS, lines.EDITS)
+
+
+def test_key_filters_fit_their_keys(spark):
+    for n in (0, 50, 200_000):
+        known = storage.KeyFilter(spark.range(n).selectExpr("xxhash64(id) as key"), "key")
+        passed = spark.range(400_000).where(known.may_contain(F.xxhash64("id"))).selectExpr("count_if(id < %d)" % n, "count(*)").first()
+        assert passed[0] == n and passed[1] - n <= 0.03 * (400_000 - n)
