@@ -80,15 +80,14 @@ def link_candidates(members: DataFrame, content: Callable[[DataFrame], DataFrame
     sizes = labelled.groupBy("bucket", "root").agg(F.count("*").alias("n"))
     main = (sizes.groupBy("bucket").agg(F.max(F.struct("n", "root")).getField("root").alias("main"), F.count("*").alias("parts"))
             .where("parts > 1").drop("parts"))
-    apart = save(labelled.join(main, "bucket"), "apart")
-    minor = apart.where("root != main").select("item").distinct()
-    roots = apart.select("item", "root").distinct()
-    keys = save(finer(contents.join(roots, "item", "left_semi")).where("most >= least").join(roots, "item"), "finer-keys")
-    classes = F.explode(F.sequence(_size_class("least"), _size_class("most")))
+    apart = save(labelled.join(main, "bucket").groupBy("item", "root").agg(F.max(F.col("root") != F.col("main")).alias("minor")), "apart")
+    keys = save(finer(contents.join(apart, "item", "left_semi")).where("most >= least").join(apart, "item"), "finer-keys")
     described = [c for c in keys.columns if c != "key"]
-    ones = keys.join(minor, "item", "left_semi").select("key", *[F.col(c).alias(f"{c}_a") for c in described], classes.alias("class"))
+    classes = F.explode(F.sequence(_size_class("least"), _size_class("most")))
+    ones = keys.where("minor").select("key", *[F.col(c).alias(f"{c}_a") for c in described], classes.alias("class"))
     others = keys.select("key", *[F.col(c).alias(f"{c}_b") for c in described], _size_class("size").alias("class"))
-    possible = F.expr(f"root_a != root_b and size_b between least_a and most_a and size_a between least_b and most_b and {alike}")
+    possible = F.expr("root_a != root_b and (item_a < item_b or not minor_b) and size_b between least_a and most_a "
+                      f"and size_a between least_b and most_b and {alike}")
     check(ones.join(others, ["key", "class"]).where(possible).select(F.col("item_a").alias("a"), F.col("item_b").alias("b")))
     return save(components(links), "roots")
 

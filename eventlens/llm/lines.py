@@ -21,9 +21,9 @@ LEAST_CHARS = 40
 SHARES = 16
 
 
-def segment_keys(line: Column, size: Column) -> tuple[Column, Column]:
-    """Keys of a line's own segments, and those that it looks up; any two lines within ``EDITS`` share
-    one that is an own key of at least one of them.
+def segment_keys(line: Column, size: Column) -> Column:
+    """Keys of a line: first those of its own ``EDITS`` + 1 segments, then those that it looks up. Any two
+    lines within ``EDITS`` share one that belongs to a segment of at least one of them.
 
     A line is cut into ``EDITS`` + 1 segments of almost equal length. Two edits leave one segment
     whole, so a line also looks up its substrings that can be a segment of an equally long or a
@@ -41,7 +41,7 @@ def segment_keys(line: Column, size: Column) -> tuple[Column, Column]:
             for shift in range(max(-i, less - (EDITS - i)), min(i, less + EDITS - i) + 1):
                 text = F.substring(line, (start + shift).cast("int"), length.cast("int"))
                 (probes if less or shift else own).append(F.xxhash64(other, F.lit(i), text))
-    return F.array(*own), F.array(*probes)
+    return F.array(*own, *probes)
 
 
 def _letters(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -130,10 +130,12 @@ def repeated_lines(docs: DataFrame, least_chars: int = LEAST_CHARS) -> DataFrame
     Lines under ``least_chars`` form a group only with equal lines. Blank lines always stay: they
     part paragraphs.
     """
-    every = (docs.select("id", F.posexplode(F.split("text", "\n")).alias("at", "line"))
-             .where(F.col("line").rlike(r"\S") | (F.length("line") >= least_chars))
-             .select("id", "at", "line", F.length("line").alias("size"), F.xxhash64("line").alias("item")))
-    lines = every.where(F.col("size") >= least_chars)
+    split = docs.select("id", F.posexplode(F.split("text", "\n")).alias("at", "line"))
+    size = F.length("line")
+    long_keys = F.when(size >= least_chars, segment_keys(F.col("line"), size))
+    every = save(split.where(F.col("line").rlike(r"\S") | (size >= least_chars))
+                 .select("id", "at", F.xxhash64("line").alias("item"), long_keys.alias("keys")), "line-keys")
+    lines = split.where(size >= least_chars).select("line", F.xxhash64("line").alias("item"))
 
     def texts(items: DataFrame) -> DataFrame:
         wanted = KeyFilter(items, "item")
@@ -143,15 +145,14 @@ def repeated_lines(docs: DataFrame, least_chars: int = LEAST_CHARS) -> DataFrame
     def keys(contents: DataFrame) -> DataFrame:
         size = F.length("content")
         return (contents.mapInArrow(_letters, "item long, content string, letters long")
-                .select("item", F.explode(F.concat(*segment_keys(F.col("content"), size))).alias("key"), size.alias("size"),
+                .select("item", F.posexplode(segment_keys(F.col("content"), size)).alias("number", "key"), size.alias("size"),
                         (size - EDITS).alias("least"), (size + EDITS).alias("most"), "letters"))
 
-    own, probes = segment_keys(F.col("line"), F.col("size"))
-    filed = KeyFilter(lines.select(F.explode(own).alias("key")), "key")
-    members = (lines.select("item", F.posexplode(F.concat(own, probes)).alias("number", "bucket"))
+    filed = KeyFilter(every.select(F.explode(F.slice("keys", 1, EDITS + 1)).alias("key")), "key")
+    members = (every.select("item", F.posexplode("keys").alias("number", "bucket"))
                .where((F.col("number") <= EDITS) | filed.may_contain(F.col("bucket"))).drop("number"))
     near = link_candidates(members, texts, lambda pairs: pairs.mapInArrow(_compare, "a long, b long"), keys,
-                           f"bit_count(letters_a ^ letters_b) <= {2 * EDITS}")
+                           f"least(number_a, number_b) <= {EDITS} and bit_count(letters_a ^ letters_b) <= {2 * EDITS}")
     linked = KeyFilter(near, "item").may_contain(F.col("item"))
     places = every.select("id", "at", "item").where(linked).join(near, "item", "left").select(
         "id", "at", F.coalesce("root", "item").alias("group"))
