@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlens.functions.time import utc_day
-from eventlens.operators.sequence import with_history, with_previous
+from eventlens.operators.sequence import order_key, with_history, with_previous
 from eventlens.operators.spans import timed_spans
 from eventlens.sources.tables import read_table
 
@@ -98,6 +98,33 @@ def login_risk_daily(events: DataFrame, within: int = 2, bucket_seconds: int = B
                     F.coalesce("alerts", F.lit(0)).cast("long").alias("alerts")))
 
 
+def password_spraying(events: DataFrame, gap: int = 3600, min_users: int = 3, bucket_seconds: int = BUCKET_SECONDS) -> DataFrame:
+    """Addresses that fail on at least ``min_users`` accounts in one run, and how many of these they entered.
+
+    A run of an address lasts while each failure comes at most ``gap`` seconds after the one before.
+    An account counts as entered if a success follows its first failure in the run, at most ``gap``
+    seconds after the run's last failure. Runs lie further apart than that, so each success belongs to
+    the run that began last, and it is in time if the address failed at most ``gap`` seconds before it.
+    """
+    order, bucket = ["epoch_s", "seq"], _bucket(bucket_seconds)
+    events = events.where(F.col("ip").isNotNull()).select("ip", "user_id", *order, "event_type")
+    fails = with_previous(events.where("event_type = 'fail'"), ["ip"], order, ["epoch_s"], bucket)
+    opens = F.coalesce(F.col("epoch_s") - F.col("prev_epoch_s") > gap, F.lit(True)).cast("long")
+    both = (fails.select("ip", "user_id", *order, F.col("epoch_s").alias("fail_time"), opens.alias("opens"))
+            .union(events.where("event_type = 'success'").select("ip", "user_id", *order, F.lit(None).cast("long"), F.lit(0).cast("long"))))
+    # A failure's own time comes back as latest_fail_time, so failures are told apart by fail_time.
+    runs = with_history(both, ["ip"], order, bucket, sums={"run": F.col("opens")}, latest=["fail_time"])
+    place, failed = order_key(order), F.col("fail_time").isNotNull()
+    in_time = ~failed & (F.col("epoch_s") - F.col("latest_fail_time") <= gap)
+    accounts = runs.groupBy("ip", "run", "user_id").agg(
+        F.min("fail_time").alias("first"), F.max("fail_time").alias("last"), F.count("fail_time").alias("fails"),
+        F.min(F.when(failed, place)).alias("failed_at"), F.max(F.when(in_time, place)).alias("entered_at"))
+    found = accounts.where("fails > 0").groupBy("ip", "run").agg(
+        F.min("first").alias("first_fail_time"), F.max("last").alias("last_fail_time"), F.sum("fails").alias("fails"),
+        F.count("user_id").alias("users"), F.count_if(F.col("user_id").isNotNull() & (F.col("entered_at") > F.col("failed_at"))).alias("entered"))
+    return found.where(F.col("users") >= min_users).drop("run")
+
+
 # Jobs ----------------------------------------------------------------------------------------
 
 def login_fail_consecutive_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -118,3 +145,7 @@ def login_fail_burst_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def login_risk_daily_job(spark: SparkSession, folder: str) -> DataFrame:
     return login_risk_daily(read_table(spark, folder, "login_events"))
+
+
+def password_spraying_job(spark: SparkSession, folder: str) -> DataFrame:
+    return password_spraying(read_table(spark, folder, "login_events"))

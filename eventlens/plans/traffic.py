@@ -214,6 +214,17 @@ def behavior_messages(user_behavior: DataFrame) -> DataFrame:
     return user_behavior.select(F.concat_ws(",", *parts).alias("value"))
 
 
+def abandoned_carts(user_behavior: DataFrame, age: int = 86400) -> DataFrame:
+    """Items that a visitor last put into the cart at least ``age`` seconds before the end of the log and
+    has not bought since; a purchase in the same second counts. NULL visitors have no cart."""
+    last = {kind: F.max(F.when(F.col("behavior") == kind, F.col("epoch_s"))) for kind in ("cart", "buy")}
+    items = (user_behavior.where(F.col("user_id").isNotNull() & F.col("behavior").isin("cart", "buy"))
+             .groupBy("user_id", "item_id").agg(last["cart"].alias("cart_time"), last["buy"].alias("bought")))
+    log_end = user_behavior.agg(F.max("epoch_s")).scalar()
+    return (items.where((F.col("bought").isNull() | (F.col("bought") < F.col("cart_time"))) & (F.col("cart_time") <= log_end - age))
+            .drop("bought"))
+
+
 # Jobs over a folder of tables -------------------------------------------------------------
 
 def _views(spark: SparkSession, folder: str) -> DataFrame:
@@ -287,3 +298,7 @@ def modulo_route_job(spark: SparkSession, folder: str, out: str | None = None) -
 
 def behavior_messages_job(spark: SparkSession, folder: str) -> DataFrame:
     return behavior_messages(read_table(spark, folder, "user_behavior"))
+
+
+def abandoned_carts_job(spark: SparkSession, folder: str) -> DataFrame:
+    return abandoned_carts(read_table(spark, folder, "user_behavior"))

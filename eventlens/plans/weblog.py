@@ -147,6 +147,24 @@ def cdn_domain_hourly_top(events: DataFrame, k: int = 3, size: int = 3600) -> Da
     return ranked.select("window_start", "domain", "traffic", "rank")
 
 
+def cdn_traffic_anomalies(events: DataFrame, factor: int = 2, size: int = 3600, day: int = 86400) -> DataFrame:
+    """Hours in which a domain's traffic is more than ``factor`` times what is usual at that time of day.
+
+    Usual is the median of the same hour on the three days before, where silence counts as 0. Hours
+    without three full days of log before them are not judged. Each hourly sum is also dealt to the
+    three later hours that it is a measure for, so one aggregate brings an hour and its past together.
+    """
+    hourly = (events.withColumn("hour", tumbling_start(F.unix_seconds("ts"), size))
+              .groupBy("domain", "hour").agg(F.sum("traffic").alias("sum")))
+    dealt = hourly.select("domain", "hour", "sum", F.explode(F.sequence(F.lit(0), F.lit(3))).alias("days"))
+    past = [F.coalesce(F.sum(F.when(F.col("days") == n, F.col("sum"))), F.lit(0)) for n in (1, 2, 3)]
+    hours = dealt.groupBy("domain", (F.col("hour") + F.col("days") * day).alias("window_start")).agg(
+        F.sum(F.when(F.col("days") == 0, F.col("sum"))).alias("traffic"), F.sort_array(F.array(*past))[1].alias("usual"))
+    judged_from = events.agg(tumbling_start(F.min(F.unix_seconds("ts")), size) + 3 * day).scalar()
+    return hours.where((F.col("traffic") > 0) & (F.col("traffic") > factor * F.col("usual")) & (F.col("window_start") >= judged_from)).select(
+        "domain", "window_start", "traffic", "usual")
+
+
 # Jobs ----------------------------------------------------------------------------------------
 
 def ingest_access_log_job(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
@@ -183,3 +201,7 @@ def cdn_count_window_avg_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def cdn_domain_hourly_top_job(spark: SparkSession, folder: str) -> DataFrame:
     return cdn_domain_hourly_top(_cdn_events(spark, folder))
+
+
+def cdn_traffic_anomalies_job(spark: SparkSession, folder: str) -> DataFrame:
+    return cdn_traffic_anomalies(_cdn_events(spark, folder))
