@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from eventlens.functions.time import floor_to, smallest_multiple_above
 
-_DELTA_MIN_OVERLAP = 24
+_DELTA_MIN_OVERLAP = 12
 
 
 def window_range(t: Column, size: int, slide: int, lower_bound: Column | None = None
@@ -72,7 +72,7 @@ def sliding_count(df: DataFrame, time_col: str, keys: Sequence[str], size: int,
     """Rows (or the sum of ``weight``) per key and sliding window.
 
     Returns ``(*keys, window_end, out_col)`` for every window with a non-zero value.
-    ``method`` is ``"expand"``, ``"delta"`` or ``"auto"`` (delta from 24 windows per event).
+    ``method`` is ``"expand"``, ``"delta"`` or ``"auto"`` (delta from 12 windows per event).
 
     ``expand`` first combines rows into pane groups (one row per key and pane), expands each to
     its window ends and sums per ``(key, window_end)``; ``delta`` emits two points per row and
