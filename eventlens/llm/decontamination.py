@@ -52,18 +52,20 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Documents (id, text) that hold passages of benchmark items (id, text): one row per document
     and item with doc_id, item_id, overlap (equal words of the best ``OVERLAP_WORDS``) and word_at.
 
-    Hashes of the test texts fill a filter of fixed size. Of the documents' places only those that
-    pass it are joined with the hashes, together with the words around them, and compared word by
-    word. Texts and items that are NULL or have no words give no rows.
+    Hashes of the test texts fill two filters of fixed size. Of the documents' places only those that
+    pass both are joined with the hashes, together with the words around them, and compared word by
+    word. One filter alone lets about one foreign place in a hundred pass, which in a large corpus
+    outnumber the true ones and their words outweigh the documents. Texts and items that are NULL or have no words give no rows.
     """
     tests = benchmark.select("id", words("text").alias("words")).where(F.get("words", F.lit(0)) != "")
     own = _item_class(F.size("words"))
     classes = sorted(r[0] for r in tests.select(own).distinct().collect()) or [max(MASKS)]
     items = save(_seeds(tests, classes).where(F.col("class") == own), "benchmark-seeds")
     known = KeyFilter(items, "seed")
+    again = KeyFilter(items.select(F.xxhash64("seed").alias("key")), "key")
     around = OVERLAP_WORDS
     places = _seeds(docs.select("id", words("text").alias("words")), classes)
-    hits = save(places.where(known.may_contain(F.col("seed"))).select(
+    hits = save(places.where(known.may_contain(F.col("seed")) & again.may_contain(F.xxhash64("seed"))).select(
         "id", "at", "class", "mask", "seed", F.least(F.col("at"), F.lit(around)).alias("before"),
         F.slice("words", F.greatest(F.col("at") - around, F.lit(0)) + 1, F.least(F.col("at"), F.lit(around)) + around).alias("near")), "seed-hits")
     test = items.select("class", "mask", "seed", F.col("id").alias("item_id"), F.col("at").alias("item_at"), F.col("words").alias("item"))
