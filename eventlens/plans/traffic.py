@@ -13,7 +13,6 @@ from eventlens.functions.hashing import bitmap_offset
 from eventlens.functions.text import ranking_report
 from eventlens.functions.time import utc_day
 from eventlens.operators.ranking import top_k
-from eventlens.operators.sequence import with_previous, with_running_sums
 from eventlens.operators.windows import sliding_count, tumbling_start
 from eventlens.sinks.outputs import deliver
 from eventlens.sources.tables import read_table
@@ -149,19 +148,29 @@ def behavior_funnel_hourly(user_behavior: DataFrame) -> DataFrame:
 def visitor_sessions(user_behavior: DataFrame, gap: int = 1800, bucket_seconds: int = HOUR) -> DataFrame:
     """Sessions of each known visitor: a new one starts more than ``gap`` seconds after the event before.
 
-    Only a visitor's different event times are put in order; the events then join their session.
+    Events are shuffled once by visitor and time bucket and cut into sessions there. One small row per bucket
+    that goes on with a session of earlier ones then brings the start of that session.
     """
-    counted = (user_behavior.where(F.col("user_id").isNotNull()).groupBy("user_id", "epoch_s", "item_id")
-               .agg(F.count("*").alias("events"), F.count(F.when(F.col("behavior") == "pv", 1)).alias("views"),
-                    F.count(F.when(F.col("behavior") == "buy", 1)).alias("purchases")))
-    bucket = F.expr(f"epoch_s div {int(bucket_seconds)}")
-    times = with_previous(counted.select("user_id", "epoch_s").distinct(), ["user_id"], ["epoch_s"], ["epoch_s"], bucket)
-    starts = F.when(F.col("epoch_s") - F.col("prev_epoch_s") <= gap, 0).otherwise(1)
-    numbered = with_running_sums(times, ["user_id"], ["epoch_s"], {"session": starts}, bucket)
-    return (counted.join(numbered.select("user_id", "epoch_s", "session"), ["user_id", "epoch_s"]).groupBy("user_id", "session")
-            .agg(F.min("epoch_s").alias("session_start"), F.max("epoch_s").alias("session_end"), F.sum("events").alias("events"),
-                 F.sum("views").alias("views"), F.countDistinct("item_id").alias("items"), F.sum("purchases").alias("purchases"))
-            .drop("session"))
+    kind = F.when(F.col("behavior") == "pv", 1).when(F.col("behavior") == "buy", 2).otherwise(0).cast("byte")
+    bucket = ["user_id", "bucket"]
+    in_bucket, in_user = Window.partitionBy(*bucket).orderBy("epoch_s"), Window.partitionBy("user_id").orderBy("bucket")
+    before = F.lag("epoch_s").over(in_bucket)
+    events = (user_behavior.where(F.col("user_id").isNotNull())
+              .select("user_id", F.expr(f"epoch_s div {int(bucket_seconds)}").alias("bucket"), "epoch_s", "item_id", kind.alias("kind"))
+              .repartition(*bucket).withColumn("opens", F.when(before.isNull() | (F.col("epoch_s") - before > gap), F.col("epoch_s")))
+              .withColumn("start", F.last("opens", ignorenulls=True).over(in_bucket.rowsBetween(Window.unboundedPreceding, 0))))
+    edges = events.groupBy(*bucket).agg(F.min("epoch_s").alias("first"), F.max("start").alias("last_start"), F.max("epoch_s").alias("last"))
+    edges = edges.withColumn("goes_on", F.coalesce(F.col("first") - F.lag("last").over(in_user) <= gap, F.lit(False)))
+    own_start = F.when(~F.col("goes_on") | (F.col("last_start") > F.col("first")), F.col("last_start"))
+    earlier = F.last("own_start", ignorenulls=True).over(in_user.rowsBetween(Window.unboundedPreceding, -1))
+    carried = edges.withColumn("own_start", own_start).withColumn("earlier", earlier).where("goes_on").select(*bucket, "first", "earlier")
+    session = F.when(F.col("start") == F.col("first"), F.col("earlier")).otherwise(F.col("start"))
+    items = (events.join(carried, bucket, "left").groupBy("user_id", session.alias("session_start"), "item_id")
+             .agg(F.max("epoch_s").alias("session_end"), F.count("*").alias("events"), F.count(F.when(F.col("kind") == 1, 1)).alias("views"),
+                  F.count(F.when(F.col("kind") == 2, 1)).alias("purchases")))
+    return (items.groupBy("user_id", "session_start")
+            .agg(F.max("session_end").alias("session_end"), F.sum("events").alias("events"), F.sum("views").alias("views"),
+                 F.count("item_id").alias("items"), F.sum("purchases").alias("purchases")))
 
 
 def items_bought_together(user_behavior: DataFrame, k: int = 3, share: int = 1000) -> DataFrame:

@@ -54,3 +54,19 @@ def test_a_silence_of_several_days_is_filled(spark):
     rows = [(1, "s", hour + 5, 20.0), (2, "s", hour + 5, 21.0), (3, "s", 80 * hour, 22.0), (4, "s", 90 * hour, None)]
     got = sorted(tuple(r)[1:] for r in sensors.sensor_hourly_series(spark.createDataFrame(rows, SCHEMAS["sensor_readings"])).collect())
     assert got == [(hour, 21.0, 2)] + [(h * hour, 21.0, 0) for h in range(2, 80)] + [(80 * hour, 22.0, 1)]
+
+
+def test_sessions_that_last_over_many_hours(spark):
+    pick = random.Random(6)
+    rows = [(user, pick.choice([1, 2, 3, 4]), None, pick.choice(["pv", "PV", "buy", "cart"]), pick.randrange(0, 400_000))
+            for user, n in ((1, 1200), (2, 250), (3, 20), (None, 9)) for _ in range(n)]
+    rows += rows[:40] + [(4, 1, None, "pv", t) for t in (0, 1800, 3601, 3600 * 5 - 1, 3600 * 5 + 1799)]
+    want, last = {}, {}
+    for user, item, _, kind, at in sorted((r for r in rows if r[0]), key=lambda r: (r[0], r[4])):
+        if user not in last or at - last[user][1] > 1800:
+            last[user] = (at, at)
+        last[user] = (last[user][0], at)
+        want.setdefault((user, last[user][0]), []).append((at, item, kind))
+    got = {tuple(r) for r in traffic.visitor_sessions(spark.createDataFrame(rows, SCHEMAS["user_behavior"])).collect()}
+    assert got == {(*key, max(x[0] for x in of), len(of), sum(x[2] == "pv" for x in of), len({x[1] for x in of}),
+                    sum(x[2] == "buy" for x in of)) for key, of in want.items()}
