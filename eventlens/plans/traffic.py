@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from eventlens.functions.hashing import bitmap_offset
 from eventlens.functions.text import ranking_report
 from eventlens.functions.time import utc_day
-from eventlens.operators.ranking import top_k
+from eventlens.operators.ranking import top_counts, top_k
 from eventlens.operators.windows import sliding_count, tumbling_start
 from eventlens.sinks.outputs import deliver
 from eventlens.sources.tables import read_table
@@ -92,8 +92,7 @@ def item_view_counts(v: DataFrame, size: int = HOUR, slide: int = 300) -> DataFr
 
 def hot_items(v: DataFrame, k: int = 3, size: int = HOUR, slide: int = 300) -> DataFrame:
     """Top ``k`` items per sliding window by views; ties go to the smaller item id."""
-    ranked = top_k(item_view_counts(v, size, slide), ["window_end"],
-                   [F.col("views").desc(), F.col("item_id").asc()], k)
+    ranked = top_counts(item_view_counts(v, size, slide), "window_end", "views", "item_id", k)
     return ranked.select("window_end", "item_id", "views", "rank")
 
 
