@@ -13,7 +13,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from eventlens.operators.ranking import top_k
+from eventlens.operators.ranking import top_counts, top_k
 
 RANKED = "window_end BIGINT, url STRING, views BIGINT, rank INT, revision INT, emitted BOOLEAN, seen BIGINT"
 
@@ -48,7 +48,7 @@ def revise_rankings(path: str, k: int = 5, delay: int = 1, lateness: int = 60) -
             closed = F.col("window_end") <= F.lit(seen).cast("bigint") - delay
             over = F.col("window_end") <= F.col("seen") - (delay + lateness)
             known = before.where(~over).select("window_end", "url", "views", "revision", F.lit(False).alias("changed"))
-            new = top_k(batch, ["window_end"], [F.col("views").desc(), F.col("url")], k).select(
+            new = top_counts(batch, "window_end", "views", "url", k).select(
                 "window_end", "url", "views", F.lit(None).cast("int").alias("revision"), F.lit(True).alias("changed"))
             of_window = Window.partitionBy("window_end")
             counts = (new.union(known).withColumn("revision", F.max("revision").over(of_window))
