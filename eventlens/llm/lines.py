@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlens.llm.groups import link_candidates
-from eventlens.llm.storage import KeyFilter, save
+from eventlens.llm.storage import KeyFilter, passing_tables, save
 from eventlens.sources import read_table
 
 #: Lines are copies of each other up to this edit distance.
@@ -21,8 +21,8 @@ LEAST_CHARS = 40
 SHARES = 16
 
 
-def segment_keys(line: Column, size: Column) -> Column:
-    """Keys of a line: first those of its own ``EDITS`` + 1 segments, then those that it looks up. Any two
+def segment_keys(line: Column, size: Column) -> tuple[Column, Column]:
+    """Keys of a line: those of its own ``EDITS`` + 1 segments, and those that it looks up. Any two
     lines within ``EDITS`` share one that belongs to a segment of at least one of them.
 
     A line is cut into ``EDITS`` + 1 segments of almost equal length. Two edits leave one segment
@@ -41,7 +41,7 @@ def segment_keys(line: Column, size: Column) -> Column:
             for shift in range(max(-i, less - (EDITS - i)), min(i, less + EDITS - i) + 1):
                 text = F.substring(line, (start + shift).cast("int"), length.cast("int"))
                 (probes if less or shift else own).append(F.xxhash64(other, F.lit(i), text))
-    return F.array(*own, *probes)
+    return F.array(*own), F.array(*probes)
 
 
 def _letters(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -130,12 +130,22 @@ def repeated_lines(docs: DataFrame, least_chars: int = LEAST_CHARS) -> DataFrame
     Lines under ``least_chars`` form a group only with equal lines. Blank lines always stay: they
     part paragraphs.
     """
-    split = docs.select("id", F.posexplode(F.split("text", "\n")).alias("at", "line"))
-    size = F.length("line")
-    long_keys = F.when(size >= least_chars, segment_keys(F.col("line"), size))
-    every = save(split.where(F.col("line").rlike(r"\S") | (size >= least_chars))
-                 .select("id", "at", F.xxhash64("line").alias("item"), long_keys.alias("keys")), "line-keys")
-    lines = split.where(size >= least_chars).select("line", F.xxhash64("line").alias("item"))
+    with passing_tables(docs.sparkSession):
+        return save(_repeated(docs, least_chars), "repeated-lines", keep=True)
+
+
+def _repeated(docs: DataFrame, least_chars: int) -> DataFrame:
+    """The rows of ``repeated_lines``, read from saved tables.
+
+    The keys that a line looks up are three times as many as its own, and few belong to a segment of any line.
+    So own keys are saved first, and of the others only those that may be among them.
+    """
+    split = docs.select("id", F.posexplode(F.split("text", "\n")).alias("at", "line")).withColumn("size", F.length("line"))
+    own, probes = segment_keys(F.col("line"), F.col("size"))
+    is_long = F.col("size") >= least_chars
+    every = save(split.where(F.col("line").rlike(r"\S") | is_long)
+                 .select("id", "at", F.xxhash64("line").alias("item"), F.when(is_long, own).alias("keys")), "line-keys")
+    lines = split.where(is_long).select("line", "size", F.xxhash64("line").alias("item"))
 
     def texts(items: DataFrame) -> DataFrame:
         wanted = KeyFilter(items, "item")
@@ -145,19 +155,19 @@ def repeated_lines(docs: DataFrame, least_chars: int = LEAST_CHARS) -> DataFrame
     def keys(contents: DataFrame) -> DataFrame:
         size = F.length("content")
         return (contents.mapInArrow(_letters, "item long, content string, letters long")
-                .select("item", F.posexplode(segment_keys(F.col("content"), size)).alias("number", "key"), size.alias("size"),
+                .select("item", F.posexplode(F.concat(*segment_keys(F.col("content"), size))).alias("number", "key"), size.alias("size"),
                         (size - EDITS).alias("least"), (size + EDITS).alias("most"), "letters"))
 
-    filed = KeyFilter(every.select(F.explode(F.slice("keys", 1, EDITS + 1)).alias("key")), "key")
-    members = (every.select("item", F.posexplode("keys").alias("number", "bucket"))
-               .where((F.col("number") <= EDITS) | filed.may_contain(F.col("bucket"))).drop("number"))
-    near = link_candidates(members, texts, lambda pairs: pairs.mapInArrow(_compare, "a long, b long"), keys,
+    filed = every.select("item", F.explode("keys").alias("bucket"))
+    found = save(lines.select("item", F.explode(probes).alias("bucket"))
+                 .where(KeyFilter(filed, "bucket").may_contain(F.col("bucket"))), "found-keys")
+    near = link_candidates(filed.union(found), texts, lambda pairs: pairs.mapInArrow(_compare, "a long, b long"), keys,
                            f"least(number_a, number_b) <= {EDITS} and bit_count(letters_a ^ letters_b) <= {2 * EDITS}")
     linked = KeyFilter(near, "item").may_contain(F.col("item"))
     places = every.select("id", "at", "item").where(linked).join(near, "item", "left").select(
         "id", "at", F.coalesce("root", "item").alias("group"))
     again = _after_first(places.union(every.where(~linked).select("id", "at", F.col("item").alias("group"))))
-    return save(again.groupBy("id").agg(F.collect_set("at").alias("drop")), "repeated-lines")
+    return again.groupBy("id").agg(F.collect_set("at").alias("drop"))
 
 
 def deduplicate_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", least_chars: int = LEAST_CHARS) -> DataFrame:

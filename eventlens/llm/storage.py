@@ -3,20 +3,48 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlens.session import work_folder
 
 
-def save(df: DataFrame, label: str) -> DataFrame:
+#: Folders that ``save`` made within the innermost ``passing_tables`` block.
+_passing: ContextVar[list[str] | None] = ContextVar("passing", default=None)
+
+
+@contextmanager
+def passing_tables(spark: SparkSession) -> Iterator[None]:
+    """Remove the tables saved within this block at its end, but for those saved with ``keep``.
+
+    They then take no disk while later steps run. What leaves the block must not read them any more.
+    """
+    made: list[str] = []
+    token = _passing.set(made)
+    try:
+        yield
+    finally:
+        _passing.reset(token)
+        context = spark.sparkContext
+        for folder in made:
+            path = context._jvm.org.apache.hadoop.fs.Path(folder)
+            path.getFileSystem(context._jsc.hadoopConfiguration()).delete(path, True)
+
+
+def save(df: DataFrame, label: str, keep: bool = False) -> DataFrame:
     """Write ``df`` as Parquet below the shared work folder and read it back.
 
     This cuts the lineage: a lost executor costs at most the tasks that were running.
     """
     path = f"{work_folder(df.sparkSession)}/{label}-{uuid.uuid4().hex}"
     df.write.parquet(path)
+    made = _passing.get()
+    if made is not None and not keep:
+        made.append(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

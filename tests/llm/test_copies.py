@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import os
 import random
 import re
 
@@ -11,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from eventlens.llm import exact, groups, lines, minhash, passages, storage
+from eventlens.session import work_folder
 
 
 def test_exact_duplicates(documents, texts):
@@ -80,6 +82,29 @@ def test_short_lines_go_only_if_equal(spark):
         1: (docs[1], 0), 2: ("Chapter 2\n\n \t", 1), 3: ("", 1), 4: ("all rights reserved.\nEnd", 1)}
 
 
+def test_line_deduplication_leaves_only_its_result_on_disk(spark, documents):
+    before = set(os.listdir(work_folder(spark)))
+    drop = lines.repeated_lines(documents.selectExpr("doc_id as id", "text"))
+    left = set(os.listdir(work_folder(spark))) - before
+    assert [name.rsplit("-", 1)[0] for name in left] == ["repeated-lines"]
+    assert drop.count() > 0
+
+
+def test_lines_without_copies_save_few_keys(spark, monkeypatch):
+    """Saved rows stay well below the twelve keys of eight bytes that a line has."""
+    saved = []
+
+    def save(df, label, keep=False):
+        out = storage.save(df, label, keep)
+        saved.append(sum(os.path.getsize(path.removeprefix("file://")) for path in out.inputFiles()))
+        return out
+
+    monkeypatch.setattr(lines, "save", save)
+    docs = spark.range(20_000).selectExpr("id", "concat(sha2(string(id), 256), sha2(string(-id), 256)) as text")
+    assert lines.repeated_lines(docs).isEmpty()
+    assert sum(saved) < 60 * 20_000
+
+
 def test_repeated_passages(documents, texts):
     got = {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, r.kept_sha256) for r in passages.remove_repeated_passages(documents).collect()}
     assert got == brute.passages(texts)
